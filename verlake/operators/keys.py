@@ -71,7 +71,7 @@ def with_neighbors(
     nxt: bool = True,
     bucket_unit: str = "HOUR",
 ) -> DataFrame:
-    """Add ``prev_<c>`` / ``next_<c>`` for each ``c`` in ``carry``.
+    """Add ``prev_<c>`` / ``next_<c>`` for each ``c`` in ``carry`` and for ``order``.
 
     The input must hold at most one row per (keys, order) with ``order`` not
     NULL.  Previous and next are taken in ``order`` within each key; the
@@ -112,11 +112,11 @@ def with_neighbors(
     out = x
     if prev:
         out = out.withColumn("has_prev", p.isNotNull())
-        for c in carry:
+        for c in carry_all:
             out = out.withColumn(f"prev_{c}", p[c])
     if nxt:
         out = out.withColumn("has_next", n.isNotNull())
-        for c in carry:
+        for c in carry_all:
             out = out.withColumn(f"next_{c}", n[c])
     return out.drop("_b", "_in_prev", "_in_next", "_b_prev", "_b_next")
 
