@@ -235,3 +235,35 @@ def transition_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decode_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.decode_envelopes(table(spark, tables_dir, "envelopes"))
 
+
+
+def lake_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lake rows of a rerun over the latest week of pulls that pass validation.
+
+    Every date's window is appended in one job, keyed by load; loads already
+    present are not appended again.
+    """
+    feed = _feed(spark, tables_dir)
+    first, last = params.trailing_clean_pulls(feed, LAKE_DAYS, N.lake_problem())
+    lake_path = fresh_dir(spark, "backfill")
+    LP.run_lake_backfill(feed, lake_path, first, last, LAKE_DAYS)
+    return read_lake(spark, lake_path, S.LAKE)
+
+
+def push_triggered_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decide the run each push message triggers, apply the runs, report per delivery.
+
+    Returns the trigger plan with, per triggered run, whether it was applied.
+    The direct history after the runs is published under the work root.
+    """
+    from verlake.plans import push
+
+    feed = _feed(spark, tables_dir)
+    plan = push.trigger_plan(table(spark, tables_dir, "envelopes"), feed)
+    store = SnapshotStore(spark, fresh_dir(spark, "push"))
+    failed = push.run_triggers(spark, store, plan, feed, table(spark, tables_dir, "arrest_history"), DIRECT_DAYS)
+    failed_dates = [d for d, _ in failed]
+    from pyspark.sql import functions as F
+
+    applied = F.when(F.col("action") == "run", ~F.col("run_date").isin(failed_dates) if failed_dates else F.lit(True))
+    return plan.withColumn("applied", applied)

@@ -125,3 +125,10 @@ def lake_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lake with one row per incident version, published as one new version."""
     return _publish(spark, "lake", compact_lake(table(spark, tables_dir, "lake_incidents")), S.LAKE)
 
+
+
+def arrest_turn_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out incidents scored by a model of whether the arrest flag later turns true."""
+    from verlake.operators.classify import train_and_score
+
+    return train_and_score(_history(spark, tables_dir))

@@ -62,3 +62,30 @@ def latest_version(df: DataFrame, column: str = S.VERSION) -> datetime:
 def snapshot_moment(history: DataFrame, days_back: int = 10) -> datetime:
     """A moment inside the history: ``days_back`` days before its newest version."""
     return latest_version(history) - timedelta(days=days_back)
+
+
+def trailing_clean_pulls(feed: DataFrame, days: int, problem: Column, limit: int = 7) -> tuple[date, date]:
+    """The latest run of consecutive clean pull dates (at most ``limit``).
+
+    Returns (first, last).  The per-date check is one aggregate; only one row
+    per pull date comes back.
+    """
+    run = F.to_date(S.PULL_TIME)
+    in_window = P.to_timestamp("updated_on") >= F.date_sub(run, int(days)).cast("timestamp_ntz")
+    rows = (
+        feed.groupBy(run.alias("d"))
+        .agg(F.count_if(F.coalesce(in_window, F.lit(False)) & problem.isNotNull()).alias("bad"))
+        .collect()
+    )
+    bad = {r["d"]: r["bad"] for r in rows}
+    clean = sorted(d for d, b in bad.items() if b == 0)
+    if not clean:
+        raise ValueError("no pull passes validation")
+    last = clean[-1]
+    first = last
+    while (first - last).days > -(limit - 1):
+        prev = first - timedelta(days=1)
+        if bad.get(prev, 0) != 0:
+            break
+        first = prev
+    return first, last

@@ -36,6 +36,7 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._cache: list[tuple] | None = None
 
     @property
     def _commits(self) -> str:
@@ -55,6 +56,8 @@ class SnapshotStore:
         seq = int(time.time() * 1_000_000) if seq is None else int(seq)
         rows = [(seq, tag, name, path) for name, path in paths.items()]
         self.spark.createDataFrame(rows, _COMMIT).coalesce(1).write.mode("append").parquet(self._commits)
+        if self._cache is not None:
+            self._cache.extend(rows)
 
     def publish(self, tag: str, tables: dict[str, DataFrame], seq: int | None = None) -> dict[str, str]:
         """Write every table, then commit them in one record."""
@@ -68,13 +71,26 @@ class SnapshotStore:
         except Exception:
             return self.spark.createDataFrame([], _COMMIT)
 
+    def _entries(self) -> list[tuple]:
+        """Commit records, read from storage once per store object.
+
+        A store object assumes it is the only writer while it lives; a new
+        object (e.g. after a restart) reads the log afresh.
+        """
+        if self._cache is None:
+            self._cache = [tuple(r) for r in self.log().collect()]
+        return self._cache
+
     def current_paths(self) -> dict[str, str]:
         """Path of the latest committed version of each table."""
-        rows = self.log().groupBy("table_name").agg(F.max_by("path", "seq").alias("path")).collect()
-        return {r["table_name"]: r["path"] for r in rows}
+        best: dict[str, tuple[int, str]] = {}
+        for seq, _, name, path in self._entries():
+            if name not in best or seq >= best[name][0]:
+                best[name] = (seq, path)
+        return {name: path for name, (_, path) in best.items()}
 
     def committed_tags(self) -> set[str]:
-        return {r["tag"] for r in self.log().select("tag").distinct().collect()}
+        return {tag for _, tag, _, _ in self._entries()}
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame | None:
         """The latest committed version of ``table``, or None if there is none."""
