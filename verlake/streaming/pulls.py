@@ -55,6 +55,7 @@ def _run(stream: DataFrame, handler: Callable, checkpoint: str, stop_after: int
 
     def each(df: DataFrame, batch_id: int) -> None:
         if stop_after is not None and seen["n"] >= stop_after:
+            seen["stopped"] = True
             raise _Stop()
         handler(df, batch_id)
         seen["n"] += 1
@@ -62,8 +63,8 @@ def _run(stream: DataFrame, handler: Callable, checkpoint: str, stop_after: int
     q = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         q.awaitTermination()
-    except Exception as e:
-        if stop_after is None or "_Stop" not in str(e):
+    except Exception:
+        if not seen.get("stopped"):
             raise
     finally:
         if q.isActive:
