@@ -68,3 +68,25 @@ def test_envelope_stream_dedups(spark, tables_dir, tmp_path):
     out = ST.stream_envelope_decode(spark, f"{tables_dir}/envelopes*.parquet", str(tmp_path / "env"))
     ids = [r["message_id"] for r in out.collect()]
     assert len(ids) == len(set(ids)) and None not in ids
+
+
+def test_apply_batches_equals_run_by_run(spark, tables_dir):
+    """Several direct runs in one pass equal the runs applied one at a time."""
+    from verlake.operators.direct import apply_batches, newest_per_id
+    from verlake.operators.keys import latest_per_key
+    from verlake.operators.normalize import direct_columns, direct_problem
+    from verlake.testing.compare import spark_rows
+
+    feed, dates = _feed_dates(spark, tables_dir, 60)
+    dates = dates[-6:]
+    history = spark.read.parquet(f"{tables_dir}/arrest_history.parquet").select(*S.DIRECT_HISTORY_COLUMNS)
+    step = spark.createDataFrame(history.collect(), S.DIRECT_HISTORY)
+    batches = None
+    for d in dates:
+        w = DP.direct_window(feed, d, 2).where(direct_problem().isNull())
+        b = newest_per_id(w.select(*direct_columns()))
+        step = spark.createDataFrame(apply_batch(step, b).collect(), S.DIRECT_HISTORY)
+        b = b.withColumn("_run", F.lit(d))
+        batches = b if batches is None else batches.unionByName(b)
+    once = apply_batches(history, batches)
+    assert spark_rows(once) == spark_rows(step)

@@ -253,17 +253,20 @@ def lake_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 def push_triggered_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decide the run each push message triggers, apply the runs, report per delivery.
 
-    Returns the trigger plan with, per triggered run, whether it was applied.
-    The direct history after the runs is published under the work root.
+    Returns the trigger plan with, per triggered run, whether it was applied
+    (a run over a pull that fails validation is not).  The direct history
+    after all runs is published once under the work root.
     """
+    from pyspark.sql import functions as F
+
     from verlake.plans import push
 
     feed = _feed(spark, tables_dir)
     plan = push.trigger_plan(table(spark, tables_dir, "envelopes"), feed)
+    new_history, outcome = push.run_triggers(plan, feed, table(spark, tables_dir, "arrest_history"), DIRECT_DAYS)
     store = SnapshotStore(spark, fresh_dir(spark, "push"))
-    failed = push.run_triggers(spark, store, plan, feed, table(spark, tables_dir, "arrest_history"), DIRECT_DAYS)
-    failed_dates = [d for d, _ in failed]
-    from pyspark.sql import functions as F
-
-    applied = F.when(F.col("action") == "run", ~F.col("run_date").isin(failed_dates) if failed_dates else F.lit(True))
-    return plan.withColumn("applied", applied)
+    store.publish("push", {"history": new_history, "runs": outcome})
+    runs = spark.read.parquet(store.current_paths()["runs"])
+    out = plan.join(runs, "run_date", "left")
+    applied = F.when(F.col("action") == "run", F.coalesce(F.col("applied"), F.lit(False)))
+    return out.select(*[c for c in plan.columns], applied.alias("applied"))

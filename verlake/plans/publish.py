@@ -103,6 +103,12 @@ class SnapshotStore:
         return r.parquet(path)
 
 
+def read_or(store: SnapshotStore, table: str, schema: T.StructType, fallback: DataFrame) -> DataFrame:
+    """The latest committed version of ``table``, or ``fallback`` if there is none."""
+    df = store.read(table, schema)
+    return fallback if df is None else df
+
+
 def append_load(df: DataFrame, lake_path: str, load_id: str) -> None:
     """Append ``df`` to the lake as load ``load_id``, at most once.
 

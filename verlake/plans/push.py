@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from verlake import schemas as S
 from verlake.functions.envelope import envelope_payload, envelope_status
-from verlake.plans import direct as DP
-from verlake.plans.publish import SnapshotStore
 
 BACKFILL_PATTERN = r"^backfill\s+(\d{4}-\d{2}-\d{2})$"
 
@@ -59,20 +57,32 @@ def trigger_plan(envelopes: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def run_triggers(
-    spark: SparkSession, store: SnapshotStore, plan: DataFrame, feed: DataFrame, history: DataFrame, days: int = 2
-) -> list:
+def run_triggers(plan: DataFrame, feed: DataFrame, history: DataFrame, days: int = 2) -> tuple[DataFrame, DataFrame]:
     """Apply the direct run of every distinct triggered date, in date order.
 
-    Runs whose pull fails validation are skipped and returned with the error.
+    Returns (new history, per-run outcome).  A run whose window holds a row
+    without an integer id or year fails as a direct run does and is left
+    out; the other runs are applied in one pass (``apply_batches``).
     """
-    dates = sorted(r[0] for r in plan.where(F.col("action") == "run").select("run_date").distinct().collect())
-    failed = []
-    for d in dates:
-        paths = store.current_paths()
-        hist = spark.read.schema(S.DIRECT_HISTORY).parquet(paths["history"]) if "history" in paths else history
-        try:
-            DP.run_direct_refresh(spark, store, feed, hist, d, days)
-        except Exception as e:
-            failed.append((d, str(e).splitlines()[0][:300]))
-    return failed
+    from verlake.operators.direct import apply_batches, newest_per_id
+    from verlake.operators.normalize import direct_columns, direct_problem
+    from verlake.functions import parse as P
+
+    runs = plan.where(F.col("action") == "run").select("run_date").distinct()
+    f = feed.withColumn("_run", F.to_date(S.PULL_TIME)).join(
+        runs.withColumnRenamed("run_date", "_run"), "_run", "left_semi"
+    )
+    f = f.where(P.to_timestamp("updated_on") >= F.date_sub(F.col("_run"), int(days)).cast("timestamp_ntz"))
+    outcome = f.groupBy(F.col("_run").alias("run_date")).agg(
+        (F.count_if(direct_problem().isNotNull()) == 0).alias("applied")
+    )
+    ok = outcome.where("applied").select(F.col("run_date").alias("_run"))
+    batch = f.join(ok, "_run", "left_semi").select("_run", *direct_columns())
+    per_run = newest_per_id_by_run(batch)
+    return apply_batches(history.select(*S.DIRECT_HISTORY_COLUMNS), per_run), outcome
+
+
+def newest_per_id_by_run(batch: DataFrame) -> DataFrame:
+    from verlake.operators.keys import latest_per_key
+
+    return latest_per_key(batch, [S.KEY, "_run"], S.VERSION)

@@ -103,20 +103,38 @@ def _per_pull(df: DataFrame, apply: Callable[[DataFrame, date], None]) -> None:
 
 # ------------------------------------------------------------------ lake
 
-def stream_lake_ingest(spark: SparkSession, landing: str, root: str, days: int = 3, stop_after=None) -> str:
+def stream_lake_ingest(
+    spark: SparkSession, landing: str, root: str, days: int = 3, files_per_batch: int = 32, stop_after=None
+) -> str:
     """Append each landed pull to the lake once; pulls with a bad row are reported.
 
-    Returns the lake path.  Failed pulls are listed by ``read_failures``.
+    All pulls of a micro-batch are checked in one aggregation and the clean
+    ones appended in one job, each into its own load partition (so a
+    replayed batch replaces rather than repeats).  Returns the lake path;
+    failed pulls are listed by ``read_failures``.
     """
     lake = f"{root}/lake"
 
-    def apply(pull: DataFrame, d: date) -> None:
-        try:
-            LP.run_lake_ingest(pull, lake, d, days, LP.default_ingested_at(d))
-        except Exception as e:
-            _record_failure(spark, root, d, e)
-
-    _run(pull_stream(spark, landing), lambda df, _: _per_pull(df, apply), f"{root}/_checkpoint", stop_after)
+    def handler(df: DataFrame, batch_id: int) -> None:
+        run = F.to_date(S.PULL_TIME)
+        in_window = P.to_timestamp("updated_on") >= F.date_sub(run, int(days)).cast("timestamp_ntz")
+        checked = df.groupBy(run.alias("pull_date")).agg(
+            F.count_if(F.coalesce(in_window, F.lit(False)) & LP.lake_problem().isNotNull()).alias("bad")
+        ).collect()
+        clean = [r["pull_date"] for r in checked if r["bad"] == 0]
+        for r in checked:
+            if r["bad"]:
+                _record_failure(spark, root, r["pull_date"], ValueError(f"{r['bad']} unconvertible rows"))
+        if clean:
+            rows = LP.backfill_rows(df.where(run.isin(clean)), min(clean), max(clean), days)
+            (
+                rows.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(LP.LOAD_COLUMN)
+                .parquet(lake)
+            )
+
+    _run(pull_stream(spark, landing, files_per_batch), handler, f"{root}/_checkpoint", stop_after)
     return lake
 
 
@@ -197,35 +215,58 @@ def latest(store: SnapshotStore, table: str, schema, fallback: DataFrame) -> Dat
 
 # ---------------------------------------------------------- run counts
 
-def stream_run_counts(spark: SparkSession, landing: str, root: str, stop_after=None) -> DataFrame:
+def run_counts_for(pulls: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per-pull counts for a set of pulls, given the per-id maxima seen before them.
+
+    Returns (counts, new seen).  Each id's maximum per pull is compared with
+    the running maximum over the earlier pulls of the set and ``seen``; the
+    window is per id over at most one row per pull.
+    """
+    from pyspark.sql import Window
+
+    v = P.to_timestamp("updated_on")
+    run = F.to_date(S.PULL_TIME)
+    rows = pulls.groupBy(run.alias("pull_date")).agg(F.count(F.lit(1)).alias("rows"))
+    per = pulls.where(F.col("id").isNotNull() & v.isNotNull()).groupBy("id", run.alias("pull_date")).agg(F.max(v).alias("_v"))
+    per = per.join(seen, "id", "left")
+    w = Window.partitionBy("id").orderBy("pull_date").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.greatest(F.col("_max"), F.max("_v").over(w))
+    flagged = per.select("id", "pull_date", "_v", before.alias("_before"))
+    counts = flagged.groupBy("pull_date").agg(
+        F.count_if(F.col("_before").isNull()).alias("new_ids"),
+        F.count_if(F.col("_v") > F.col("_before")).alias("changed_ids"),
+    )
+    out = rows.join(counts, "pull_date", "left").select(
+        "pull_date", "rows",
+        F.coalesce("new_ids", F.lit(0)).cast("long").alias("new_ids"),
+        F.coalesce("changed_ids", F.lit(0)).cast("long").alias("changed_ids"),
+    )
+    latest_seen = per.groupBy("id").agg(F.max("_v").alias("_max"))
+    new_seen = merge_latest(seen, latest_seen, "id", "_max")
+    return out, new_seen
+
+
+def stream_run_counts(spark: SparkSession, landing: str, root: str, files_per_batch: int = 32, stop_after=None) -> DataFrame:
     """Per pull date: rows landed, ids never seen before, ids with a newer version.
 
-    The per-id greatest version seen so far is kept in a published table and
-    merged with each pull's per-id maxima.
+    The per-id greatest version seen so far is a published table; each
+    micro-batch (any number of pulls, in date order) is counted against it in
+    one pass and publishes the new maxima with its counts.
     """
     store = SnapshotStore(spark, f"{root}/tables")
     seen_schema = "id string, _max timestamp_ntz"
     counts_schema = "pull_date date, rows bigint, new_ids bigint, changed_ids bigint"
 
-    def apply(pull: DataFrame, d: date) -> None:
-        tag = f"{d}"
+    def handler(df: DataFrame, batch_id: int) -> None:
+        tag = f"batch-{batch_id}"
         if tag in store.committed_tags():
             return
         paths = store.current_paths()
         seen = spark.read.schema(seen_schema).parquet(paths["seen"]) if "seen" in paths else spark.createDataFrame([], seen_schema)
-        v = P.to_timestamp("updated_on")
-        per_id = pull.where(F.col("id").isNotNull() & v.isNotNull()).groupBy("id").agg(F.max(v).alias("_v"))
-        j = per_id.join(seen, "id", "left")
-        flags = j.agg(
-            F.count_if(F.col("_max").isNull()).alias("new_ids"),
-            F.count_if(F.col("_max").isNotNull() & (F.col("_v") > F.col("_max"))).alias("changed_ids"),
-        ).first()
-        rows = pull.count()
-        counts = spark.createDataFrame([(d, rows, flags["new_ids"], flags["changed_ids"])], counts_schema)
-        new_seen = merge_latest(seen, per_id.select("id", F.col("_v").alias("_max")), "id", "_max")
-        store.publish(tag, {"seen": new_seen, f"counts_{tag}": counts}, seq=int(d.strftime("%Y%m%d")))
+        counts, new_seen = run_counts_for(df, seen)
+        store.publish(tag, {"seen": new_seen, f"counts_{batch_id:08d}": counts}, seq=batch_id)
 
-    _run(pull_stream(spark, landing), lambda df, _: _per_pull(df, apply), f"{root}/_checkpoint", stop_after)
+    _run(pull_stream(spark, landing, files_per_batch), handler, f"{root}/_checkpoint", stop_after)
     paths = [p for name, p in store.current_paths().items() if name.startswith("counts_")]
     if not paths:
         return spark.createDataFrame([], counts_schema)
