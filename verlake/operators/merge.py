@@ -19,7 +19,7 @@ from verlake.functions import parse as P
 from verlake.operators.keys import _names, latest_per_key
 
 
-def merge_latest(target: DataFrame, source: DataFrame, keys, version: str) -> DataFrame:
+def merge_latest(target: DataFrame, source: DataFrame, keys, version: str, source_is_unique: bool = False) -> DataFrame:
     """Schema-driven latest-wins merge (slowly changing dimension type 1).
 
     The output has exactly ``target``'s columns, in its order; ``source`` must
@@ -28,14 +28,17 @@ def merge_latest(target: DataFrame, source: DataFrame, keys, version: str) -> Da
     that source row (every column, NULLs included); other target rows stay,
     repeated keys included.  Source keys absent from the target are added
     once.  A NULL version on either side never counts as greater.  The source
-    is first reduced to its newest row per key.
+    is first reduced to its newest row per key, unless the caller states it
+    already holds one row per key.
     """
     keys = _names(keys)
     cols = target.columns
     missing = [c for c in cols if c not in source.columns]
     if missing:
         raise ValueError(f"source lacks target columns: {missing}")
-    src = latest_per_key(source.select(*cols), keys, version)
+    src = source.select(*cols)
+    if not source_is_unique:
+        src = latest_per_key(src, keys, version)
     t = target.select(*keys, F.struct(*[F.col(c) for c in cols]).alias("_t"))
     s = src.select(*keys, F.struct(*[F.col(c) for c in cols]).alias("_s"))
     j = t.join(s, keys, "full_outer")
@@ -52,8 +55,9 @@ def upsert_current(current: DataFrame, lake: DataFrame) -> DataFrame:
     The lake is reduced to one row per id (greatest ``updated_on``, ties to
     the earliest load) before the merge.
     """
-    src = latest_per_key(lake, S.KEY, S.VERSION, earliest_first=[S.LOAD_TIME]) if S.LOAD_TIME in lake.columns else lake
-    return merge_latest(current.select(*S.BUSINESS_COLUMNS), src, S.KEY, S.VERSION)
+    earliest = [S.LOAD_TIME] if S.LOAD_TIME in lake.columns else []
+    src = latest_per_key(lake, S.KEY, S.VERSION, earliest_first=earliest)
+    return merge_latest(current.select(*S.BUSINESS_COLUMNS), src, S.KEY, S.VERSION, source_is_unique=True)
 
 
 def open_version(current: DataFrame) -> DataFrame:
