@@ -90,3 +90,34 @@ def test_apply_batches_equals_run_by_run(spark, tables_dir):
         batches = b if batches is None else batches.unionByName(b)
     once = apply_batches(history, batches)
     assert spark_rows(once) == spark_rows(step)
+
+
+def test_warehouse_stream_equals_batch_and_resumes(spark, tables_dir, tmp_path):
+    from verlake.plans import lake as LP
+    from verlake.plans.publish import append_load, read_lake
+    from verlake.plans.warehouse import warehouse_refresh
+    from verlake.testing.compare import spark_rows
+
+    feed, dates = _feed_dates(spark, tables_dir, 4)
+    landing = _land(spark, feed, str(tmp_path / "landing"), dates)
+    current = spark.read.parquet(f"{tables_dir}/incident_current.parquet")
+    history = spark.read.parquet(f"{tables_dir}/incident_history.parquet")
+
+    lake_path = str(tmp_path / "batch_lake")
+    cur = spark.createDataFrame(current.collect(), S.CURRENT)
+    hist = spark.createDataFrame(history.collect(), S.HISTORY)
+    for d in dates:
+        try:
+            rows = spark.createDataFrame(LP.lake_ingest(feed, d, 3).collect(), S.LAKE)
+        except Exception:
+            continue
+        append_load(rows, lake_path, str(d))
+        c2, h2 = warehouse_refresh(read_lake(spark, lake_path, S.LAKE), cur, hist)
+        cur = spark.createDataFrame(c2.collect(), S.CURRENT)
+        hist = spark.createDataFrame(h2.collect(), S.HISTORY)
+
+    root = str(tmp_path / "run")
+    ST.incremental_refresh(spark, landing, root, current, history, stop_after=2)
+    store = ST.incremental_refresh(spark, landing, root, current, history)
+    got = ST.latest(store, "history", S.HISTORY, history)
+    assert spark_rows(got) == spark_rows(hist)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from verlake import schemas as S
 from verlake.functions import envelope as E
+from verlake.functions import parse as P
 from verlake.jobs import params
 from verlake.operators import direct as D
 from verlake.operators import merge as M
@@ -49,7 +50,7 @@ def feed_paged_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     feed = _feed(spark, tables_dir)
     as_of = params.latest_pull_date(feed)
-    bound = N.P.midnight_days_before(as_of, 8)
+    bound = P.midnight_days_before(as_of, 8)
     since = spark.range(1).select(bound.cast("string")).first()[0]
     return read_pages(spark, f"{tables_dir.rstrip('/')}/feed_records.parquet", since=since, page_size=1000)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verlake import schemas as S
+from verlake.functions import parse as P
 from verlake.jobs import params
 from verlake.operators import history as H
 from verlake.operators import reports as R
@@ -91,7 +92,7 @@ def updates_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = h.groupBy(S.KEY, S.VERSION).agg(F.min("date").alias("_date"))
     first = pairs.groupBy(S.KEY).agg(F.min(S.VERSION).alias("_first"))
     p = pairs.join(first, S.KEY, "left")
-    age = F.when(F.col("_date").isNotNull(), R.P.days_between(F.col(S.VERSION), F.col("_date")))
+    age = F.when(F.col("_date").isNotNull(), P.days_between(F.col(S.VERSION), F.col("_date")))
     return p.groupBy(F.to_date(S.VERSION).alias("day")).agg(
         F.count(F.lit(1)).alias("versions"),
         F.count_distinct(S.KEY).cast("long").alias("incidents"),
