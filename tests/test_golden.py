@@ -138,12 +138,24 @@ def test_three_pull_warehouse_history(spark):
     assert current.count() == 4
 
 
-def test_three_pull_direct_history(spark):
+def _direct_three_pulls(spark, carry_forward=False):
     history = spark.createDataFrame([], S.DIRECT_HISTORY)
     for pull in PULLS:
         batch = _typed(spark, [{"id": k, "updated_on": _ts(v), "arrest": a, "year": 2024} for k, v, a in pull], S.DIRECT_HISTORY)
-        history = spark.createDataFrame(D.apply_batch(history, batch.select(*S.BUSINESS_COLUMNS)).collect(), S.DIRECT_HISTORY)
-    got = {(r["id"], r["updated_on"]): (r["is_active"], r["arrest_date"]) for r in history.collect()}
+        history = spark.createDataFrame(
+            D.apply_batch(history, batch.select(*S.BUSINESS_COLUMNS), carry_forward).collect(), S.DIRECT_HISTORY
+        )
+    return {(r["id"], r["updated_on"]): (r["is_active"], r["arrest_date"]) for r in history.collect()}
+
+
+def test_direct_carry_forward_keeps_arrest_date(spark):
+    got = _direct_three_pulls(spark, carry_forward=True)
+    assert got[(1, _ts("2024-01-03 10:00:00"))] == (True, dt.date(2024, 1, 2))
+    assert got[(2, _ts("2024-01-03 11:00:00"))] == (True, None)
+
+
+def test_three_pull_direct_history(spark):
+    got = _direct_three_pulls(spark)
     assert got == {
         (1, _ts("2024-01-01 10:00:00")): (False, None),
         (1, _ts("2024-01-02 10:00:00")): (False, dt.date(2024, 1, 2)),

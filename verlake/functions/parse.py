@@ -90,14 +90,18 @@ def ts_literal(value) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
-def open_end() -> Column:
+def open_end(value: str | None = None) -> Column:
+    """Expiry of an open version (``2099-12-31 00:00:00`` unless given)."""
     from verlake.schemas import OPEN_END
 
-    return F.lit(OPEN_END).cast("timestamp_ntz")
+    return F.lit(value or OPEN_END).cast("timestamp_ntz")
 
 
-def one_second_before(c) -> Column:
-    return col(c) - F.expr("INTERVAL 1 SECOND")
+def one_second_before(c, gap_seconds: float = 1.0) -> Column:
+    """``c`` minus the expiry gap (one second unless given)."""
+    if gap_seconds == 1.0:
+        return col(c) - F.expr("INTERVAL 1 SECOND")
+    return col(c) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(float(gap_seconds)))
 
 
 def micros_between(later, earlier) -> Column:

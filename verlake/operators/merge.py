@@ -60,14 +60,14 @@ def upsert_current(current: DataFrame, lake: DataFrame) -> DataFrame:
     return merge_latest(current.select(*S.BUSINESS_COLUMNS), src, S.KEY, S.VERSION, source_is_unique=True)
 
 
-def open_version(current: DataFrame) -> DataFrame:
+def open_version(current: DataFrame, open_end: str | None = None) -> DataFrame:
     """Current rows as open history versions: active, expiring at the open end."""
     cols = []
     for c in S.HISTORY_COLUMNS:
         if c == S.ACTIVE:
             cols.append(F.lit(True).alias(c))
         elif c == S.EXPIRY:
-            cols.append(P.open_end().alias(c))
+            cols.append(P.open_end(open_end).alias(c))
         else:
             cols.append(F.col(c))
     return current.select(*cols)
@@ -79,7 +79,7 @@ def newest_version_per_key(df: DataFrame, keys=S.KEY, version: str = S.VERSION)
     return df.groupBy(*keys).agg(F.max(version).alias("_newest"))
 
 
-def close_superseded(history: DataFrame, current: DataFrame, scope: str = "all") -> DataFrame:
+def close_superseded(history: DataFrame, current: DataFrame, scope: str = "all", gap_seconds: float = 1.0) -> DataFrame:
     """Close history versions older than their key's current version.
 
     A history row whose id has a current row with a greater ``updated_on``
@@ -102,7 +102,7 @@ def close_superseded(history: DataFrame, current: DataFrame, scope: str = "all")
         if c == S.ACTIVE:
             out.append(F.when(close, F.lit(False)).otherwise(F.col(c)).alias(c))
         elif c == S.EXPIRY:
-            out.append(F.when(close, P.one_second_before("_newest")).otherwise(F.col(c)).alias(c))
+            out.append(F.when(close, P.one_second_before("_newest", gap_seconds)).otherwise(F.col(c)).alias(c))
         else:
             out.append(F.col(c))
     return h.select(*out)
@@ -120,7 +120,7 @@ def history_expire(history: DataFrame, current: DataFrame, scope: str = "all") -
     return closed.unionByName(added)
 
 
-def history_insert_versions(history: DataFrame, current: DataFrame) -> DataFrame:
+def history_insert_versions(history: DataFrame, current: DataFrame, open_end: str | None = None) -> DataFrame:
     """History stage two: the current rows whose (id, updated_on) history lacks.
 
     Returned as open versions; a NULL ``updated_on`` never matches, and
@@ -129,18 +129,24 @@ def history_insert_versions(history: DataFrame, current: DataFrame) -> DataFrame
     missing = current.join(
         history.select(S.KEY, S.VERSION).distinct(), [S.KEY, S.VERSION], "left_anti"
     )
-    return open_version(missing)
+    return open_version(missing, open_end)
 
 
-def refresh_history(history: DataFrame, new_current: DataFrame, scope: str = "all") -> DataFrame:
+def refresh_history(
+    history: DataFrame,
+    new_current: DataFrame,
+    scope: str = "all",
+    gap_seconds: float = 1.0,
+    open_end: str | None = None,
+) -> DataFrame:
     """Both history stages in one plan.
 
     Old rows closed against the new current table, plus an open version for
     every new-current row whose (id, updated_on) the old history lacks — which
     covers ids the history lacks entirely.
     """
-    closed = close_superseded(history, new_current, scope)
-    return closed.unionByName(history_insert_versions(history, new_current))
+    closed = close_superseded(history, new_current, scope, gap_seconds)
+    return closed.unionByName(history_insert_versions(history, new_current, open_end))
 
 
 def require_not_null(df: DataFrame, columns: Sequence[str], what: str) -> DataFrame:

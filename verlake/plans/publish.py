@@ -109,20 +109,22 @@ def read_or(store: SnapshotStore, table: str, schema: T.StructType, fallback: Da
     return fallback if df is None else df
 
 
-def append_load(df: DataFrame, lake_path: str, load_id: str) -> None:
+def append_load(df: DataFrame, lake_path: str, load_id: str, max_rows_per_file: int | None = None) -> None:
     """Append ``df`` to the lake as load ``load_id``, at most once.
 
     The load lands in its own partition; writing the same load again replaces
-    that partition instead of adding rows.  A failed write leaves the lake
-    as it was.
+    that partition instead of adding rows.  A failed write (any row raising)
+    leaves the lake as it was.  ``max_rows_per_file`` writes the load in
+    chunks of at most that many rows (e.g. 5000), one file per chunk.
     """
-    (
+    w = (
         df.withColumn(LOAD_COLUMN, F.lit(load_id))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(LOAD_COLUMN)
-        .parquet(lake_path)
     )
+    if max_rows_per_file:
+        w = w.option("maxRecordsPerFile", int(max_rows_per_file))
+    w.partitionBy(LOAD_COLUMN).parquet(lake_path)
 
 
 def read_lake(spark: SparkSession, lake_path: str, schema: T.StructType, with_load: bool = False) -> DataFrame:

@@ -29,7 +29,7 @@ from verlake.operators.direct import apply_batch
 from verlake.operators.merge import merge_latest
 from verlake.plans import direct as DP
 from verlake.plans import lake as LP
-from verlake.plans.publish import SnapshotStore, append_load, read_lake
+from verlake.plans.publish import LOAD_COLUMN, SnapshotStore, append_load, read_lake
 from verlake.plans.warehouse import run_warehouse_refresh
 
 FAILURES = "failed_pulls"
@@ -152,7 +152,8 @@ def incremental_refresh(
 ) -> SnapshotStore:
     """Lake ingest then warehouse refresh, one pull at a time.
 
-    ``current`` and ``history`` are the tables before the first pull.  Each
+    The lake starts empty; ``current`` and ``history`` are the tables before
+    the first pull.  Each
     pull publishes the new current and history under its date; a pull whose
     lake run fails is reported and changes nothing.
     """
@@ -164,15 +165,18 @@ def incremental_refresh(
         if tag in store.committed_tags():
             return
         try:
-            LP.run_lake_ingest(pull, lake, d, days, LP.default_ingested_at(d))
+            lid = LP.run_lake_ingest(pull, lake, d, days, LP.default_ingested_at(d))
         except Exception as e:
             _record_failure(spark, root, d, e)
             return
         paths = store.current_paths()
         cur = spark.read.schema(S.CURRENT).parquet(paths["current"]) if "current" in paths else current
         hist = spark.read.schema(S.HISTORY).parquet(paths["history"]) if "history" in paths else history
-        run_warehouse_refresh(spark, store, read_lake(spark, lake, S.LAKE), cur, hist, tag=tag, scope=scope,
-                              seq=int(d.strftime("%Y%m%d")))
+        # The current table already holds every earlier load of this lake (ties
+        # go to the earlier load), so merging just this load equals merging the
+        # whole lake, and a run reads only its own partition.
+        load = read_lake(spark, lake, S.LAKE, with_load=True).where(F.col(LOAD_COLUMN) == lid).drop(LOAD_COLUMN)
+        run_warehouse_refresh(spark, store, load, cur, hist, tag=tag, scope=scope, seq=int(d.strftime("%Y%m%d")))
 
     _run(pull_stream(spark, landing), lambda df, _: _per_pull(df, apply), f"{root}/_checkpoint", stop_after)
     return store
