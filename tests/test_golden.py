@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
+import pytest
 
 from verlake import schemas as S
 from verlake.functions.envelope import decode_envelopes
@@ -168,12 +168,9 @@ def test_three_pull_direct_history(spark):
 
 
 def test_direct_run_fails_on_missing_id(spark, tables_dir):
-    import pytest
-
     from verlake.plans import direct as DP
 
     feed = raw(spark, id=None, updated_on="2024-01-01T10:00:00.000")
     hist = spark.createDataFrame([], S.DIRECT_HISTORY)
     with pytest.raises(Exception):
         DP.direct_refresh(feed, hist, "2024-01-01", 2).collect()
-    assert F is not None

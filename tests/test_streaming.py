@@ -41,7 +41,6 @@ def test_direct_stream_equals_batch_and_resumes(spark, tables_dir, tmp_path):
 
     assert spark_rows(got) == spark_rows(expected)
     assert len(store.committed_tags()) <= len(dates)
-    assert apply_batch is not None
 
 
 def test_lake_stream_appends_each_pull_once(spark, tables_dir, tmp_path):
@@ -73,7 +72,6 @@ def test_envelope_stream_dedups(spark, tables_dir, tmp_path):
 def test_apply_batches_equals_run_by_run(spark, tables_dir):
     """Several direct runs in one pass equal the runs applied one at a time."""
     from verlake.operators.direct import apply_batches, newest_per_id
-    from verlake.operators.keys import latest_per_key
     from verlake.operators.normalize import direct_columns, direct_problem
     from verlake.testing.compare import spark_rows
 

@@ -14,7 +14,6 @@ from verlake import schemas as S
 from verlake.functions import parse as P
 from verlake.jobs import params
 from verlake.operators import history as H
-from verlake.operators import reports as R
 from verlake.plans.lake import lake_compaction as compact_lake
 from verlake.plans.publish import SnapshotStore
 from verlake.session import fresh_dir

@@ -10,7 +10,7 @@ changes nothing).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from verlake import schemas as S
@@ -64,7 +64,7 @@ def run_triggers(plan: DataFrame, feed: DataFrame, history: DataFrame, days: int
     without an integer id or year fails as a direct run does and is left
     out; the other runs are applied in one pass (``apply_batches``).
     """
-    from verlake.operators.direct import apply_batches, newest_per_id
+    from verlake.operators.direct import apply_batches
     from verlake.operators.normalize import direct_columns, direct_problem
     from verlake.functions import parse as P
 

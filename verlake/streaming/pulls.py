@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from verlake import schemas as S
 from verlake.functions import parse as P
 from verlake.functions.envelope import envelope_payload, envelope_status
-from verlake.operators.direct import apply_batch
 from verlake.operators.merge import merge_latest
 from verlake.plans import direct as DP
 from verlake.plans import lake as LP
@@ -345,13 +344,3 @@ def stream_envelope_decode(spark: SparkSession, envelopes_path: str, root: str,
     out = store.read("triggers", None)
     return out if out is not None else spark.createDataFrame([], schema)
 
-
-def applied_history(store: SnapshotStore, schema, fallback: DataFrame) -> DataFrame:
-    return latest(store, "history", schema, fallback)
-
-
-__all__ = [
-    "pull_stream", "stream_lake_ingest", "incremental_refresh", "incremental_direct_refresh",
-    "stream_run_counts", "stream_current_upsert", "stream_envelope_decode", "read_failures", "applied_history",
-    "apply_batch",
-]
