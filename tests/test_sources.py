@@ -64,3 +64,21 @@ def test_append_load_chunks_and_replays(spark, tmp_path):
     from pyspark.sql import types as T
 
     assert read_lake(spark, lake, T.StructType([T.StructField("x", T.StringType())])).count() == 12000
+
+
+def test_paged_source_takes_pushed_text_filters(spark, tables_dir):
+    from verlake.sources.paged import register
+
+    path = os.path.join(tables_dir, "feed_records.parquet")
+    register(spark)
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    try:
+        df = spark.read.format("feed_pages").option("path", path).option("pageSize", "50").load()
+        got = df.where(F.col("updated_on") >= "2024-04-20")
+        want = spark.read.parquet(path).where(F.col("updated_on") >= "2024-04-20")
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        remaining = [line for line in plan.splitlines() if "Filter" in line]
+        assert not any("2024-04-20" in line for line in remaining)
+    finally:
+        spark.conf.set("spark.sql.python.filterPushdown.enabled", "false")

@@ -39,11 +39,32 @@ def _files(path: str) -> list[str]:
     return sorted(ds.dataset(path, format="parquet").files)
 
 
+_PUSHABLE = ("GreaterThanOrEqual", "GreaterThan", "LessThan", "LessThanOrEqual", "EqualTo")
+
+
 class FeedPagesReader(DataSourceReader):
     def __init__(self, options: dict):
         self.path = options["path"]
         self.page_size = int(options.get("pageSize", "50000"))
         self.since = options.get("since")
+        self.text_bounds: list[tuple[str, str, str]] = []
+
+    def pushFilters(self, filters):
+        """Take comparisons of a text column with a text value; return the rest.
+
+        Text columns compare as text in Spark, so evaluating the same
+        comparison on each page keeps the result exact while rows outside the
+        bound never leave the page.  Requires
+        ``spark.sql.python.filterPushdown.enabled``.
+        """
+        names = {f.name for f in S.LANDED_RECORD.fields if f.dataType.typeName() == "string"}
+        for f in filters:
+            kind = type(f).__name__
+            col = f.attribute[0] if getattr(f, "attribute", None) and len(f.attribute) == 1 else None
+            if kind in _PUSHABLE and col in names and isinstance(getattr(f, "value", None), str):
+                self.text_bounds.append((col, kind, f.value))
+            else:
+                yield f
 
     def partitions(self):
         import pyarrow.parquet as pq
@@ -74,6 +95,16 @@ class FeedPagesReader(DataSourceReader):
             bound = pd.Timestamp(self.since)
             keep = (parsed >= bound) | (parsed.isna() & text.notna())
             t = t.filter(pa.array(keep.to_numpy()))
+        for col, kind, value in self.text_bounds:
+            c = t.column(col)
+            cmp = {
+                "GreaterThanOrEqual": pc.greater_equal,
+                "GreaterThan": pc.greater,
+                "LessThan": pc.less,
+                "LessThanOrEqual": pc.less_equal,
+                "EqualTo": pc.equal,
+            }[kind]
+            t = t.filter(pc.fill_null(cmp(c, pa.scalar(value, pa.string())), False))
         if t.column("pulled_at").type != pa.timestamp("us"):
             t = t.set_column(names.index("pulled_at"), "pulled_at", pc.cast(t.column("pulled_at"), pa.timestamp("us")))
         yield from t.to_batches()
