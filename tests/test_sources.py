@@ -73,7 +73,7 @@ def test_paged_source_takes_pushed_text_filters(spark, tables_dir):
     register(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     try:
-        df = spark.read.format("feed_pages").option("path", path).option("pageSize", "50").load()
+        df = spark.read.format("feed_pages").option("path", path).option("pageSize", "50").option("pushdown", "true").load()
         got = df.where(F.col("updated_on") >= "2024-04-20")
         want = spark.read.parquet(path).where(F.col("updated_on") >= "2024-04-20")
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

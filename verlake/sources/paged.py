@@ -39,6 +39,52 @@ def _files(path: str) -> list[str]:
     return sorted(ds.dataset(path, format="parquet").files)
 
 
+def _pages(path: str, page_size: int) -> list:
+    import pyarrow.parquet as pq
+
+    pages = []
+    for f in _files(path):
+        meta = pq.ParquetFile(f).metadata
+        for rg in range(meta.num_row_groups):
+            n = meta.row_group(rg).num_rows
+            for start in range(0, n, page_size):
+                pages.append(Page(f, rg, start, min(page_size, n - start)))
+    return pages or [Page("", -1, 0, 0)]
+
+
+_COMPARE = {
+    "GreaterThanOrEqual": "greater_equal",
+    "GreaterThan": "greater",
+    "LessThan": "less",
+    "LessThanOrEqual": "less_equal",
+    "EqualTo": "equal",
+}
+
+
+def _read_page(partition: "Page", since, text_bounds):
+    import pandas as pd
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    if partition.row_group < 0:
+        return
+    names = [f.name for f in S.LANDED_RECORD.fields]
+    t = pq.ParquetFile(partition.file).read_row_group(partition.row_group, columns=names)
+    t = t.slice(partition.start, partition.length)
+    if since is not None:
+        text = t.column("updated_on").to_pandas()
+        parsed = pd.to_datetime(text, format="ISO8601", errors="coerce")
+        keep = (parsed >= pd.Timestamp(since)) | (parsed.isna() & text.notna())
+        t = t.filter(pa.array(keep.to_numpy()))
+    for col, kind, value in text_bounds:
+        cmp = getattr(pc, _COMPARE[kind])
+        t = t.filter(pc.fill_null(cmp(t.column(col), pa.scalar(value, pa.string())), False))
+    if t.column("pulled_at").type != pa.timestamp("us"):
+        t = t.set_column(names.index("pulled_at"), "pulled_at", pc.cast(t.column("pulled_at"), pa.timestamp("us")))
+    yield from t.to_batches()
+
+
 _PUSHABLE = ("GreaterThanOrEqual", "GreaterThan", "LessThan", "LessThanOrEqual", "EqualTo")
 
 
@@ -49,6 +95,16 @@ class FeedPagesReader(DataSourceReader):
         self.since = options.get("since")
         self.text_bounds: list[tuple[str, str, str]] = []
 
+    def partitions(self):
+        return _pages(self.path, self.page_size)
+
+    def read(self, partition: "Page"):
+        yield from _read_page(partition, self.since, self.text_bounds)
+
+
+class FeedPagesPushdownReader(FeedPagesReader):
+    """The reader that also takes pushed comparisons (option ``pushdown=true``)."""
+
     def pushFilters(self, filters):
         """Take comparisons of a text column with a text value; return the rest.
 
@@ -66,52 +122,13 @@ class FeedPagesReader(DataSourceReader):
             else:
                 yield f
 
-    def partitions(self):
-        import pyarrow.parquet as pq
-
-        pages = []
-        for f in _files(self.path):
-            meta = pq.ParquetFile(f).metadata
-            for rg in range(meta.num_row_groups):
-                n = meta.row_group(rg).num_rows
-                for start in range(0, n, self.page_size):
-                    pages.append(Page(f, rg, start, min(self.page_size, n - start)))
-        return pages or [Page("", -1, 0, 0)]
-
-    def read(self, partition: Page):
-        import pandas as pd
-        import pyarrow as pa
-        import pyarrow.compute as pc
-        import pyarrow.parquet as pq
-
-        if partition.row_group < 0:
-            return
-        names = [f.name for f in S.LANDED_RECORD.fields]
-        t = pq.ParquetFile(partition.file).read_row_group(partition.row_group, columns=names)
-        t = t.slice(partition.start, partition.length)
-        if self.since is not None:
-            text = t.column("updated_on").to_pandas()
-            parsed = pd.to_datetime(text, format="ISO8601", errors="coerce")
-            bound = pd.Timestamp(self.since)
-            keep = (parsed >= bound) | (parsed.isna() & text.notna())
-            t = t.filter(pa.array(keep.to_numpy()))
-        for col, kind, value in self.text_bounds:
-            c = t.column(col)
-            cmp = {
-                "GreaterThanOrEqual": pc.greater_equal,
-                "GreaterThan": pc.greater,
-                "LessThan": pc.less,
-                "LessThanOrEqual": pc.less_equal,
-                "EqualTo": pc.equal,
-            }[kind]
-            t = t.filter(pc.fill_null(cmp(c, pa.scalar(value, pa.string())), False))
-        if t.column("pulled_at").type != pa.timestamp("us"):
-            t = t.set_column(names.index("pulled_at"), "pulled_at", pc.cast(t.column("pulled_at"), pa.timestamp("us")))
-        yield from t.to_batches()
-
-
 class FeedPagesSource(DataSource):
-    """``spark.read.format("feed_pages")``: options ``path``, ``pageSize``, ``since``."""
+    """``spark.read.format("feed_pages")``: options ``path``, ``pageSize``, ``since``.
+
+    With ``pushdown=true`` (and ``spark.sql.python.filterPushdown.enabled``
+    set) comparisons of text columns with text values are evaluated in each
+    page.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -121,6 +138,8 @@ class FeedPagesSource(DataSource):
         return S.LANDED_RECORD
 
     def reader(self, schema):
+        if str(self.options.get("pushdown", "false")).lower() == "true":
+            return FeedPagesPushdownReader(self.options)
         return FeedPagesReader(self.options)
 
 
