@@ -4,7 +4,7 @@ A daily job normally runs for today's pull.  When a job is run over stored
 tables instead, its run date is taken from the tables: the latest landed
 pull, or the latest pull whose window passes the flow's validation (a
 fail-fast run over a pull with a bad row would only fail).  Each helper is
-one small aggregate whose single result row comes back to the driver.
+one small aggregate whose single result row comes back to the Spark driver.
 """
 
 from __future__ import annotations

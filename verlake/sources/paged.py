@@ -1,7 +1,7 @@
 """A paged feed as a partitioned Spark source.
 
 The public feed serves records page by page and evaluates a lower bound on
-``updated_on`` itself.  This source reproduces that contract over landed
+``updated_on`` itself.  This source behaves the same way over landed
 Parquet pages: every page is one input partition, read on an executor, and
 the ``since`` bound is applied inside the partition before any row reaches
 Spark.  Rows whose version text the reader cannot read are passed on, and
