@@ -104,9 +104,24 @@ def one_second_before(c, gap_seconds: float = 1.0) -> Column:
     return col(c) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(float(gap_seconds)))
 
 
+def epoch_micros(c) -> Column:
+    """Microseconds from 1970-01-01 00:00 of a timestamp_ntz, with no time zone.
+
+    Built from the calendar date and the clock fields, which Spark reads
+    from a timestamp_ntz as they are; ``timestamp_diff`` and ``unix_micros``
+    go through the session time zone and shift across daylight-saving
+    changes.
+    """
+    c = col(c)
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
+    clock = (F.hour(c) * 3600 + F.minute(c) * 60).cast("long") * F.lit(1_000_000)
+    seconds = (F.date_part(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("long")
+    return days * F.lit(86_400_000_000) + clock + seconds
+
+
 def micros_between(later, earlier) -> Column:
-    """``later - earlier`` in microseconds; time-zone free for timestamp_ntz."""
-    return F.timestamp_diff("MICROSECOND", col(earlier), col(later))
+    """``later - earlier`` in microseconds, for timestamp_ntz values."""
+    return epoch_micros(later) - epoch_micros(earlier)
 
 
 def hours_between(later, earlier) -> Column:

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from verlake.functions.parse import col
+from verlake.functions.parse import col, epoch_micros
 
 
 def _names(keys) -> list[str]:
@@ -44,7 +44,7 @@ def latest_per_key(
     cols = df.columns
     order = [F.col(version)]
     for c in earliest_first:
-        order.append(-time_bucket(c, "MICROSECOND") if _is_time(df, c) else -F.col(c))
+        order.append(-epoch_micros(c) if _is_time(df, c) else -F.col(c))
     for c in latest_first:
         order.append(F.col(c))
     rank = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)])
@@ -57,9 +57,12 @@ def _is_time(df: DataFrame, c: str) -> bool:
     return df.schema[c].dataType.typeName() in ("timestamp", "timestamp_ntz", "date")
 
 
+_UNIT_MICROS = {"MICROSECOND": 1, "SECOND": 1_000_000, "MINUTE": 60_000_000, "HOUR": 3_600_000_000, "DAY": 86_400_000_000}
+
+
 def time_bucket(c, unit: str = "HOUR") -> Column:
     """A bucket number that never decreases as time grows (hours by default)."""
-    return F.timestamp_diff(unit, F.lit("2000-01-01 00:00:00").cast("timestamp_ntz"), col(c))
+    return F.floor(epoch_micros(c) / F.lit(_UNIT_MICROS[unit])).cast("long")
 
 
 def with_neighbors(

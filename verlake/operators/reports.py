@@ -138,7 +138,7 @@ def stale_rows(feed: DataFrame) -> DataFrame:
     v = P.to_timestamp("updated_on")
     f = feed.where(F.col("id").isNotNull() & v.isNotNull()).select(
         "id", v.alias("_v"), S.PULL_TIME, F.to_date(S.PULL_TIME).alias("_d"),
-        P.micros_between(F.col(S.PULL_TIME), F.lit("2000-01-01 00:00:00").cast("timestamp_ntz")).alias("_t"),
+        P.epoch_micros(S.PULL_TIME).alias("_t"),
     )
     w_in = Window.partitionBy("id", "_d").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
     f = f.withColumn("_in_day", F.max("_v").over(w_in))
