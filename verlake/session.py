@@ -2,8 +2,9 @@
 
 Jobs that write tables or stream state keep them under the folder that the
 cluster names in ``spark.checkpoint.dir``.  The setting is read from the
-session; only when it is unset (a local run or a test) is a private folder
-created and set.
+session; only when it is unset in a local session (a local run or a test) is
+a private folder created and set.  A cluster session without the setting is
+refused, since executors cannot share a machine-local folder.
 """
 
 from __future__ import annotations
@@ -44,6 +45,8 @@ def work_root(spark: SparkSession) -> str:
     if not d:
         d = sc.getConf().get("spark.checkpoint.dir", None)
     if not d:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         d = tempfile.mkdtemp(prefix="verlake-")
         sc.setCheckpointDir(d)
         d = sc.getCheckpointDir()
