@@ -21,9 +21,6 @@ from pyspark.sql import types as T
 from verlake import schemas as S
 from verlake.functions import parse as P
 
-_STRING_COLUMNS = [c for c in S.BUSINESS_COLUMNS if S.CURRENT[c].dataType == T.StringType()]
-
-
 def lookback(df: DataFrame, as_of, days: int, version: str = S.VERSION) -> DataFrame:
     """Keep rows whose ``version`` is at or after midnight ``days`` before ``as_of``.
 
