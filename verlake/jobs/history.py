@@ -132,3 +132,22 @@ def arrest_turn_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     from verlake.operators.classify import train_and_score
 
     return train_and_score(_history(spark, tables_dir))
+
+
+def versions_in_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions in effect during the week ending three days before the newest version."""
+    from datetime import timedelta
+
+    h = _history(spark, tables_dir)
+    newest = params.latest_version(h)
+    return H.versions_in_effect(h, newest - timedelta(days=10), newest - timedelta(days=3))
+
+
+def refresh_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row-level changes the warehouse refresh of the stored lake makes to the history."""
+    from verlake.operators.merge import upsert_current
+    from verlake.plans.warehouse import checked_lake
+
+    lake = table(spark, tables_dir, "lake_incidents")
+    new_current = upsert_current(table(spark, tables_dir, "incident_current"), checked_lake(lake))
+    return H.refresh_changes(_history(spark, tables_dir), new_current)

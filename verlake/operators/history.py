@@ -15,9 +15,6 @@ from verlake import schemas as S
 from verlake.functions import parse as P
 from verlake.operators.keys import latest_per_key, versions, with_neighbors
 
-_EXPIRY_COMPARE = [c for c in S.NON_KEY_COLUMNS if c != S.VERSION]
-
-
 def point_in_time(history: DataFrame, at) -> DataFrame:
     """Each id's state as of ``at``: its row with the greatest version <= ``at``.
 
@@ -322,3 +319,44 @@ def arrest_reversals(history: DataFrame) -> DataFrame:
     return n.where(F.col("prev_arrest") & ~F.col("arrest")).select(
         S.KEY, F.col(f"prev_{S.VERSION}").alias("true_version"), F.col(S.VERSION).alias("false_version")
     )
+
+
+def versions_in_effect(history: DataFrame, start, end) -> DataFrame:
+    """Every version in effect at some moment of [start, end), per id.
+
+    A version is in effect from its ``updated_on`` until the id's next
+    version (open-ended for the newest); expiry is not used, since closed
+    intervals of a history may overlap.  Several rows of one version count
+    once (the active one preferred).  Returns the history columns plus
+    ``valid_to``.
+    """
+    s = start if isinstance(start, Column) else P.ts_literal(start)
+    e = end if isinstance(end, Column) else P.ts_literal(end)
+    v = versions(history, S.KEY, S.VERSION, prefer=[F.col(S.ACTIVE)]).where(F.col(S.VERSION) < e)
+    n = with_neighbors(v, S.KEY, S.VERSION, [], prev=False)
+    valid_to = F.col(f"next_{S.VERSION}")
+    return n.where(valid_to.isNull() | (valid_to > s)).select(*S.HISTORY_COLUMNS, valid_to.alias("valid_to"))
+
+
+def refresh_changes(history: DataFrame, new_current: DataFrame, scope: str = "all") -> DataFrame:
+    """What one warehouse refresh changes in the history, row by row.
+
+    ``closed``: an active row the refresh closes; ``expiry_rewritten``: an
+    already closed row whose expiry the refresh moves (scope 'all' only);
+    ``inserted``: a new open version.  Unchanged rows are not listed.
+    """
+    from verlake.operators.merge import history_insert_versions, newest_version_per_key
+
+    newest = newest_version_per_key(new_current)
+    h = history.join(newest, S.KEY, "left")
+    superseded = F.coalesce(F.col("_newest") > F.col(S.VERSION), F.lit(False))
+    if scope == "active":
+        superseded = superseded & F.col(S.ACTIVE)
+    new_expiry = P.one_second_before("_newest")
+    change = (
+        F.when(superseded & F.col(S.ACTIVE), F.lit("closed"))
+        .when(superseded & ~F.col(S.EXPIRY).eqNullSafe(new_expiry), F.lit("expiry_rewritten"))
+    )
+    old = h.select(S.KEY, S.VERSION, change.alias("change")).where(F.col("change").isNotNull())
+    ins = history_insert_versions(history, new_current).select(S.KEY, S.VERSION, F.lit("inserted").alias("change"))
+    return old.unionByName(ins)
