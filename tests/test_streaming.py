@@ -119,3 +119,21 @@ def test_warehouse_stream_equals_batch_and_resumes(spark, tables_dir, tmp_path):
     store = ST.incremental_refresh(spark, landing, root, current, history)
     got = ST.latest(store, "history", S.HISTORY, history)
     assert spark_rows(got) == spark_rows(hist)
+
+
+def test_current_upsert_stream_ignores_batch_cuts(spark, tables_dir, tmp_path):
+    from verlake.operators.merge import upsert_current
+    from verlake.testing.compare import spark_rows
+
+    lake = spark.read.schema(S.LAKE).parquet(f"{tables_dir}/lake_incidents.parquet")
+    dates = sorted(r[0] for r in lake.select(F.to_date(S.LOAD_TIME)).distinct().collect())[:8]
+    landing = str(tmp_path / "lake_landing")
+    for d in dates:
+        lake.where(F.to_date(S.LOAD_TIME) == F.lit(d)).coalesce(1).write.parquet(f"{landing}/{d}")
+    part = lake.where(F.to_date(S.LOAD_TIME).isin(dates))
+    current = spark.read.parquet(f"{tables_dir}/incident_current.parquet")
+    want = spark_rows(upsert_current(current, part))
+    one = ST.stream_current_upsert(spark, f"{landing}/*", str(tmp_path / "one"), current, files_per_batch=1)
+    many = ST.stream_current_upsert(spark, f"{landing}/*", str(tmp_path / "many"), current, files_per_batch=100)
+    assert spark_rows(one.select(*S.BUSINESS_COLUMNS)) == want
+    assert spark_rows(many.select(*S.BUSINESS_COLUMNS)) == want
