@@ -73,3 +73,17 @@ def test_warehouse_publishes_both_or_neither(spark, tables_dir, tmp_path):
     paths = W.run_warehouse_refresh(spark, store, lake, cur, hist, tag="good")
     assert set(SnapshotStore(spark, str(tmp_path / "wh")).current_paths()) == {"current", "history"}
     assert spark.read.parquet(paths["history"]).count() > 0
+
+
+def test_trigger_plan_invariants(spark, tables_dir):
+    from collections import Counter
+
+    from verlake.plans.push import trigger_plan
+
+    plan = trigger_plan(table(spark, tables_dir, "envelopes"), _feed(spark, tables_dir)).collect()
+    assert len(plan) == table(spark, tables_dir, "envelopes").count()
+    for r in plan:
+        assert (r["action"] == "refused") == (r["status"] != "accepted")
+        assert (r["run_date"] is not None) == (r["action"] == "run")
+    firsts = Counter(r["message_id"] for r in plan if r["message_id"] is not None and r["action"] != "duplicate")
+    assert all(n == 1 for n in firsts.values())

@@ -4,7 +4,7 @@ Every report aggregates first and reshapes afterwards: per-pull counts for
 all fields are one aggregation whose single row per pull is then unpivoted,
 so the shuffle carries partial counts rather than exploded rows.  Per-id
 questions on the feed (where one hot id may hold a large share of the
-rows) are answered per (id, pull date) first and per id second.
+rows) are answered per (id, time bucket) first and per id second.
 """
 
 from __future__ import annotations
@@ -132,21 +132,22 @@ def same_version_conflicts(feed: DataFrame) -> DataFrame:
 def stale_rows(feed: DataFrame) -> DataFrame:
     """Rows older than a version of the same id landed at a strictly earlier time.
 
-    The running maximum is computed per (id, pull date) and then across each
-    id's pull dates, so a hot id is split by day.
+    The running maximum is taken per (id, landing second) and then across
+    each id's seconds, so a hot id is split into as many tasks as the
+    seconds its rows landed in, rather than processed whole.
     """
     v = P.to_timestamp("updated_on")
+    t = P.epoch_micros(S.PULL_TIME)
     f = feed.where(F.col("id").isNotNull() & v.isNotNull()).select(
-        "id", v.alias("_v"), S.PULL_TIME, F.to_date(S.PULL_TIME).alias("_d"),
-        P.epoch_micros(S.PULL_TIME).alias("_t"),
+        "id", v.alias("_v"), S.PULL_TIME, t.alias("_t"), F.floor(t / F.lit(1_000_000)).alias("_sec"),
     )
-    w_in = Window.partitionBy("id", "_d").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
-    f = f.withColumn("_in_day", F.max("_v").over(w_in))
-    per_day = f.groupBy("id", "_d").agg(F.max("_v").alias("_day_max"))
-    w_days = Window.partitionBy("id").orderBy("_d").rowsBetween(Window.unboundedPreceding, -1)
-    per_day = per_day.select("id", "_d", F.max("_day_max").over(w_days).alias("_before"))
-    j = f.join(per_day, ["id", "_d"], "left")
-    newest_seen = F.greatest(F.col("_in_day"), F.col("_before"))
+    w_in = Window.partitionBy("id", "_sec").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+    f = f.withColumn("_in_sec", F.max("_v").over(w_in))
+    per_sec = f.groupBy("id", "_sec").agg(F.max("_v").alias("_sec_max"))
+    w_secs = Window.partitionBy("id").orderBy("_sec").rowsBetween(Window.unboundedPreceding, -1)
+    per_sec = per_sec.select("id", "_sec", F.max("_sec_max").over(w_secs).alias("_before"))
+    j = f.join(per_sec, ["id", "_sec"], "left")
+    newest_seen = F.greatest(F.col("_in_sec"), F.col("_before"))
     return j.where(F.col("_v") < newest_seen).select(
         "id", F.col("_v").alias("updated_on"), S.PULL_TIME, newest_seen.alias("newest_seen")
     )

@@ -10,7 +10,7 @@ changes nothing).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verlake import schemas as S
@@ -40,9 +40,15 @@ def trigger_plan(envelopes: DataFrame, feed: DataFrame) -> DataFrame:
     cand = e.select("delivery_id", "received_at", F.explode(F.array(day, F.date_sub(day, 1))).alias("pull_date"))
     landed = cand.join(pulls, "pull_date").where(F.col("_landed") <= F.col("received_at"))
     latest = landed.groupBy("delivery_id").agg(F.max("pull_date").alias("_latest"))
-    first = Window.partitionBy("message_id").orderBy("received_at", "delivery_id")
-    plan = e.join(latest, "delivery_id", "left").withColumn(
-        "_n", F.when(F.col("message_id").isNotNull(), F.row_number().over(first))
+    # The first delivery of each message id, as an aggregate (a message
+    # redelivered very often is combined map-side, not windowed whole).
+    firsts = (
+        e.where(F.col("message_id").isNotNull())
+        .groupBy("message_id")
+        .agg(F.min(F.struct("received_at", "delivery_id"))["delivery_id"].alias("_first"))
+    )
+    plan = e.join(latest, "delivery_id", "left").join(firsts, "message_id", "left").withColumn(
+        "_n", F.when(F.col("message_id").isNotNull(), F.when(F.col("delivery_id") == F.col("_first"), 1).otherwise(2))
     )
     run_date = F.coalesce(named, F.col("_latest"))
     action = (
