@@ -267,7 +267,7 @@ def flag_form_to_expiry_form(direct_history: DataFrame) -> DataFrame:
     cols = []
     for c in S.HISTORY_COLUMNS:
         if c in ("x_coordinate", "y_coordinate"):
-            cols.append(F.col(c).cast("long").alias(c))
+            cols.append(F.col(c).try_cast("long").alias(c))
         elif c == "location":
             cols.append(typed_loc.alias(c))
         elif c == S.EXPIRY:
