@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming drivers of the pipelines over landed pull files."""
