@@ -8,8 +8,8 @@ times) never lands whole in one task:
   arrives at its reducer as one row per map partition.
 * ``with_neighbors`` finds each version's previous and next version without a
   window over the whole key: rows are windowed within (key, time bucket), and
-  only one summary row per bucket is windowed per key to stitch buckets
-  together.
+  only the first and last row of each bucket are windowed per key to stitch
+  buckets together.
 """
 
 from __future__ import annotations
@@ -82,10 +82,11 @@ def with_neighbors(
     ``has_prev`` / ``has_next`` so that a NULL carried value can be told from
     a missing neighbour.
 
-    Rows are windowed per (key, time bucket); one summary row per bucket holds
-    the bucket's first and last rows, and only those summaries are windowed
-    per key.  A key's work is therefore split across its buckets, however
-    many versions it has.
+    Rows are windowed per (key, time bucket); only each bucket's first and
+    last rows are windowed per key, to find their neighbours in the adjacent
+    buckets.  A key's work is therefore split across its buckets, and the
+    per-key window holds at most two rows per bucket, however many versions
+    the key has.
     """
     keys = _names(keys)
     carry = list(carry)
@@ -98,20 +99,23 @@ def with_neighbors(
     packed = F.struct(*[F.col(c) for c in carry_all])
     x = x.withColumn("_in_prev", F.lag(packed).over(w)).withColumn("_in_next", F.lead(packed).over(w))
 
-    summary = x.groupBy(*keys, "_b").agg(
-        F.min_by(packed, F.col(order)).alias("_bf"),
-        F.max_by(packed, F.col(order)).alias("_bl"),
+    # Rows inside a bucket have both neighbours already.  A bucket's first
+    # and last rows (its edges) take the missing neighbour from the other
+    # edges of the key: the edge before a bucket's first row is the previous
+    # bucket's last row, and the edge after its last row is the next
+    # bucket's first.  Only edges are windowed per key, and no join is
+    # needed, so both branches share the (key, bucket) shuffle.
+    is_edge = F.col("_in_prev").isNull() | F.col("_in_next").isNull()
+    we = Window.partitionBy(*keys).orderBy(F.col(order))
+    inner = x.where(~is_edge).withColumn("_p", F.col("_in_prev")).withColumn("_n", F.col("_in_next"))
+    edges = (
+        x.where(is_edge)
+        .withColumn("_p", F.coalesce(F.col("_in_prev"), F.lag(packed).over(we)))
+        .withColumn("_n", F.coalesce(F.col("_in_next"), F.lead(packed).over(we)))
     )
-    ws = Window.partitionBy(*keys).orderBy("_b")
-    summary = summary.select(
-        *keys,
-        "_b",
-        F.lag("_bl").over(ws).alias("_b_prev"),
-        F.lead("_bf").over(ws).alias("_b_next"),
-    )
-    x = x.join(summary, [*keys, "_b"], "left")
-    p = F.coalesce(F.col("_in_prev"), F.col("_b_prev"))
-    n = F.coalesce(F.col("_in_next"), F.col("_b_next"))
+    x = inner.unionByName(edges)
+    p = F.col("_p")
+    n = F.col("_n")
     out = x
     if prev:
         out = out.withColumn("has_prev", p.isNotNull())
@@ -121,7 +125,7 @@ def with_neighbors(
         out = out.withColumn("has_next", n.isNotNull())
         for c in carry_all:
             out = out.withColumn(f"next_{c}", n[c])
-    return out.drop("_b", "_in_prev", "_in_next", "_b_prev", "_b_next")
+    return out.drop("_b", "_in_prev", "_in_next", "_p", "_n")
 
 
 def versions(df: DataFrame, keys, version: str, prefer: Sequence[Column] = ()) -> DataFrame:
