@@ -37,23 +37,27 @@ def _unpivot(df: DataFrame, keys: list[str], entries: list[tuple]) -> DataFrame:
 
 def pull_profile(feed: DataFrame) -> DataFrame:
     """Per pull date: rows, distinct ids, versions carried from the previous
-    day's pull, oldest and newest version, rows without id."""
+    day's pull, oldest and newest version, rows without id.
+
+    One aggregation to (pull date, id, version text) feeds both the per-pull
+    counts and the carried versions, so the feed is read once.  "Carried" is
+    a window per version over the pulls that delivered it, which a version
+    only reaches a handful of times.
+    """
     f = _pull_date(feed)
-    base = f.groupBy(PULL_DATE).agg(
-        F.count(F.lit(1)).alias("rows"),
+    g = f.groupBy(PULL_DATE, "id", "updated_on").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("id", "updated_on").orderBy(PULL_DATE)
+    both = F.col("id").isNotNull() & F.col("updated_on").isNotNull()
+    carried = both & (F.lag(PULL_DATE).over(w) == F.date_sub(PULL_DATE, 1))
+    g = g.withColumn("_carried", F.coalesce(carried, F.lit(False)))
+    v = P.to_timestamp("updated_on")
+    return g.groupBy(PULL_DATE).agg(
+        F.sum("_n").cast("long").alias("rows"),
         F.count_distinct("id").cast("long").alias("ids"),
-        F.min(P.to_timestamp("updated_on")).alias("oldest"),
-        F.max(P.to_timestamp("updated_on")).alias("newest"),
-        F.count_if(F.col("id").isNull()).alias("null_ids"),
-    )
-    pairs = f.where(F.col("id").isNotNull() & F.col("updated_on").isNotNull()).select(PULL_DATE, "id", "updated_on").distinct()
-    prev = pairs.select(F.date_add(PULL_DATE, 1).alias(PULL_DATE), "id", "updated_on")
-    carried = pairs.join(prev, [PULL_DATE, "id", "updated_on"], "left_semi").groupBy(PULL_DATE).agg(
-        F.count(F.lit(1)).alias("carried")
-    )
-    out = base.join(carried, PULL_DATE, "left")
-    return out.select(
-        PULL_DATE, "rows", "ids", F.coalesce("carried", F.lit(0)).cast("long").alias("carried"), "oldest", "newest", "null_ids"
+        F.count_if(F.col("_carried")).cast("long").alias("carried"),
+        F.min(v).alias("oldest"),
+        F.max(v).alias("newest"),
+        F.sum(F.when(F.col("id").isNull(), F.col("_n")).otherwise(0)).cast("long").alias("null_ids"),
     )
 
 
