@@ -54,3 +54,12 @@ def test_latest_per_key_ties_and_nulls(spark):
     df = spark.createDataFrame(rows, "id long, updated_on timestamp_ntz, db_updated timestamp_ntz, tag string")
     got = {r["id"]: r["tag"] for r in latest_per_key(df, "id", "updated_on", earliest_first=["db_updated"]).collect()}
     assert got == {1: "c", 2: "d"}
+
+
+def test_sizing_conf_scales_with_input():
+    from verlake.session import sizing_conf
+
+    small = sizing_conf(10 * 1024**2, cores=8)
+    big = sizing_conf(100 * 1024**4, cores=8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600

@@ -100,3 +100,23 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     sc.addPyFile(target)
     _SHIPPED.add(id(sc))
+
+
+def sizing_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict:
+    """Shuffle and scan settings for a run over ``input_bytes`` on ``cores`` cores.
+
+    Shuffle partitions are chosen so that each holds about
+    ``target_partition_bytes`` of the input (at least two waves of tasks),
+    and adaptive execution coalesces those that turn out small; file splits
+    are capped at the same size, so a scan task's input fits comfortably in
+    executor memory.  For example 100 TB on 8,000 cores gives about 400,000
+    shuffle partitions of 256 MB.
+    """
+    parts = max(2 * cores, -(-int(input_bytes) // int(target_partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }
