@@ -76,6 +76,9 @@ def direct_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_nested_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed record: the address fields parsed from its location's JSON text, and whether it had a
+    location and a readable address.
+    """
     return N.parse_nested_json(_feed(spark, tables_dir))
 
 
@@ -103,16 +106,21 @@ def upsert_current(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def open_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current table as open history versions (active, expiring at the open end)."""
     return M.open_version(table(spark, tables_dir, "incident_current"))
 
 
 def history_expire(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History stage one: versions older than their id's current row closed, ids the history lacks
+    added as open versions.
+    """
     return M.history_expire(
         table(spark, tables_dir, "incident_history"), table(spark, tables_dir, "incident_current")
     ).select(*S.HISTORY_COLUMNS)
 
 
 def history_insert_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History stage two: current rows whose (id, updated_on) the history lacks, as open versions."""
     return M.history_insert_versions(
         table(spark, tables_dir, "incident_history"), table(spark, tables_dir, "incident_current")
     ).select(*S.HISTORY_COLUMNS)
@@ -201,11 +209,15 @@ def _batch(spark: SparkSession, tables_dir: str):
 
 
 def new_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the latest valid direct batch whose id has no active history row."""
     _, history, _, batch = _batch(spark, tables_dir)
     return D.new_rows(batch, history).select(S.KEY, S.VERSION, "arrest")
 
 
 def changed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the latest valid direct batch newer than every active version of their id, with that
+    version's arrest flag.
+    """
     _, history, _, batch = _batch(spark, tables_dir)
     return D.changed_rows(batch, history).select(S.KEY, S.VERSION, "arrest", "prev_arrest")
 
@@ -218,6 +230,9 @@ def deactivate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row report of the latest valid direct run: rows pulled, active rows, ids to close, rows to
+    insert.
+    """
     feed, history, as_of = _direct_inputs(spark, tables_dir)
     pulled = DP.direct_window(feed, as_of, DIRECT_DAYS)
     batch = DP.direct_batch(feed, as_of, DIRECT_DAYS, strict=False)
@@ -225,16 +240,19 @@ def run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def active_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """id, arrest, updated_on and is_active of the active rows of the direct history."""
     return D.active_snapshot(table(spark, tables_dir, "arrest_history"))
 
 
 def transition_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per direct-history row, the date its id's arrest flag turned true at that version (else NULL)."""
     return D.transition_date(table(spark, tables_dir, "arrest_history"))
 
 
 # ---------------------------------------------------------------- envelopes
 
 def decode_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per push message: empty, malformed or accepted, and its decoded payload."""
     return E.decode_envelopes(table(spark, tables_dir, "envelopes"))
 
 

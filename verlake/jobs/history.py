@@ -37,18 +37,28 @@ def point_in_time_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column-level change log: each business field that changed between consecutive versions of an
+    incident.
+    """
     return H.version_changes(_history(spark, tables_dir))
 
 
 def version_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per incident: distinct versions, rows, first and last version, active rows."""
     return H.version_counts(_history(spark, tables_dir))
 
 
 def history_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per incident, each broken law of the history (active rows, repeated or null versions, stale
+    actives, open/closed mismatches).
+    """
     return H.integrity_report(_history(spark, tables_dir))
 
 
 def current_history_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents where the current table and the active history rows disagree, with the kind of
+    disagreement.
+    """
     return H.reconcile_current(table(spark, tables_dir, "incident_current"), _history(spark, tables_dir))
 
 
@@ -58,30 +68,41 @@ def orphan_key_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def expiry_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history with each closed version expiring one second before the next version, so intervals
+    no longer overlap.
+    """
     return H.repair_expiry(_history(spark, tables_dir)).select(*S.HISTORY_COLUMNS)
 
 
 def history_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole history rebuilt from the lake in one pass, each version closing at the next."""
     return H.rebuild_from_lake(table(spark, tables_dir, "lake_incidents"))
 
 
 def history_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history without versions whose payload repeats the previous version's, re-linked."""
     return H.compact(_history(spark, tables_dir))
 
 
 def history_form_convert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flag-form direct history converted to the expiry form of the warehouse history."""
     return H.flag_form_to_expiry_form(table(spark, tables_dir, "arrest_history"))
 
 
 def current_from_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current table recovered from the history: each incident's newest active row (else newest row)."""
     return H.current_from_history(_history(spark, tables_dir))
 
 
 def warehouse_direct_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions on which the warehouse and direct histories disagree (missing on one side, active
+    state, arrest flag).
+    """
     return H.reconcile_histories(_history(spark, tables_dir), table(spark, tables_dir, "arrest_history"))
 
 
 def arrest_reversals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consecutive versions where an incident's arrest flag went from true back to false."""
     return H.arrest_reversals(_history(spark, tables_dir))
 
 
@@ -115,6 +136,7 @@ def arrest_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def arrests_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrest flags recorded per day they turned true and per district: incidents and rows."""
     h = table(spark, tables_dir, "arrest_history").where(F.col(S.ARREST_DATE).isNotNull())
     return h.groupBy(S.ARREST_DATE, "district").agg(
         F.count_distinct(S.KEY).cast("long").alias("arrests"), F.count(F.lit(1)).alias("rows")

@@ -20,6 +20,7 @@ from verlake.operators.normalize import direct_problem, lake_problem
 
 
 def latest_pull_date(feed: DataFrame) -> date:
+    """Date of the latest landed pull."""
     d = feed.agg(F.max(F.to_date(S.PULL_TIME))).first()[0]
     if d is None:
         raise ValueError("no landed pulls")
@@ -27,6 +28,7 @@ def latest_pull_date(feed: DataFrame) -> date:
 
 
 def pull_dates(feed: DataFrame) -> DataFrame:
+    """Distinct dates of landed pulls."""
     return feed.select(F.to_date(S.PULL_TIME).alias("pull_date")).distinct()
 
 
@@ -44,18 +46,22 @@ def latest_clean_pull(feed: DataFrame, days: int, problem: Column) -> date:
 
 
 def latest_clean_lake_pull(feed: DataFrame, days: int = 3) -> date:
+    """Latest pull whose lake window (default three days) has no unconvertible row."""
     return latest_clean_pull(feed, days, lake_problem())
 
 
 def latest_clean_direct_pull(feed: DataFrame, days: int = 2) -> date:
+    """Latest pull whose direct window (default two days) has only rows with integer id and year."""
     return latest_clean_pull(feed, days, direct_problem())
 
 
 def run_time(as_of: date, hour: int = 21, minute: int = 30) -> datetime:
+    """The run date at the given time of day (21:30 by default)."""
     return datetime.combine(as_of, datetime.min.time()).replace(hour=hour, minute=minute)
 
 
 def latest_version(df: DataFrame, column: str = S.VERSION) -> datetime:
+    """Greatest value of the version column."""
     return df.agg(F.max(column)).first()[0]
 
 

@@ -20,64 +20,88 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pull_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed pull: rows, distinct incidents, versions carried from the previous day, oldest and
+    newest version, rows without id.
+    """
     return R.pull_profile(_feed(spark, tables_dir))
 
 
 def null_rate_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pull and business field: share of absent values, to spot feed regressions."""
     return R.null_rate_profile(_feed(spark, tables_dir))
 
 
 def bad_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pull, field and problem: raw values that neither typing preset can convert."""
     return R.bad_value_report(_feed(spark, tables_dir))
 
 
 def exact_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows landed more than once in the same pull, identical in every column."""
     return R.exact_duplicate_rows(_feed(spark, tables_dir))
 
 
 def same_version_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions published twice with the same timestamp but different payloads, which latest-wins
+    merges ignore.
+    """
     return R.same_version_conflicts(_feed(spark, tables_dir))
 
 
 def stale_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late rows: landed rows older than a version of the same incident landed earlier."""
     return R.stale_rows(_feed(spark, tables_dir))
 
 
 def hot_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents holding more than 1% of all landed rows: rows, versions and pulls."""
     return R.hot_keys(_feed(spark, tables_dir), HOT_SHARE)
 
 
 def feed_latency_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date of first delivery: versions first seen, mean and max hours from update to delivery."""
     return R.feed_latency(_feed(spark, tables_dir))
 
 
 def text_variant_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category values that differ only by case or surrounding white space."""
     return R.text_variants(_feed(spark, tables_dir))
 
 
 def lookback_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps between lake runs longer than the lookback, with the incidents updated in the uncovered days."""
     return R.lookback_gaps(table(spark, tables_dir, "lake_incidents"), LAKE_DAYS)
 
 
 def feed_lake_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions a lake run should have loaded from its pull but did not, and lake versions no pull
+    explains.
+    """
     return R.feed_lake_reconcile(_feed(spark, tables_dir), table(spark, tables_dir, "lake_incidents"), LAKE_DAYS)
 
 
 def daily_incident_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents, arrests and domestic incidents per day of occurrence and crime type (one row per
+    incident).
+    """
     return R.daily_incident_counts(table(spark, tables_dir, "incident_current"))
 
 
 def arrest_rate_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of incidents with an arrest per district and year, unknown flags excluded from the rate."""
     return R.arrest_rate_by_district(table(spark, tables_dir, "incident_current"))
 
 
 def approx_top_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 blocks with the most incidents (bounded-memory top-k)."""
     return R.top_blocks(table(spark, tables_dir, "incident_current"), TOP_BLOCKS)
 
 
 def approx_distinct_ids_per_pull(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct incidents per pull (HyperLogLog++), for cheap monitoring."""
     return R.distinct_ids_per_pull(_feed(spark, tables_dir))
 
 
 def approx_update_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50/p90/p99 of hours from incident to each version's update, per crime type."""
     return R.update_delay_quantiles(table(spark, tables_dir, "incident_history"))

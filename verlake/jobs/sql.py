@@ -14,11 +14,13 @@ _HERE = os.path.dirname(os.path.abspath(__file__))
 
 
 def load(name: str) -> str:
+    """The DuckDB statement of one job."""
     with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as f:
         return f.read()
 
 
 def load_all() -> dict[str, str]:
+    """Every job's DuckDB statement, by job name."""
     out = {}
     for f in sorted(os.listdir(_HERE)):
         if f.endswith(".sql"):
