@@ -137,11 +137,3 @@ def read_lake(spark: SparkSession, lake_path: str, schema: T.StructType, with_lo
     cols = [f.name for f in full.fields] if with_load else [f.name for f in schema.fields]
     return df.select(*cols)
 
-
-def loaded_ids(spark: SparkSession, lake_path: str) -> set[str]:
-    """Load ids already present in the lake."""
-    try:
-        df = spark.read.parquet(lake_path)
-    except Exception:
-        return set()
-    return {r[0] for r in df.select(LOAD_COLUMN).distinct().collect()}
