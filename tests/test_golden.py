@@ -174,3 +174,20 @@ def test_direct_run_fails_on_missing_id(spark, tables_dir):
     hist = spark.createDataFrame([], S.DIRECT_HISTORY)
     with pytest.raises(Exception):
         DP.direct_refresh(feed, hist, "2024-01-01", 2).collect()
+
+
+def test_lookback_gap_counts_uncovered_ids(spark):
+    from verlake.operators.reports import lookback_gaps
+
+    # Made-up lake: runs on Jan 1, Jan 2 and Jan 9 (a 7-day gap, lookback 3).
+    rows = [
+        {"id": 1, "updated_on": _ts("2024-01-03 10:00:00"), "db_updated": _ts("2024-01-01 21:30:00")},
+        {"id": 2, "updated_on": _ts("2024-01-05 10:00:00"), "db_updated": _ts("2024-01-02 21:30:00")},
+        {"id": 3, "updated_on": _ts("2024-01-05 23:59:59"), "db_updated": _ts("2024-01-09 21:30:00")},
+        {"id": 4, "updated_on": _ts("2024-01-06 00:00:00"), "db_updated": _ts("2024-01-09 21:30:00")},
+        {"id": 2, "updated_on": _ts("2024-01-04 00:00:00"), "db_updated": _ts("2024-01-09 21:30:00")},
+    ]
+    lake = _typed(spark, rows, S.LAKE)
+    got = [r.asDict() for r in lookback_gaps(lake, 3).collect()]
+    # Uncovered days are [Jan 3, Jan 6): ids 1, 2 and 3 were updated then; id 4 was not.
+    assert got == [{"previous_run": dt.date(2024, 1, 2), "next_run": dt.date(2024, 1, 9), "gap_days": 7, "at_risk": 3}]
