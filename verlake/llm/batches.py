@@ -75,6 +75,12 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def sorted_unique(x: np.ndarray) -> np.ndarray:
+    """As ``np.unique``, which hashes and is several times slower on large arrays of mostly different numbers."""
+    x = np.sort(x)
+    return x[np.concatenate([[True], x[1:] != x[:-1]])] if len(x) else x
+
+
 def _powers(base: np.uint64, n: int, kept: dict = {}) -> np.ndarray:
     if len(kept.get(int(base), ())) < n:
         full = np.full(max(n, 1 << 16), base, dtype=np.uint64)

@@ -1,7 +1,7 @@
 """Repeated lines: an exact set-similarity join over the lines of a corpus.
 
-A line is a set of tokens, its pairs of neighbouring words.  All lines order
-their tokens alike, rare words first.  Two lines as similar as the threshold
+A line is a set of tokens, its runs of five words.  All lines order their
+tokens alike, rare ones first.  Two lines as similar as the threshold
 then share a token among the first few of each (the prefix filter); sizes and
 token positions rule out most pairs that do (the length and positional
 filters); the rest are compared in full.  The later line of a similar pair is
@@ -17,25 +17,39 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verlake.llm.batches import hashed_words, map_batches, mixed, saved, text_slices
+from verlake.llm.batches import hashed_words, map_batches, mixed, saved, shingles, sorted_unique, text_slices
 
-#: Word frequencies are counted in so many cells, whatever the size of the corpus.
+#: Words in a token; lines with fewer are left alone.
+WIDTH = 5
+#: Token frequencies are counted in so many cells, whatever the size of the corpus.
 CELL_BITS = 17
 #: Lines in one set-building step; their number, a rarity class and a 40-bit hash share 64 bits.
 STEP = 1 << 17
 
 
-def _word_rarity(docs: DataFrame) -> np.ndarray:
-    """Class of each frequency cell: the binary logarithm of its word count over all texts."""
+def _line_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of all lines long enough and the line each is in; row and line number of these lines."""
+    value, row, line = hashed_words(texts)
+    new = (np.diff(row, prepend=-1) != 0) | (np.diff(line, prepend=-1) != 0)
+    first = np.flatnonzero(new)
+    size = np.diff(np.append(first, len(value)))
+    token, of = shingles(value, np.cumsum(new) - 1, WIDTH)
+    long = size >= WIDTH
+    kept = long[of]
+    return token[kept] >> np.uint64(24), (np.cumsum(long) - 1)[of[kept]], row[first[long]], line[first[long]]
+
+
+def _token_rarity(docs: DataFrame) -> np.ndarray:
+    """Class of each frequency cell: the binary logarithm of its token count over all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << CELL_BITS, np.int64)
         for part in text_slices(batches):
-            value, _, _ = hashed_words(part.column("text"))
-            total += np.bincount((value >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=len(total))
+            token, _, _, _ = _line_tokens(part.column("text"))
+            total += np.bincount((token >> np.uint64(40 - CELL_BITS)).astype(np.int64), minlength=len(total))
         cell = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(total[cell])], ["cell", "n"])
 
@@ -45,30 +59,23 @@ def _word_rarity(docs: DataFrame) -> np.ndarray:
     return out
 
 
-def line_sets(texts: pa.Array, rarity: np.ndarray, least_words: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Token sets of all lines of ``least_words`` words or more, some lines at a time.
+def line_sets(texts: pa.Array, rarity: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Token sets of all lines of ``WIDTH`` words or more, some lines at a time.
 
     Yields row and line number of each line, where its tokens start (one entry
     more than lines), and the tokens, in the common order.
     """
-    value, row, line = hashed_words(texts)
-    first = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(line, prepend=-1) != 0))
-    size = np.diff(np.append(first, len(value)))
-    first, size = first[size >= least_words], size[size >= least_words]
-    for a in range(0, len(first), STEP):
-        start, pairs = first[a : a + STEP], size[a : a + STEP] - 1
-        of = np.repeat(np.arange(len(start)), pairs)
-        at = np.arange(len(of)) - np.repeat(np.cumsum(pairs) - pairs, pairs) + start[of]
-        left, right = value[at], value[at + 1]
-        cell = np.uint64(64 - CELL_BITS)
-        rare = np.minimum(rarity[(left >> cell).astype(np.int64)], rarity[(right >> cell).astype(np.int64)])
-        token = mixed(left * np.uint64(3) + right) >> np.uint64(24)
-        whole = np.unique(of.astype(np.uint64) << np.uint64(46) | np.minimum(rare, np.uint64(63)) << np.uint64(40) | token)
-        cuts = np.searchsorted(whole, np.arange(len(start) + 1, dtype=np.uint64) << np.uint64(46))
-        yield row[start], line[start], cuts, whole & np.uint64((1 << 46) - 1)
-
-
-def _tokens(docs: DataFrame, rarity: np.ndarray, threshold: float, least_words: int) -> DataFrame:
+    token, of, row, line = _line_tokens(texts)
+    token = np.minimum(rarity[(token >> np.uint64(40 - CELL_BITS)).astype(np.int64)], np.uint64(63)) << np.uint64(40) | token
+    for a in range(0, len(row), STEP):
+        some = slice(*np.searchsorted(of, [a, a + STEP]))
+        whole = sorted_unique((of[some] - a).astype(np.uint64) << np.uint64(46) | token[some])
+        n = min(STEP, len(row) - a)
+        cuts = np.searchsorted(whole, np.arange(n + 1, dtype=np.uint64) << np.uint64(46))
+        yield row[a : a + n], line[a : a + n], cuts, whole & np.uint64((1 << 46) - 1)
+
+
+def _tokens(docs: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
     """A row for each prefix token of each line: token, doc, line, size, place.
 
     One more row, at place -1, has the hash of the whole set as its token, by
@@ -78,7 +85,7 @@ def _tokens(docs: DataFrame, rarity: np.ndarray, threshold: float, least_words:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, limit=2 << 20):
             doc = part.column("doc").to_numpy()
-            for row, line, cuts, token in line_sets(part.column("text"), rarity, least_words):
+            for row, line, cuts, token in line_sets(part.column("text"), rarity):
                 size = np.diff(cuts)
                 whole = np.add.reduceat(mixed(token), cuts[:-1]) | np.uint64(1 << 63)
                 # Of equal lines in these rows only the first can be another line's first match.
@@ -93,22 +100,53 @@ def _tokens(docs: DataFrame, rarity: np.ndarray, threshold: float, least_words:
     return map_batches(docs, work, "token long, doc long, line int, size int, place int")
 
 
+def _first_matches(tokens: DataFrame) -> DataFrame:
+    """Each row of ``tokens`` with the first line that has its token, unless it is that line itself.
+
+    Spark sorts the rows by token, spilling where needed; tasks then read them
+    as a stream and keep only the current token's first row in memory.
+    """
+    columns = ["doc", "line", "size", "place"]
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head = None
+        for part in batches:
+            if not part.num_rows:
+                continue
+            part = part if head is None else pa.concat_batches([head, part])
+            token = part.column("token").to_numpy()
+            first = np.maximum.accumulate(np.where(np.diff(token, prepend=~token[0]) != 0, np.arange(len(token)), 0))
+            firsts = part.take(pa.array(first))
+            later = (part.column("doc").to_numpy() != firsts.column("doc").to_numpy()) | (part.column("line").to_numpy() != firsts.column("line").to_numpy())
+            yield pa.RecordBatch.from_arrays([*part.columns, *(firsts.column(c) for c in columns)], ["token", *columns, *(f"first_{c}" for c in columns)]).filter(pa.array(later))
+            head = part.slice(int(first[-1]), 1)
+
+    ordered = tokens.repartition("token").sortWithinPartitions("token", "doc", "line")
+    names = "doc long, line int, size int, place int"
+    return map_batches(ordered, work, f"token long, {names}, " + ", ".join(f"first_{x}" for x in names.split(", ")))
+
+
+#: Stands for a whole document among line numbers.
+WHOLE = np.array([-1])
+
+
 def _spots(doc: np.ndarray, line: np.ndarray, bits: int) -> np.ndarray:
     return mixed(doc.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + line.astype(np.uint64)) >> np.uint64(64 - bits)
 
 
-def _full_sets(docs: DataFrame, rarity: np.ndarray, wanted: DataFrame, least_words: int, bits: int = 25) -> DataFrame:
+def _full_sets(docs: DataFrame, rarity: np.ndarray, wanted: DataFrame, bits: int = 25) -> DataFrame:
     """Token sets of the wanted lines (doc, line), as doc, line, tokens.
 
-    The wanted lines travel to the tasks as a bit table of 2 ** ``bits`` bits,
-    which spares a shuffle of all texts; the few others it lets through are
-    dropped by the joins that follow.
+    The wanted lines and their documents travel to the tasks as a bit table of
+    2 ** ``bits`` bits, which spares a shuffle of all texts; the few others it
+    lets through are dropped by the joins that follow.
     """
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(1 << (bits - 5), np.int64)
         for part in batches:
-            spot = _spots(part.column("doc").to_numpy(), part.column("line").to_numpy(), bits)
+            doc = part.column("doc").to_numpy()
+            spot = np.concatenate([_spots(doc, part.column("line").to_numpy(), bits), _spots(doc, WHOLE, bits)])
             np.bitwise_or.at(table, (spot >> np.uint64(5)).astype(np.int64), 1 << (spot & np.uint64(31)).astype(np.int64))
         at = np.flatnonzero(table)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(table[at])], ["at", "bits"])
@@ -117,12 +155,15 @@ def _full_sets(docs: DataFrame, rarity: np.ndarray, wanted: DataFrame, least_wor
     table = np.zeros(1 << (bits - 5), np.uint32)
     table[words["at"].to_numpy()] = words["bits"].to_numpy()
 
+    def has(spot: np.ndarray) -> np.ndarray:
+        return (table[(spot >> np.uint64(5)).astype(np.int64)] >> (spot & np.uint64(31)).astype(np.uint32) & np.uint32(1)).astype(bool)
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, limit=2 << 20):
+            part = part.filter(pa.array(has(_spots(part.column("doc").to_numpy(), WHOLE, bits))))
             doc = part.column("doc").to_numpy()
-            for row, line, cuts, token in line_sets(part.column("text"), rarity, least_words):
-                spot = _spots(doc[row], line, bits)
-                for k in np.flatnonzero(table[(spot >> np.uint64(5)).astype(np.int64)] >> (spot & np.uint64(31)).astype(np.uint32) & np.uint32(1)).tolist():
+            for row, line, cuts, token in line_sets(part.column("text"), rarity):
+                for k in np.flatnonzero(has(_spots(doc[row], line, bits))).tolist():
                     found.append((doc[row[k]], line[k], token[cuts[k] : cuts[k + 1]].tobytes()))
                     if len(found) >= 5000:
                         yield batch()
@@ -167,24 +208,18 @@ def _possible(size: Column, place: Column, first_size: Column, first_place: Colu
     return (F.least(size, first_size) >= F.greatest(size, first_size) * threshold - 1e-9) & (F.least(size - place, first_size - first_place) >= needed)
 
 
-def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The lines (doc, line) that are similar to an earlier line; ``docs`` has doc (long) and text.
 
     Lines are numbered from 0 and ordered by document key, then number.
     """
     spark = docs.sparkSession
-    rarity = _word_rarity(docs)
-    line = lambda prefix="": F.struct(f"{prefix}doc", f"{prefix}line")
-    order = Window.partitionBy("token").orderBy("doc", "line")
-    before = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    met = _tokens(docs, rarity, threshold, least_words).withColumns({f"first_{c}": F.first(c).over(before) for c in ("doc", "line", "size", "place")} | {"next": F.lead("doc").over(order)})
-    later = line() != line("first_")
-    met = saved(spark, met.where(later | F.col("next").isNotNull()).drop("next"), "line-tokens")
-
-    equal = saved(spark, met.where((F.col("place") < 0) & later).select("doc", "line").distinct(), "equal-lines")
-    near = saved(spark, met.where((F.col("place") >= 0) & later).join(equal, ["doc", "line"], "left_anti"), "near-lines")
+    rarity = _token_rarity(docs)
+    met = saved(spark, _first_matches(_tokens(docs, rarity, threshold)), "line-tokens")
+    equal = saved(spark, met.where("place < 0").select("doc", "line").distinct(), "equal-lines")
+    near = saved(spark, met.where("place >= 0").join(equal, ["doc", "line"], "left_anti"), "near-lines")
     wanted = near.select("doc", "line").union(near.select("first_doc", "first_line")).distinct()
-    sets = saved(spark, _full_sets(docs, rarity, wanted, least_words).dropDuplicates(["doc", "line"]), "line-sets")
+    sets = saved(spark, _full_sets(docs, rarity, wanted).dropDuplicates(["doc", "line"]), "line-sets")
 
     column = lambda *names: [F.col(n) for n in names]
     pairs = near.where(_possible(*column("size", "place", "first_size", "first_place"), threshold)).select("doc", "line", "first_doc", "first_line").distinct()
@@ -193,16 +228,17 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 5
     # Lines unlike every first line are compared with the other earlier lines they share a token with.
     rest = near.join(matched, ["doc", "line"], "left_anti").select("token", "doc", "line", "size", "place")
     others = near.select("token", *[F.col(c).alias(f"first_{c}") for c in ("doc", "line", "size", "place")])
-    pairs = rest.join(others, "token").where((line("first_") < line()) & _possible(*column("size", "place", "first_size", "first_place"), threshold))
+    earlier = F.struct("first_doc", "first_line") < F.struct("doc", "line")
+    pairs = rest.join(others, "token").where(earlier & _possible(*column("size", "place", "first_size", "first_place"), threshold))
     return equal.union(matched).union(_matched(pairs.select("doc", "line", "first_doc", "first_line").distinct(), sets, threshold))
 
 
-def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 5, drop_empty: bool = False, key: str = "doc_id") -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, drop_empty: bool = False, key: str = "doc_id") -> DataFrame:
     """``docs`` without lines that are similar to an earlier one of any document.
 
-    Two lines are similar if the Jaccard similarity of their sets of word pairs
-    (lower case, split at white space) is at least ``threshold``.  Lines of
-    fewer than ``least_words`` words always stay.  Columns are unchanged, but
+    Two lines are similar if the Jaccard similarity of their sets of five-word
+    runs (lower case, split at white space) is at least ``threshold``.  Lines
+    of fewer than five words always stay.  Columns are unchanged, but
     for ``text`` and, where there is one, ``n_chars``, its length.  With
     ``drop_empty``, documents that lose their last word are dropped.
 
@@ -212,7 +248,7 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words:
     """
     spark = docs.sparkSession
     texts = docs.select(docs[key].cast("long").alias("doc"), docs["text"].cast("string").alias("text")).where("doc is not null and text is not null")
-    gone = saved(spark, repeated_lines(texts, threshold, least_words), "repeated-lines")
+    gone = saved(spark, repeated_lines(texts, threshold), "repeated-lines")
     gone = gone.groupBy(F.col("doc").alias("gone_doc")).agg(F.collect_set("line").alias("gone_lines"))
     parts = F.split(docs["text"], "\n", -1)
     left = F.array_join(F.filter(parts, lambda _, i: ~F.array_contains("gone_lines", i)), "\n")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verlake.llm.batches import hashed_words, map_batches, mixed, saved, shingles, text_slices
+from verlake.llm.batches import hashed_words, map_batches, mixed, saved, shingles, sorted_unique, text_slices
 from verlake.llm.links import components, linked_in_groups
 
 ROWS = 6
@@ -148,7 +148,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, rec
             value, row, _ = hashed_words(part.column("text"))
             gram, of = shingles(value, row, width)
             cuts = np.searchsorted(of, np.arange(part.num_rows + 1))
-            sets = [np.unique(gram[a:b]).tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            sets = [sorted_unique(gram[a:b]).tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([part.column("group"), part.column("item"), part.column("weight"), pa.array(sets, pa.binary())], ["group", "item", "weight", "grams"])
 
     texts = rows.join(wanted, F.col("doc") == F.col("item")).select("group", "item", "weight", "text")
