@@ -219,7 +219,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     equal = saved(spark, met.where("place < 0").select("doc", "line").distinct(), "equal-lines")
     near = saved(spark, met.where("place >= 0").join(equal, ["doc", "line"], "left_anti"), "near-lines")
     wanted = near.select("doc", "line").union(near.select("first_doc", "first_line")).distinct()
-    sets = saved(spark, _full_sets(docs, rarity, wanted).dropDuplicates(["doc", "line"]), "line-sets")
+    sets = saved(spark, _full_sets(docs, rarity, wanted), "line-sets")
 
     column = lambda *names: [F.col(n) for n in names]
     pairs = near.where(_possible(*column("size", "place", "first_size", "first_place"), threshold)).select("doc", "line", "first_doc", "first_line").distinct()
