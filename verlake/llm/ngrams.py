@@ -5,10 +5,10 @@ documents that agree in a whole band meet in a bucket.  The number of bands
 follows from the rows per band and the recall wanted at the threshold.
 
 Buckets are never expanded into pairs.  Each member is tied to its bucket's
-first document if their signatures are at all alike, and members unlike it
-look for another first document among themselves.  This splits the candidates
-into groups, and within a group all full n-gram sets are compared exactly.
-Copies of a text are compared once.
+first document if their whole signatures are alike; only buckets that also
+hold other documents have all their signatures compared, in blocks.  The ties
+split the candidates into groups, and within a group all full n-gram sets are
+compared exactly.  Copies of a text are compared once.
 """
 
 from __future__ import annotations
@@ -24,12 +24,10 @@ from pyspark.sql import functions as F
 from verlake.llm.batches import hashed_words, map_batches, mixed, saved, shingles, sorted_unique, text_slices
 from verlake.llm.links import components, linked_in_groups
 
-ROWS = 6
-#: Signatures this alike tie a document to its bucket's first one ...
-TIED = 0.3
-#: ... and below this it also looks on for another.  The two are further apart
-#: than a threshold of 0.8 lets two similar documents differ towards a third.
-SETTLED = 0.65
+ROWS = 8
+#: Signatures this much below the threshold still tie two documents: five
+#: standard errors of the estimate, so that no similar pair is lost here.
+SLACK = 0.15
 
 
 def band_count(threshold: float, recall: float, rows: int = ROWS) -> int:
@@ -79,23 +77,28 @@ def _alike(pairs: DataFrame) -> DataFrame:
     return map_batches(pairs.select("item", "first", "signature", "first_signature"), work, "item long, first long, alike double")
 
 
-def _ties(classes: DataFrame) -> DataFrame:
-    """Edges (item, root) such that any two similar documents that share a band are connected."""
+def _ties(classes: DataFrame, least: float) -> DataFrame:
+    """Edges (item, root) that connect any two documents that share a band and have signatures alike."""
     spark = classes.sparkSession
-    places = classes.select("item", F.explode("bands").alias("band"))
-    shared = places.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    places = saved(spark, places.join(shared, "band"), "band-places")
+    places = classes.select("item", F.explode("bands").alias("group"))
+    firsts = places.groupBy("group").agg(F.min("item").alias("first"), F.count("*").alias("n")).where("n > 1")
+    met = saved(spark, places.join(firsts, "group").where("item != first"), "band-places")
     marks = classes.select("item", "signature")
-    found = None
-    while not places.isEmpty():
-        firsts = places.groupBy("band").agg(F.min("item").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-        met = places.join(firsts, "band").where("item != first")
-        pairs = met.select("item", "first").distinct().join(marks, "item").join(marks.toDF("first", "first_signature"), "first")
-        pairs = saved(spark, _alike(pairs), "band-pairs")
-        tied = pairs.where(F.col("alike") >= TIED).select("item", F.col("first").alias("root"))
-        found = tied if found is None else found.union(tied)
-        places = saved(spark, met.join(pairs.where(F.col("alike") < SETTLED), ["item", "first"]).select("band", "item"), "band-places")
-    return found if found is not None else spark.createDataFrame([], "item long, root long")
+    pairs = met.select("item", "first").distinct().join(marks, "item").join(marks.toDF("first", "first_signature"), "first")
+    pairs = saved(spark, _alike(pairs), "band-pairs")
+
+    def compare(table: pa.Table) -> np.ndarray:
+        mark = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(table.num_rows, -1)
+        same = np.zeros((len(mark), len(mark)), np.int16)
+        for column in mark.T:
+            same += column[:, None] == column
+        return same >= least * mark.shape[1]
+
+    unlike = met.where("n > 2").join(pairs.where(F.col("alike") < least), ["item", "first"]).select("group").distinct()
+    whole = met.join(unlike, "group")
+    whole = whole.select("group", "item").union(whole.select("group", "first")).distinct().join(marks, "item")
+    others = linked_in_groups(whole.withColumn("weight", F.lit(1).cast("long")), compare)
+    return pairs.where(F.col("alike") >= least).select("item", F.col("first").alias("root")).union(others.select("item", "root"))
 
 
 def _compare(threshold: float):
@@ -139,7 +142,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, rec
     marks = saved(spark, _signatures(rows.where("doc is not null"), width, band_count(threshold, recall)), "signatures")
     same = ["text_a", "text_b"]
     classes = saved(spark, marks.groupBy(*same).agg(F.min("doc").alias("item"), F.count("*").alias("weight"), F.first("bands").alias("bands"), F.first("signature").alias("signature")), "texts")
-    groups = components(_ties(classes)).select("item", F.col("component").alias("group"))
+    groups = components(_ties(classes, threshold - SLACK)).select("item", F.col("component").alias("group"))
 
     wanted = saved(spark, groups.join(classes.select("item", "weight", *same), "item"), "candidates")
 
