@@ -191,3 +191,26 @@ def test_lookback_gap_counts_uncovered_ids(spark):
     got = [r.asDict() for r in lookback_gaps(lake, 3).collect()]
     # Uncovered days are [Jan 3, Jan 6): ids 1, 2 and 3 were updated then; id 4 was not.
     assert got == [{"previous_run": dt.date(2024, 1, 2), "next_run": dt.date(2024, 1, 9), "gap_days": 7, "at_risk": 3}]
+
+
+def test_whole_text_must_be_one_json_object(spark):
+    from verlake.functions.parse import is_integer_text, is_json_object
+
+    rows = [('{"a":1}', True), ('{"a":1} junk', False), ("[1]", False), ("{}", True), ('{"a":1}{', False)]
+    assert [tuple(r) for r in spark.createDataFrame(rows, "t string, want boolean").select("t", is_json_object("t")).collect()] == rows
+    rows = [("12", True), ("99999999999999999999", False), ("x", False)]
+    assert [tuple(r) for r in spark.createDataFrame(rows, "t string, want boolean").select("t", is_integer_text("t")).collect()] == rows
+
+
+def test_version_before_the_range_end_closes_at_its_successor(spark):
+    """A version superseded after the range keeps its end, and is not shown as current."""
+    from datetime import datetime
+
+    from verlake import schemas as S
+    from verlake.operators.history import versions_in_effect
+
+    day = lambda n: datetime(2024, 3, n)
+    rows = [{S.KEY: 1, S.VERSION: day(n), S.ACTIVE: n == 20} for n in (1, 20)]
+    history = spark.createDataFrame([tuple(r.get(f.name) for f in S.HISTORY.fields) for r in rows], S.HISTORY)
+    got = versions_in_effect(history, day(5), day(10)).select(S.VERSION, "valid_to").collect()
+    assert [tuple(r) for r in got] == [(day(1), day(20))]

@@ -87,3 +87,30 @@ def test_trigger_plan_invariants(spark, tables_dir):
         assert (r["run_date"] is not None) == (r["action"] == "run")
     firsts = Counter(r["message_id"] for r in plan if r["message_id"] is not None and r["action"] != "duplicate")
     assert all(n == 1 for n in firsts.values())
+
+
+def test_repeated_runs_change_nothing(spark, tables_dir, tmp_path):
+    from verlake import schemas as S
+    from verlake.plans.publish import SnapshotStore
+    from verlake.plans.warehouse import run_warehouse_refresh
+
+    read = lambda name: spark.read.parquet(f"{tables_dir}/{name}.parquet")
+    store = SnapshotStore(spark, str(tmp_path / "store"))
+    args = (read("lake_incidents"), read("incident_current"), read("incident_history"))
+    run_warehouse_refresh(spark, store, *args, tag="one")
+    n = store.read("history", S.HISTORY).count()
+    again = (read("lake_incidents"), store.read("current", S.CURRENT), store.read("history", S.HISTORY))
+    run_warehouse_refresh(spark, store, *again, tag="one")
+    assert n > 0 and store.read("history", S.HISTORY).count() == n
+
+
+def test_only_a_missing_path_counts_as_empty(spark, tmp_path):
+    import pytest
+
+    from verlake.plans.publish import read_or_empty
+
+    assert read_or_empty(spark, str(tmp_path / "none"), "a int").count() == 0
+    (tmp_path / "broken").mkdir()
+    (tmp_path / "broken" / "part-0.parquet").write_text("made up for the test: not a table")
+    with pytest.raises(Exception):
+        read_or_empty(spark, str(tmp_path / "broken"), "a int").count()

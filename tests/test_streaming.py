@@ -8,10 +8,12 @@ from verlake.plans import direct as DP
 from verlake.streaming import pulls as ST
 
 
-def _land(spark, feed, landing, dates):
+def _land(spark, feed, landing, dates, files=3):
+    """Land each pull as several files, then announce it."""
     for d in dates:
-        feed.where(F.to_date(S.PULL_TIME) == F.lit(d)).coalesce(1).write.parquet(f"{landing}/{d}")
-    return f"{landing}/*"
+        feed.where(F.to_date(S.PULL_TIME) == F.lit(d)).repartition(files).write.parquet(f"{landing}/pulls/{d}")
+        ST.finish_pull(spark, landing, d, f"{landing}/pulls/{d}")
+    return landing
 
 
 def _feed_dates(spark, tables_dir, n):

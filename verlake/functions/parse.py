@@ -23,8 +23,8 @@ def col(c) -> Column:
 
 
 def is_integer_text(c) -> Column:
-    """True when the text is an optional sign and digits."""
-    return col(c).rlike(INTEGER_PATTERN)
+    """True when the text is an optional sign and digits, and fits into 64 bits."""
+    return col(c).rlike(INTEGER_PATTERN) & (col(c).isNull() | col(c).try_cast("long").isNotNull())
 
 
 def is_nan_text(c) -> Column:
@@ -71,8 +71,14 @@ def is_flag_text(c) -> Column:
 
 
 def is_json_object(c) -> Column:
-    """True when the text parses as a JSON object."""
-    return F.json_object_keys(col(c)).isNotNull()
+    """True when the whole text is one JSON object.
+
+    Spark's JSON functions ignore what follows a value; inside an object and
+    inside an array such a rest makes the text unreadable.
+    """
+    inside = F.json_object_keys(F.concat(F.lit('{"x":'), col(c), F.lit("}")))
+    listed = F.json_array_length(F.concat(F.lit("["), col(c), F.lit("]")))
+    return F.json_object_keys(col(c)).isNotNull() & inside.isNotNull() & F.coalesce(listed == 1, F.lit(False))
 
 
 def midnight_days_before(as_of, days: int) -> Column:

@@ -183,11 +183,18 @@ def _direct_inputs(spark: SparkSession, tables_dir: str):
     return feed, history, as_of
 
 
-def direct_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Direct history after the run for the latest pull that passes validation."""
+#: The trigger message of a scheduled run.
+SCHEDULED = '{"message": {}}'
+
+
+def direct_refresh(spark: SparkSession, tables_dir: str, trigger_body: str = SCHEDULED) -> DataFrame:
+    """Direct history after the run for the latest pull that passes validation.
+
+    An empty or malformed ``trigger_body`` is refused before anything runs.
+    """
     feed, history, as_of = _direct_inputs(spark, tables_dir)
     store = SnapshotStore(spark, fresh_dir(spark, "direct"))
-    path = DP.run_direct_refresh(spark, store, feed, history, as_of, DIRECT_DAYS)
+    path = DP.run_direct_refresh(spark, store, feed, history, as_of, DIRECT_DAYS, trigger_body)
     return spark.read.schema(S.DIRECT_HISTORY).parquet(path)
 
 

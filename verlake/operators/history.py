@@ -332,8 +332,8 @@ def versions_in_effect(history: DataFrame, start, end) -> DataFrame:
     """
     s = start if isinstance(start, Column) else P.ts_literal(start)
     e = end if isinstance(end, Column) else P.ts_literal(end)
-    v = versions(history, S.KEY, S.VERSION, prefer=[F.col(S.ACTIVE)]).where(F.col(S.VERSION) < e)
-    n = with_neighbors(v, S.KEY, S.VERSION, [], prev=False)
+    v = versions(history, S.KEY, S.VERSION, prefer=[F.col(S.ACTIVE)])
+    n = with_neighbors(v, S.KEY, S.VERSION, [], prev=False).where(F.col(S.VERSION) < e)
     valid_to = F.col(f"next_{S.VERSION}")
     return n.where(valid_to.isNull() | (valid_to > s)).select(*S.HISTORY_COLUMNS, valid_to.alias("valid_to"))
 

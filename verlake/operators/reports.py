@@ -287,10 +287,10 @@ def top_blocks(current: DataFrame, k: int = 20) -> DataFrame:
     return counts.orderBy(F.desc("approx_incidents"), "block").limit(int(k))
 
 
-def distinct_ids_per_pull(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct ids per pull date (HyperLogLog++, fixed memory per group)."""
+def distinct_ids_per_pull(feed: DataFrame, log_cells: int = 14) -> DataFrame:
+    """Estimated distinct ids per pull date (one sketch of fixed size per group; small counts are exact)."""
     f = _pull_date(feed)
-    return f.groupBy(PULL_DATE).agg(F.approx_count_distinct("id", rsd).cast("long").alias("approx_ids"))
+    return f.groupBy(PULL_DATE).agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("id", log_cells)), F.lit(0)).cast("long").alias("approx_ids"))
 
 
 def update_delay_quantiles(history: DataFrame, accuracy: int = 10_000) -> DataFrame:

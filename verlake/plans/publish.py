@@ -15,7 +15,9 @@ replayed load never appends twice.
 from __future__ import annotations
 
 import time
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +32,16 @@ _COMMIT = T.StructType([
 LOAD_COLUMN = "load_id"
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``, empty if the path does not exist yet; any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class SnapshotStore:
     """Versioned tables under one root folder, published by commit records."""
 
@@ -42,13 +54,14 @@ class SnapshotStore:
     def _commits(self) -> str:
         return f"{self.root}/_commits"
 
-    def version_path(self, table: str, tag: str) -> str:
-        return f"{self.root}/{table}/v={tag}"
-
     def write(self, table: str, df: DataFrame, tag: str) -> str:
-        """Write ``df`` as version ``tag`` of ``table`` (not yet visible)."""
-        path = self.version_path(table, tag)
-        df.write.mode("overwrite").parquet(path)
+        """Write ``df`` as a version of ``table`` for ``tag`` (not yet visible).
+
+        Every write has a folder of its own, so a repeated run never touches a
+        version that is published or being read.
+        """
+        path = f"{self.root}/{table}/v={tag}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
         return path
 
     def commit(self, tag: str, paths: dict[str, str], seq: int | None = None) -> None:
@@ -60,16 +73,15 @@ class SnapshotStore:
             self._cache.extend(rows)
 
     def publish(self, tag: str, tables: dict[str, DataFrame], seq: int | None = None) -> dict[str, str]:
-        """Write every table, then commit them in one record."""
+        """Write every table, then commit them in one record; a committed tag is left as it is."""
+        if tag in self.committed_tags():
+            return self.paths_of(tag)
         paths = {name: self.write(name, df, tag) for name, df in tables.items()}
         self.commit(tag, paths, seq)
         return paths
 
     def log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_COMMIT).parquet(self._commits)
-        except Exception:
-            return self.spark.createDataFrame([], _COMMIT)
+        return read_or_empty(self.spark, self._commits, _COMMIT)
 
     def _entries(self) -> list[tuple]:
         """Commit records, read from storage once per store object.
@@ -89,6 +101,10 @@ class SnapshotStore:
                 best[name] = (seq, path)
         return {name: path for name, (_, path) in best.items()}
 
+    def paths_of(self, tag: str) -> dict[str, str]:
+        """Path of each table committed under ``tag``."""
+        return {name: path for _, t, name, path in self._entries() if t == tag}
+
     def committed_tags(self) -> set[str]:
         return {tag for _, tag, _, _ in self._entries()}
 
@@ -130,10 +146,7 @@ def append_load(df: DataFrame, lake_path: str, load_id: str, max_rows_per_file:
 def read_lake(spark: SparkSession, lake_path: str, schema: T.StructType, with_load: bool = False) -> DataFrame:
     """The lake's rows (empty with ``schema`` if nothing was loaded yet)."""
     full = T.StructType(schema.fields + [T.StructField(LOAD_COLUMN, T.StringType())])
-    try:
-        df = spark.read.schema(full).parquet(lake_path)
-    except Exception:
-        df = spark.createDataFrame([], full)
+    df = read_or_empty(spark, lake_path, full)
     cols = [f.name for f in full.fields] if with_load else [f.name for f in schema.fields]
     return df.select(*cols)
 

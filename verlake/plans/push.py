@@ -10,7 +10,7 @@ changes nothing).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from verlake import schemas as S
@@ -23,7 +23,7 @@ def trigger_plan(envelopes: DataFrame, feed: DataFrame) -> DataFrame:
     """One row per delivery: status, payload, the run it triggers and why.
 
     ``action`` is ``run`` for the first accepted delivery of a message,
-    ``duplicate`` for a redelivery, ``refused`` for empty or malformed
+    ``duplicate`` for a later accepted one, ``refused`` for empty or malformed
     bodies and ``no_pull`` when no pull had landed yet.
     """
     e = envelopes.select(
@@ -34,16 +34,22 @@ def trigger_plan(envelopes: DataFrame, feed: DataFrame) -> DataFrame:
         F.max(S.PULL_TIME).alias("_landed")
     )
     named = F.regexp_extract("payload", BACKFILL_PATTERN, 1).try_cast("date")
-    # The latest landed pull per delivery: pull dates are one row per day, so
-    # they are matched by an equi-join on each of the two candidate days.
-    day = F.to_date("received_at")
-    cand = e.select("delivery_id", "received_at", F.explode(F.array(day, F.date_sub(day, 1))).alias("pull_date"))
-    landed = cand.join(pulls, "pull_date").where(F.col("_landed") <= F.col("received_at"))
-    latest = landed.groupBy("delivery_id").agg(F.max("pull_date").alias("_latest"))
+    # The latest pull landed by the time of each delivery, however old: every
+    # day from a pull up to the next one names that pull and the one before,
+    # so days match by an equi-join.  The tables have one row per day.
+    last_day = e.agg(F.greatest(F.max(F.to_date("received_at")), F.lit(pulls.agg(F.max("pull_date")).first()[0])).alias("d")).first()["d"]
+    order = Window.orderBy("pull_date")
+    days = (
+        pulls.withColumns({"_before": F.lag("pull_date").over(order), "_next": F.lead("pull_date").over(order)})
+        .withColumn("_day", F.explode(F.sequence("pull_date", F.coalesce(F.date_sub("_next", 1), F.lit(last_day)))))
+    )
+    latest = e.join(days, F.to_date("received_at") == F.col("_day")).select(
+        "delivery_id", F.when(F.col("_landed") <= F.col("received_at"), F.col("pull_date")).otherwise(F.col("_before")).alias("_latest")
+    )
     # The first delivery of each message id, as an aggregate (a message
     # redelivered very often is combined map-side, not windowed whole).
     firsts = (
-        e.where(F.col("message_id").isNotNull())
+        e.where(F.col("message_id").isNotNull() & (F.col("status") == "accepted"))
         .groupBy("message_id")
         .agg(F.min(F.struct("received_at", "delivery_id"))["delivery_id"].alias("_first"))
     )

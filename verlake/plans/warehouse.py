@@ -42,8 +42,11 @@ def run_warehouse_refresh(
 ) -> dict[str, str]:
     """Compute, write and publish both tables; returns their version paths.
 
-    Nothing becomes visible unless both writes succeed.
+    Nothing becomes visible unless both writes succeed.  A tag that is already
+    committed is not run again.
     """
+    if tag in store.committed_tags():
+        return store.paths_of(tag)
     new_current = upsert_current(current, checked_lake(lake))
     cur_path = store.write("current", new_current, tag)
     written_current = spark.read.schema(S.CURRENT).parquet(cur_path)

@@ -1,9 +1,10 @@
 """Structured Streaming over landed pulls.
 
-Landed pull files are read as a file stream (``maxFilesPerTrigger`` keeps one
-pull per micro-batch when each pull lands as one file).  Each micro-batch is
-handed to ``foreachBatch``, which applies the pulls it holds in pull-date
-order.  State between batches lives in published tables, not in the stream:
+A pull may land as any number of files.  Once all of them are written,
+``finish_pull`` announces the pull in one small file; the streams read these
+announcements and then the whole folder each one names, so no pull is ever
+applied in part.  Each micro-batch is handed to ``foreachBatch``, which
+applies the pulls it announces in pull-date order.  State between batches lives in published tables, not in the stream:
 
 * every applied pull publishes its tables under a tag naming the pull date,
   and a pull whose tag is already committed is skipped — so a batch replayed
@@ -26,6 +27,7 @@ from verlake import schemas as S
 from verlake.functions import parse as P
 from verlake.functions.envelope import envelope_payload, envelope_status
 from verlake.operators.merge import merge_latest
+from verlake.operators.normalize import direct_problem, lookback, pulled_on
 from verlake.plans import direct as DP
 from verlake.plans import lake as LP
 from verlake.plans.publish import LOAD_COLUMN, SnapshotStore, append_load, read_lake
@@ -35,15 +37,29 @@ FAILURES = "failed_pulls"
 _FAILURE_SCHEMA = "pull_date date, error string"
 
 
-def pull_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Landed pull files as a stream, with the declared record schema."""
+_FINISHED = "pull_date date, path string"
+
+
+def finish_pull(spark: SparkSession, landing: str, pull_date: date, path: str) -> None:
+    """Announce, once, a pull whose files are all written under ``path``."""
+    spark.createDataFrame([(pull_date, path)], _FINISHED).coalesce(1).write.mode("append").parquet(f"{landing}/finished")
+
+
+def pull_stream(spark: SparkSession, landing: str, pulls_per_batch: int = 1) -> DataFrame:
+    """Finished pulls as a stream of pull_date and path, in the order of their announcement."""
     return (
-        spark.readStream.schema(S.LANDED_RECORD)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
+        spark.readStream.schema(_FINISHED)
+        .option("maxFilesPerTrigger", pulls_per_batch)
+        .parquet(f"{landing}/finished")
     )
 
 
+def landed_rows(finished: DataFrame) -> DataFrame:
+    """All landed rows of the pulls in ``finished``."""
+    paths = [r["path"] for r in finished.select("path").distinct().collect()]
+    return finished.sparkSession.read.schema(S.LANDED_RECORD).parquet(*paths)
+
+
 def _run(stream: DataFrame, handler: Callable, checkpoint: str, stop_after: int | None = None) -> None:
     """Drain the stream with ``handler`` per micro-batch, then stop.
 
@@ -74,13 +90,8 @@ class _Stop(Exception):
     """Raised inside a batch to stop a run early; the batch is not committed."""
 
 
-def _dates(df: DataFrame) -> list[date]:
-    return sorted(r[0] for r in df.select(F.to_date(S.PULL_TIME)).distinct().collect() if r[0] is not None)
-
-
-def _record_failure(spark: SparkSession, root: str, d: date, err: Exception) -> None:
-    msg = str(err).splitlines()[0][:500] if str(err) else type(err).__name__
-    rows = spark.createDataFrame([(d, msg)], _FAILURE_SCHEMA)
+def _record_failure(spark: SparkSession, root: str, d: date, bad_rows: int) -> None:
+    rows = spark.createDataFrame([(d, f"{bad_rows} unconvertible rows")], _FAILURE_SCHEMA)
     append_load(rows, f"{root}/{FAILURES}", f"{d}")
 
 
@@ -92,18 +103,14 @@ def read_failures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _per_pull(df: DataFrame, apply: Callable[[DataFrame, date], None]) -> None:
-    df = df.persist()
-    try:
-        for d in _dates(df):
-            apply(df.where(F.to_date(S.PULL_TIME) == F.lit(d)), d)
-    finally:
-        df.unpersist()
+    for r in sorted(df.distinct().collect()):
+        apply(df.sparkSession.read.schema(S.LANDED_RECORD).parquet(r["path"]), r["pull_date"])
 
 
 # ------------------------------------------------------------------ lake
 
 def stream_lake_ingest(
-    spark: SparkSession, landing: str, root: str, days: int = 3, files_per_batch: int = 32, stop_after=None
+    spark: SparkSession, landing: str, root: str, days: int = 3, pulls_per_batch: int = 32, stop_after=None
 ) -> str:
     """Append each landed pull to the lake once; pulls with a bad row are reported.
 
@@ -114,7 +121,8 @@ def stream_lake_ingest(
     """
     lake = f"{root}/lake"
 
-    def handler(df: DataFrame, batch_id: int) -> None:
+    def handler(finished: DataFrame, batch_id: int) -> None:
+        df = landed_rows(finished)
         run = F.to_date(S.PULL_TIME)
         in_window = P.to_timestamp("updated_on") >= F.date_sub(run, int(days)).cast("timestamp_ntz")
         checked = df.groupBy(run.alias("pull_date")).agg(
@@ -123,7 +131,7 @@ def stream_lake_ingest(
         clean = [r["pull_date"] for r in checked if r["bad"] == 0]
         for r in checked:
             if r["bad"]:
-                _record_failure(spark, root, r["pull_date"], ValueError(f"{r['bad']} unconvertible rows"))
+                _record_failure(spark, root, r["pull_date"], r["bad"])
         if clean:
             rows = LP.backfill_rows(df.where(run.isin(clean)), min(clean), max(clean), days)
             (
@@ -133,7 +141,7 @@ def stream_lake_ingest(
                 .parquet(lake)
             )
 
-    _run(pull_stream(spark, landing, files_per_batch), handler, f"{root}/_checkpoint", stop_after)
+    _run(pull_stream(spark, landing, pulls_per_batch), handler, f"{root}/_checkpoint", stop_after)
     return lake
 
 
@@ -163,11 +171,10 @@ def incremental_refresh(
         tag = f"{d}"
         if tag in store.committed_tags():
             return
-        try:
-            lid = LP.run_lake_ingest(pull, lake, d, days, LP.default_ingested_at(d))
-        except Exception as e:
-            _record_failure(spark, root, d, e)
+        if bad := lookback(pulled_on(pull, d), d, days).where(LP.lake_problem().isNotNull()).count():
+            _record_failure(spark, root, d, bad)
             return
+        lid = LP.run_lake_ingest(pull, lake, d, days, LP.default_ingested_at(d))
         paths = store.current_paths()
         cur = spark.read.schema(S.CURRENT).parquet(paths["current"]) if "current" in paths else current
         hist = spark.read.schema(S.HISTORY).parquet(paths["history"]) if "history" in paths else history
@@ -199,11 +206,10 @@ def incremental_direct_refresh(
             return
         paths = store.current_paths()
         hist = spark.read.schema(S.DIRECT_HISTORY).parquet(paths["history"]) if "history" in paths else history
-        try:
-            path = store.write("history", DP.direct_refresh(pull, hist, d, days), tag)
-        except Exception as e:
-            _record_failure(spark, root, d, e)
+        if bad := DP.direct_window(pull, d, days).where(direct_problem().isNotNull()).count():
+            _record_failure(spark, root, d, bad)
             return
+        path = store.write("history", DP.direct_refresh(pull, hist, d, days), tag)
         store.commit(tag, {"history": path}, seq=int(d.strftime("%Y%m%d")))
 
     _run(pull_stream(spark, landing), lambda df, _: _per_pull(df, apply), f"{root}/_checkpoint", stop_after)
@@ -249,7 +255,7 @@ def run_counts_for(pulls: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFr
     return out, new_seen
 
 
-def stream_run_counts(spark: SparkSession, landing: str, root: str, files_per_batch: int = 32, stop_after=None) -> DataFrame:
+def stream_run_counts(spark: SparkSession, landing: str, root: str, pulls_per_batch: int = 32, stop_after=None) -> DataFrame:
     """Per pull date: rows landed, ids never seen before, ids with a newer version.
 
     The per-id greatest version seen so far is a published table; each
@@ -266,10 +272,10 @@ def stream_run_counts(spark: SparkSession, landing: str, root: str, files_per_ba
             return
         paths = store.current_paths()
         seen = spark.read.schema(seen_schema).parquet(paths["seen"]) if "seen" in paths else spark.createDataFrame([], seen_schema)
-        counts, new_seen = run_counts_for(df, seen)
+        counts, new_seen = run_counts_for(landed_rows(df), seen)
         store.publish(tag, {"seen": new_seen, f"counts_{batch_id:08d}": counts}, seq=batch_id)
 
-    _run(pull_stream(spark, landing, files_per_batch), handler, f"{root}/_checkpoint", stop_after)
+    _run(pull_stream(spark, landing, pulls_per_batch), handler, f"{root}/_checkpoint", stop_after)
     paths = [p for name, p in store.current_paths().items() if name.startswith("counts_")]
     if not paths:
         return spark.createDataFrame([], counts_schema)
