@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from verlake.session import fresh_dir, ship_package
@@ -115,6 +116,33 @@ def hashed_words(texts: pa.Array, breaks: bytes = b"\t\n\x0b\x0c\r ") -> tuple[n
     return mixed(value), row, line
 
 
+class BitTable:
+    """Which of many keys are wanted, as a table of fixed size that tasks can carry.
+
+    It spares a shuffle of all texts where few are wanted.  Some other keys
+    pass too, so a join with the wanted keys has to follow.
+    """
+
+    def __init__(self, wanted: DataFrame, keys: Callable[[pa.RecordBatch], np.ndarray], bits: int = 25):
+        self.bits = bits
+
+        def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            table = np.zeros(1 << (bits - 5), np.int64)
+            for part in batches:
+                spot = keys(part) >> np.uint64(64 - bits)
+                np.bitwise_or.at(table, (spot >> np.uint64(5)).astype(np.int64), 1 << (spot & np.uint64(31)).astype(np.int64))
+            at = np.flatnonzero(table)
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(table[at])], ["at", "bits"])
+
+        words = map_batches(wanted, mark, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
+        self.table = np.zeros(1 << (bits - 5), np.uint32)
+        self.table[words["at"].to_numpy()] = words["bits"].to_numpy()
+
+    def has(self, key: np.ndarray) -> np.ndarray:
+        spot = key >> np.uint64(64 - self.bits)
+        return (self.table[(spot >> np.uint64(5)).astype(np.int64)] >> (spot & np.uint64(31)).astype(np.uint32) & np.uint32(1)).astype(bool)
+
+
 def shingles(value: np.ndarray, group: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each run of ``width`` words within a group, and the group of each.
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verlake.llm.batches import hashed_words, map_batches, mixed, saved, shingles, sorted_unique, text_slices
+from verlake.llm.batches import BitTable, hashed_words, map_batches, mixed, saved, shingles, sorted_unique, text_slices
 
 #: Words in a token; lines with fewer are left alone.
 WIDTH = 5
@@ -130,40 +130,25 @@ def _first_matches(tokens: DataFrame) -> DataFrame:
 WHOLE = np.array([-1])
 
 
-def _spots(doc: np.ndarray, line: np.ndarray, bits: int) -> np.ndarray:
-    return mixed(doc.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + line.astype(np.uint64)) >> np.uint64(64 - bits)
+def _key(doc: np.ndarray, line: np.ndarray) -> np.ndarray:
+    return mixed(doc.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + line.astype(np.uint64))
 
 
-def _full_sets(docs: DataFrame, rarity: np.ndarray, wanted: DataFrame, bits: int = 25) -> DataFrame:
-    """Token sets of the wanted lines (doc, line), as doc, line, tokens.
+def _full_sets(docs: DataFrame, rarity: np.ndarray, wanted: DataFrame) -> DataFrame:
+    """Token sets of the wanted lines (doc, line), and of a few others, as doc, line, tokens."""
 
-    The wanted lines and their documents travel to the tasks as a bit table of
-    2 ** ``bits`` bits, which spares a shuffle of all texts; the few others it
-    lets through are dropped by the joins that follow.
-    """
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(1 << (bits - 5), np.int64)
-        for part in batches:
-            doc = part.column("doc").to_numpy()
-            spot = np.concatenate([_spots(doc, part.column("line").to_numpy(), bits), _spots(doc, WHOLE, bits)])
-            np.bitwise_or.at(table, (spot >> np.uint64(5)).astype(np.int64), 1 << (spot & np.uint64(31)).astype(np.int64))
-        at = np.flatnonzero(table)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(table[at])], ["at", "bits"])
-
-    words = map_batches(wanted.select("doc", "line"), mark, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
-    table = np.zeros(1 << (bits - 5), np.uint32)
-    table[words["at"].to_numpy()] = words["bits"].to_numpy()
+    def keys(part: pa.RecordBatch) -> np.ndarray:
+        doc = part.column("doc").to_numpy()
+        return np.concatenate([_key(doc, part.column("line").to_numpy()), _key(doc, WHOLE)])
 
-    def has(spot: np.ndarray) -> np.ndarray:
-        return (table[(spot >> np.uint64(5)).astype(np.int64)] >> (spot & np.uint64(31)).astype(np.uint32) & np.uint32(1)).astype(bool)
+    table = BitTable(wanted.select("doc", "line"), keys)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, limit=2 << 20):
-            part = part.filter(pa.array(has(_spots(part.column("doc").to_numpy(), WHOLE, bits))))
+            part = part.filter(pa.array(table.has(_key(part.column("doc").to_numpy(), WHOLE))))
             doc = part.column("doc").to_numpy()
             for row, line, cuts, token in line_sets(part.column("text"), rarity):
-                for k in np.flatnonzero(has(_spots(doc[row], line, bits))).tolist():
+                for k in np.flatnonzero(table.has(_key(doc[row], line))).tolist():
                     found.append((doc[row[k]], line[k], token[cuts[k] : cuts[k + 1]].tobytes()))
                     if len(found) >= 5000:
                         yield batch()

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verlake.llm.batches import hashed_words, map_batches, mixed, saved, shingles, sorted_unique, text_slices
+from verlake.llm.batches import BitTable, hashed_words, map_batches, mixed, saved, shingles, sorted_unique, text_slices
 from verlake.llm.links import components, linked_in_groups
 
 ROWS = 8
@@ -146,16 +146,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, rec
 
     wanted = saved(spark, groups.join(classes.select("item", "weight", *same), "item"), "candidates")
 
+    key_of = lambda doc: mixed(doc.to_numpy(zero_copy_only=False).astype(np.uint64))
+    table = BitTable(wanted.select("item"), lambda part: key_of(part.column("item")))
+
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
+            part = part.filter(pa.array(table.has(key_of(part.column("doc")))))
             value, row, _ = hashed_words(part.column("text"))
             gram, of = shingles(value, row, width)
             cuts = np.searchsorted(of, np.arange(part.num_rows + 1))
             sets = [sorted_unique(gram[a:b]).tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([part.column("group"), part.column("item"), part.column("weight"), pa.array(sets, pa.binary())], ["group", "item", "weight", "grams"])
+            yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(sets, pa.binary())], ["item", "grams"])
 
-    texts = rows.join(wanted, F.col("doc") == F.col("item")).select("group", "item", "weight", "text")
-    sets = saved(spark, map_batches(texts, full_sets, "group long, item long, weight long, grams binary").dropDuplicates(["item"]), "gram-sets")
+    found = map_batches(rows.where("doc is not null"), full_sets, "item long, grams binary").where(F.length("grams") > 0)
+    sets = saved(spark, found.join(wanted.select("item", "group", "weight"), "item").dropDuplicates(["item"]), "gram-sets")
     linked = saved(spark, linked_in_groups(sets, _compare(threshold)), "document-links")
 
     counts = linked.groupBy("item").agg(F.sum("links").alias("links"))
