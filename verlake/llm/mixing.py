@@ -56,7 +56,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
     )
 
 
-def mix_sources(docs: DataFrame, seed: int = 17, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0, bucket_rows: int = 100_000) -> DataFrame:
+def mix_sources(docs: DataFrame, seed: int = 17, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0, bucket_rows: int = 20_000) -> DataFrame:
     """How many copies of each document the mix takes.
 
     ``docs`` has doc_id, text and source; other columns are ignored.  Returns
