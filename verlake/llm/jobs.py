@@ -25,7 +25,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of each document, learned from two thirds of the labelled ones."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = _table(spark, tables_dir, "labels").where(~held_out()).select("doc_id", "toxic")
-    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs.join(labels, "doc_id")))
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(toxicity.labelled_sample(docs, labels)))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "passages")
 
 

@@ -120,6 +120,17 @@ def _word_scores(counts: list[tuple[str, int, int]], n_clean: int, n_toxic: int,
     return {w: float(x) for w, x in zip(word, low, strict=True) if x > cost}
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, key: str = "doc_id") -> DataFrame:
+    """Texts of about ``sample_rows`` labelled documents, chosen by a hash of their key.
+
+    That bound makes the labels small enough to send to every task, which
+    spares a shuffle of all texts.
+    """
+    chance = F.xxhash64(key).bitwiseAND(F.lit((1 << 30) - 1)) / F.lit(float(1 << 30))
+    chosen = labels.where(chance < min(1.0, sample_rows / max(1, labels.count())))
+    return docs.join(F.broadcast(chosen), key)
+
+
 def fit_toxicity(docs: DataFrame, sample_rows: int = 20_000, prior: float = 20.0, sureness: float = 3.0) -> ToxicityModel:
     """Learn from labelled documents (text, toxic 0/1).
 
