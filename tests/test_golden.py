@@ -214,3 +214,19 @@ def test_version_before_the_range_end_closes_at_its_successor(spark):
     history = spark.createDataFrame([tuple(r.get(f.name) for f in S.HISTORY.fields) for r in rows], S.HISTORY)
     got = versions_in_effect(history, day(5), day(10)).select(S.VERSION, "valid_to").collect()
     assert [tuple(r) for r in got] == [(day(1), day(20))]
+
+
+def test_triggers_take_the_latest_pull_and_the_first_accepted_delivery(spark):
+    from datetime import date, datetime
+
+    from verlake import schemas as S
+    from verlake.plans.push import trigger_plan
+
+    # Push messages and pulls made up for the test; the last message comes days after the last pull.
+    ok = '{"message": {}}'
+    sent = [("d0", "m0", datetime(2024, 3, 1, 8), ok), ("d1", "m1", datetime(2024, 3, 5, 8), "not json"), ("d2", "m1", datetime(2024, 3, 5, 9), ok),
+            ("d3", "m1", datetime(2024, 3, 5, 22), ok), ("d4", "m2", datetime(2024, 3, 9, 8), ok)]
+    envelopes = spark.createDataFrame(sent, "delivery_id string, message_id string, received_at timestamp_ntz, body string")
+    feed = spark.createDataFrame([(datetime(2024, 3, d, 21),) for d in (1, 2, 5)], f"{S.PULL_TIME} timestamp_ntz")
+    got = {r["delivery_id"]: (r["action"], r["run_date"]) for r in trigger_plan(envelopes, feed).collect()}
+    assert got == {"d0": ("no_pull", None), "d1": ("refused", None), "d2": ("run", date(2024, 3, 2)), "d3": ("duplicate", None), "d4": ("run", date(2024, 3, 5))}
