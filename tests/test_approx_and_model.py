@@ -2,11 +2,13 @@
 brute-force model, and the arrest-turn model against a trivial baseline."""
 
 from collections import defaultdict
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from verlake import schemas as S
 from verlake.jobs import history, reports
+from verlake.operators.classify import train_and_score
 from verlake.sources.feed import table
 
 
@@ -71,7 +73,7 @@ def test_version_changes_brute_force(spark, tables_dir):
 
 
 def test_arrest_turn_model_holds_majority_accuracy(spark, tables_dir):
-    scored = history.arrest_turn_classifier(spark, tables_dir).collect()
+    scored = history.arrest_turn_classifier(spark, tables_dir).where("held_out").collect()
     assert scored
     acc = sum(1 for r in scored if r["predicted"] == r["turned_true"]) / len(scored)
     pos = sum(1 for r in scored if r["turned_true"]) / len(scored)
@@ -79,3 +81,19 @@ def test_arrest_turn_model_holds_majority_accuracy(spark, tables_dir):
     se = (base * (1 - base) / len(scored)) ** 0.5
     assert acc >= base - 2 * se
     assert all(0.0 <= r["probability"] <= 1.0 for r in scored)
+
+
+def test_arrest_turn_model_learns_a_planted_rule_and_scores_every_id(spark):
+    # Made-up history: the flag turns true later for thefts only.
+    days = [datetime(2024, 3, 1), datetime(2024, 3, 2)]
+    rows = [
+        {S.KEY: i, S.VERSION: day, S.ACTIVE: later, "date": datetime(2024, 2, 28), "primary_type": kind, "arrest": bool(later and kind == "THEFT")}
+        for i in range(300)
+        for kind in [("THEFT", "ASSAULT", "BURGLARY")[i % 3]]
+        for later, day in enumerate(days)
+    ]
+    h = spark.createDataFrame([tuple(bool(r[S.ACTIVE]) if c == S.ACTIVE else r.get(c) for c in S.HISTORY.names) for r in rows], S.HISTORY)
+    scored = train_and_score(h).collect()
+    assert sorted(r["id"] for r in scored) == list(range(300))
+    assert any(r["held_out"] for r in scored)
+    assert all(r["predicted"] == r["turned_true"] == (r["id"] % 3 == 0) for r in scored)

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from verlake import schemas as S
 from verlake.jobs import params
+from verlake.operators.merge import upsert_current
 from verlake.operators.normalize import lake_problem
 from verlake.plans import direct as DP
 from verlake.plans import lake as LP
 from verlake.plans import warehouse as W
 from verlake.plans.publish import SnapshotStore, read_lake
 from verlake.sources.feed import read_feed, table
+from verlake.testing import compare as C
 
 
 def _feed(spark, tables_dir):
@@ -114,3 +116,15 @@ def test_only_a_missing_path_counts_as_empty(spark, tmp_path):
     (tmp_path / "broken" / "part-0.parquet").write_text("made up for the test: not a table")
     with pytest.raises(Exception):
         read_or_empty(spark, str(tmp_path / "broken"), "a int").count()
+
+
+def test_refresh_from_one_load_equals_refresh_from_the_lake(spark, tables_dir, tmp_path):
+    lake, current, history = (table(spark, tables_dir, t) for t in ("lake_incidents", "incident_current", "incident_history"))
+    last = lake.agg(F.max("db_updated")).first()[0].date()
+    merged = upsert_current(current, lake.where(F.to_date("db_updated") < F.lit(last)))
+    store = SnapshotStore(spark, str(tmp_path / "warehouse"))
+    paths = W.run_load_refresh(spark, store, lake, merged, history, last)
+    whole = W.warehouse_refresh(lake, merged, history)
+    for name, want in zip(("current", "history"), whole):
+        assert C.spark_rows(spark.read.schema(want.schema).parquet(paths[name])) == C.spark_rows(want)
+    assert W.run_load_refresh(spark, store, lake, merged, history, last) == paths

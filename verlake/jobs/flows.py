@@ -8,6 +8,8 @@ under the session's work root and return what was written.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,6 +154,24 @@ def warehouse_refresh_active_scope(spark: SparkSession, tables_dir: str) -> Data
     return _warehouse(spark, tables_dir, "active")
 
 
+def warehouse_refresh_from_load(spark: SparkSession, tables_dir: str, load_date: date | None = None) -> DataFrame:
+    """History after merging one load of the lake (by default the latest) into current and history.
+
+    Equals ``warehouse_refresh`` if the current table already holds every other load.
+    """
+    lake = table(spark, tables_dir, "lake_incidents")
+    load_date = load_date or params.latest_version(lake, S.LOAD_TIME).date()
+    paths = WP.run_load_refresh(
+        spark,
+        SnapshotStore(spark, fresh_dir(spark, "warehouse")),
+        lake,
+        table(spark, tables_dir, "incident_current"),
+        table(spark, tables_dir, "incident_history"),
+        load_date,
+    )
+    return spark.read.schema(S.HISTORY).parquet(paths["history"])
+
+
 # --------------------------------------------------------------------- lake
 
 def lake_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,14 +284,18 @@ def decode_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-def lake_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lake rows of a rerun over the latest week of pulls that pass validation.
+def lake_backfill(spark: SparkSession, tables_dir: str, first: date | None = None, last: date | None = None) -> DataFrame:
+    """Lake rows of a rerun from the first to the last pull date given.
+
+    Without dates, all pulls since the latest bad one that a clean one follows.
 
     Every date's window is appended in one job, keyed by load; loads already
     present are not appended again.
     """
     feed = _feed(spark, tables_dir)
-    first, last = params.trailing_clean_pulls(feed, LAKE_DAYS, N.lake_problem())
+    if first is None or last is None:
+        clean = params.trailing_clean_pulls(feed, LAKE_DAYS, N.lake_problem())
+        first, last = first or clean[0], last or clean[1]
     lake_path = fresh_dir(spark, "backfill")
     LP.run_lake_backfill(feed, lake_path, first, last, LAKE_DAYS)
     return read_lake(spark, lake_path, S.LAKE)

@@ -150,7 +150,7 @@ def lake_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def arrest_turn_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out incidents scored by a model of whether the arrest flag later turns true."""
+    """Incidents scored by a model of whether the arrest flag later turns true."""
     from verlake.operators.classify import train_and_score
 
     return train_and_score(_history(spark, tables_dir))

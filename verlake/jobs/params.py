@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verlake import schemas as S
@@ -70,28 +70,18 @@ def snapshot_moment(history: DataFrame, days_back: int = 10) -> datetime:
     return latest_version(history) - timedelta(days=days_back)
 
 
-def trailing_clean_pulls(feed: DataFrame, days: int, problem: Column, limit: int = 7) -> tuple[date, date]:
-    """The latest run of consecutive clean pull dates (at most ``limit``).
+def trailing_clean_pulls(feed: DataFrame, days: int, problem: Column) -> tuple[date, date]:
+    """First and last pull date after the latest bad pull that a clean one follows.
 
-    Returns (first, last).  The per-date check is one aggregate; only one row
-    per pull date comes back.
+    The per-date check is one aggregate; only one row comes back.
     """
     run = F.to_date(S.PULL_TIME)
     in_window = P.to_timestamp("updated_on") >= F.date_sub(run, int(days)).cast("timestamp_ntz")
-    rows = (
-        feed.groupBy(run.alias("d"))
-        .agg(F.count_if(F.coalesce(in_window, F.lit(False)) & problem.isNotNull()).alias("bad"))
-        .collect()
-    )
-    bad = {r["d"]: r["bad"] for r in rows}
-    clean = sorted(d for d, b in bad.items() if b == 0)
-    if not clean:
+    per_date = feed.groupBy(run.alias("d")).agg(F.max(F.coalesce(in_window, F.lit(False)) & problem.isNotNull()).alias("bad"))
+    # Clean dates between two bad ones share the number of bad dates before them; the window runs over one row per date.
+    so_far = Window.orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stretch = per_date.withColumn("stretch", F.count_if("bad").over(so_far)).where(~F.col("bad")).groupBy("stretch")
+    found = stretch.agg(F.min("d").alias("first"), F.max("d").alias("last")).orderBy(F.desc("last")).first()
+    if found is None:
         raise ValueError("no pull passes validation")
-    last = clean[-1]
-    first = last
-    while (first - last).days > -(limit - 1):
-        prev = first - timedelta(days=1)
-        if bad.get(prev, 0) != 0:
-            break
-        first = prev
-    return first, last
+    return found["first"], found["last"]

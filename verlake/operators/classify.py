@@ -4,7 +4,8 @@ Features come from the first stored version only (crime type, district,
 location kind, domestic flag, hour of the incident, hours from incident to
 first version); the label is whether a later version has the flag true while
 the first did not.  A logistic regression (Spark ML) is trained on a stable
-hash split of the ids and scored on the held-out part.
+hash split of the ids and scores every id; those held out from training are
+marked.
 """
 
 from __future__ import annotations
@@ -41,32 +42,27 @@ def first_version_examples(history: DataFrame) -> DataFrame:
     ).where(~F.col("first_arrest"))
 
 
-def split(examples: DataFrame, holdout_pct: int = 20) -> tuple[DataFrame, DataFrame]:
-    """A stable split by hash of the id (no sampling state)."""
-    b = F.pmod(F.xxhash64(S.KEY), F.lit(100))
-    return examples.where(b >= holdout_pct), examples.where(b < holdout_pct)
-
-
 def train_and_score(history: DataFrame, holdout_pct: int = 20) -> DataFrame:
-    """Held-out ids with label, predicted probability and prediction."""
+    """Every id whose flag starts out false, with label, predicted probability, prediction and whether training left it out."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    ex = first_version_examples(history)
-    train, test = split(ex, holdout_pct)
+    held_out = F.pmod(F.xxhash64(S.KEY), F.lit(100)) < holdout_pct
+    ex = first_version_examples(history).withColumn("held_out", held_out)
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
     ohe = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL],
                         handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORICAL] + ["domestic", "hour", "delay_hours"],
                           outputCol="features")
     lr = LogisticRegression(labelCol="label", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[*idx, ohe, vec, lr]).fit(train)
-    scored = model.transform(test)
+    model = Pipeline(stages=[*idx, ohe, vec, lr]).fit(ex.where("not held_out"))
+    scored = model.transform(ex)
     return scored.select(
         S.KEY,
         F.col("label").cast("boolean").alias("turned_true"),
         vector_to_array("probability")[1].alias("probability"),
         (F.col("prediction") > 0.5).alias("predicted"),
+        "held_out",
     )

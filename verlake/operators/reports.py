@@ -277,13 +277,13 @@ def arrest_rate_by_district(current: DataFrame) -> DataFrame:
 
 
 def top_blocks(current: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` blocks with the most distinct incidents.
+    """The ``k`` blocks with the most distinct incidents, estimated.
 
-    Distinct ids per block are counted in two aggregation steps; the top
-    ``k`` are then taken with a bounded per-partition top-k and one merge.
+    Each block keeps one sketch of bounded size, so no (block, id) pair is
+    shuffled.  Counts up to about 2,000 are all but exact, larger ones within about 1%.
     """
-    per = current.where(F.col("block").isNotNull()).select("block", S.KEY).distinct()
-    counts = per.groupBy("block").agg(F.count(F.lit(1)).alias("approx_incidents"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(S.KEY, 14))
+    counts = current.where(F.col("block").isNotNull()).groupBy("block").agg(F.coalesce(estimate, F.lit(0)).cast("long").alias("approx_incidents"))
     return counts.orderBy(F.desc("approx_incidents"), "block").limit(int(k))
 
 

@@ -9,7 +9,10 @@ tables are then published in one commit.
 
 from __future__ import annotations
 
+from datetime import date, datetime, time, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from verlake import schemas as S
 from verlake.operators.merge import refresh_history, require_not_null, upsert_current
@@ -55,3 +58,16 @@ def run_warehouse_refresh(
     paths = {"current": cur_path, "history": hist_path}
     store.commit(tag, paths, seq)
     return paths
+
+
+def run_load_refresh(
+    spark: SparkSession, store: SnapshotStore, lake: DataFrame, current: DataFrame, history: DataFrame, load_date: date, scope: str = "all"
+) -> dict[str, str]:
+    """Refresh from the lake rows loaded on one date; each date is published once.
+
+    The date becomes a range on the load time, which the scan of the lake can skip files by.
+    """
+    start = datetime.combine(load_date, time())
+    loaded = F.col(S.LOAD_TIME)
+    load = lake.where((loaded >= F.lit(start).cast("timestamp_ntz")) & (loaded < F.lit(start + timedelta(days=1)).cast("timestamp_ntz")))
+    return run_warehouse_refresh(spark, store, load, current, history, f"load-{load_date}", scope)
