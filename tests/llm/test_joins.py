@@ -107,3 +107,10 @@ def test_mix_meets_its_targets(spark):
     assert (abs(total.taken - total.target) <= 0.02 * total.target).all()
     assert mixing.mixed_documents(docs, bucket_rows=500).count() == mix.copies.sum()
     assert mixing.mix_sources(docs.where("false")).count() == 0
+
+
+def test_mix_keeps_rows_without_a_key(spark):
+    docs = spark.createDataFrame([(None, "a b c", "x", 1), (None, "a b c", "x", 2), (7, "a b c", "x", 3), (7, "a b c", "x", 4)], "doc_id long, text string, source string, taken_id long")
+    mixed = mixing.mixed_documents(docs, share=2.0)
+    assert mixed.columns == docs.columns
+    assert sorted(r["taken_id"] for r in mixed.collect()) == [1, 1, 2, 2, 3, 3, 4, 4]

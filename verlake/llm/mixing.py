@@ -90,6 +90,10 @@ def mix_sources(docs: DataFrame, seed: int = 17, weights: tuple[float, ...] = WE
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix: each row as often as the mix takes it, columns unchanged."""
+    """The documents of the mix: each row as often as the mix takes it, columns unchanged.
+
+    Rows that share a doc_id, or have none, are each taken as often as the one
+    among them that the mix takes most.
+    """
     copies = mix_sources(docs, **options).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("taken_copies"))
-    return docs.join(copies, docs["doc_id"] == copies["taken_id"]).withColumn("taken_copy", F.explode(F.sequence(F.lit(1), "taken_copies"))).select([docs[c] for c in docs.columns])
+    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["taken_id"])).withColumn("taken_copy", F.explode(F.sequence(F.lit(1), "taken_copies"))).select([docs[c] for c in docs.columns])
