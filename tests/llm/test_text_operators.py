@@ -112,6 +112,18 @@ def test_secret_spans(vocabulary):
     assert secrets.find_secrets("token=abc", cost) == ([], [])
 
 
+def test_secret_spans_reach_the_end_of_the_value(vocabulary):
+    cost = secrets.GuessCost(secrets.common_words(vocabulary))
+    random.seed(9)
+    # Credentials made up for the test.
+    long = "".join(random.choices("abcXYZ0189+/", k=1000))
+    for before, value, after in [("password=", "Summer2024!xK#9", " x"), ("pwd=", long, "\n"), ("auth_key: ", long, ""), ("the token is ", long, " x"), ('secret="', "ab'c<9>$kQz!7", '" x')]:
+        _, more = secrets.find_secrets(before + value + after, cost)
+        assert more == [("guess", len(before), len(before + value))]
+    assert secrets.find_secrets("pwd=" + "z" * 100_000, cost) == ([], [])
+    assert secrets.find_secrets("token-" * 20_000, cost) == ([], [])
+
+
 def test_personal_spans_map_back_to_the_source():
     # Personal data made up for the test.
     text = "é ann@site.org, 10.0.0.1, 256.1.1.1, +1 (555) 123-4567, 4111 1111 1111 1111, 4111 1111 1111 1112"

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -22,8 +23,10 @@ KINDS = ("assign", "access", "hex", "guess")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-#: A word that names a credential, then a separator, then the value.
-_NAMED = re.compile(r"""\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_ -]?key|credentials?|auth[_ -]?key)\b["']?(?:\x20*(?:[:=]|->|=>)\x20*|\x20+is:?\x20+)["'`]?([^\s"'`<>]{6,256})""", re.IGNORECASE | re.ASCII)
+#: A value stands between matching quotes, or ends at white space, a quote or an angle bracket.
+_VALUE = re.compile(r"""(["'`])((?:(?!\1)[^\s\\]|\\\S){6,}+)\1|["'`]?([^\s"'`<>]{6,})""")
+#: A word that names a credential, then a separator.
+_NAME = re.compile(r"""\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_ -]?key|credentials?|auth[_ -]?key)\b["']?(?:\x20*(?:[:=]|->|=>)\x20*|\x20+is:?\x20+)""", re.IGNORECASE | re.ASCII)
 #: What every text with a span of any kind matches.
 WORTH = r"(?i:pass|pwd|secret|token|api[_ -]?key|credential|auth[_ -]?key)|AKIA|[0-9a-f]{24}"
 
@@ -58,6 +61,7 @@ class GuessCost:
         add = lambda a, b, cost: out.setdefault(b, []).append((a, cost))
         low, n = value.lower(), len(value)
         plain = low.translate(_LEET)
+        since = until = 0
         for a in range(n):
             for b in range(a + 3, min(n, a + self.longest) + 1):
                 for text, extra in ((low, 0.0), (plain, 0.5)):
@@ -65,9 +69,12 @@ class GuessCost:
                         add(a, b, math.log10(rank + 1) + extra + 0.3 * (value[a:b] != low[a:b]))
             if m := _DATE.match(value, a):
                 add(a, m.end(), math.log10(365 * 120) if m.end() - a > 4 else 2.1)
-            if m := _REPEAT.match(value, a):
+            # A late start within a long repeat is no cheaper than the early ones.
+            if (a >= until or a < since + 256) and (m := _REPEAT.match(value, a)):
                 unit = len(m[1])
                 add(a, m.end(), 1.5 * unit + math.log10((m.end() - a) // unit))
+                if m.end() > until:
+                    since, until = a, m.end()
         a = 0
         for b in range(1, n + 1):
             if b == n or low[b - 1 : b + 1] not in self.next_to:
@@ -96,14 +103,29 @@ def common_words(pieces: Pieces) -> list[str]:
     return [w[1:].lower() for w, _ in sorted(pieces.ids.items(), key=lambda x: -pieces.score[x[1]]) if w[0] == SPACE and len(w) > 3 and w[1:].isalpha()]
 
 
+def named_values(text: str) -> Iterator[tuple[int, int, int]]:
+    """Values named as a credential: start, end, and the end without punctuation that may follow the value."""
+    at = 0
+    for name in _NAME.finditer(text):
+        if name.start() >= at and (m := _VALUE.match(text, name.end())):
+            a, at = m.span(2 if m[1] else 3)
+            yield a, at, at if m[1] else a + len(m[3].rstrip(".,;:!?)"))
+
+
+def costly(value: str, cost: GuessCost, least: float) -> bool:
+    """Whether a value of any length takes 10 ** ``least`` guesses or more."""
+    # Cutting a value off adds less than 50 to the cost of its beginning, so most long ones need no more than that.
+    return len(value) > 256 and cost(value[:256]) >= least + 50 or cost(value) >= least
+
+
 def find_secrets(text: str, cost: GuessCost, least: float = 8.0) -> tuple[list[Span], list[Span]]:
-    """Spans of fixed formats, and further values that take 10 ** ``least`` guesses or more."""
-    plain = [("assign", m.start(), m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
-    values = [m.span(2) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
-    plain += [("access", m.start(), m.end()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 20]
+    """Spans of fixed formats; then further named values, if they take 10 ** ``least`` guesses or go on after such a span."""
+    assigned = [m for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
+    plain = [("access", m.start(), m.end()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 20]
     plain += [("hex", m.start(), m.end()) for m in _HEX.finditer(text)]
-    taken = {a for a, _ in values} | {a for kind, a, _ in plain if kind != "assign"}
-    more = [("guess", m.start(1), m.end(1)) for m in _NAMED.finditer(text) if m.start(1) not in taken and cost(m[1].rstrip(".,;:!?)")) >= least]
+    until = {a: b for _, a, b in plain} | {m.start(2): m.end(2) for m in assigned}
+    plain = [("assign", m.start(), m.end()) for m in assigned] + plain
+    more = [("guess", a, b) for a, b, last in named_values(text) if (b > until[a] if a in until else costly(text[a:last], cost, least))]
     return plain, more
 
 
@@ -112,7 +134,8 @@ def scan_secrets(docs: DataFrame, pieces: Pieces, least: float = 8.0, key: str =
 
     ``assign`` is a named value of six characters or more, ``access`` a key id
     with a fixed beginning, ``hex`` a run of 24 hexadecimal digits or more,
-    ``guess`` a named value that only its guess cost gives away.
+    ``guess`` a named value that only its guess cost gives away, or the whole
+    of one that goes on where its span of another kind ends.
     """
     cost = GuessCost(common_words(pieces))
     return find_spans(docs, lambda text: find_secrets(text, cost, least), KINDS, WORTH, key, counted=KINDS[:3])
