@@ -124,6 +124,18 @@ def test_secret_spans_reach_the_end_of_the_value(vocabulary):
     assert secrets.find_secrets("token-" * 20_000, cost) == ([], [])
 
 
+def test_credential_words_within_longer_names(vocabulary):
+    cost = secrets.GuessCost(secrets.common_words(vocabulary))
+    # Credentials made up for the test.
+    value = "wJq7/K9bPxRfi+CYz3mQ8vTn2LdEa5sGh1Uo4XyB"
+    for name in ("AWS_SECRET_ACCESS_KEY=", "my.token.value = ", '"db-password-2": "', "clientSecretValue: ", "x-api key="):
+        _, more = secrets.find_secrets(name + value, cost)
+        assert more == [("guess", len(name), len(name + value))]
+    assert secrets.find_secrets("DB_PASSWORD=p@ssW0rd!x9", cost)[1] == [("guess", 12, 23)]
+    assert secrets.find_secrets("url=x?SECRET_KEY=" + value, cost)[1] == [("guess", 17, 57)]
+    assert secrets.find_secrets("TOKEN_TYPE=bearer compass=x9$kQz!7pLw2", cost) == ([], [])
+
+
 def test_personal_spans_map_back_to_the_source():
     # Personal data made up for the test.
     text = "é ann@site.org, 10.0.0.1, 256.1.1.1, +1 (555) 123-4567, 4111 1111 1111 1111, 4111 1111 1111 1112"

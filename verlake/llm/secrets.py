@@ -25,10 +25,14 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 #: A value stands between matching quotes, or ends at white space, a quote or an angle bracket.
 _VALUE = re.compile(r"""(["'`])((?:(?!\1)[^\s\\]|\\\S){6,}+)\1|["'`]?([^\s"'`<>]{6,})""")
-#: A word that names a credential, then a separator.
-_NAME = re.compile(r"""\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_ -]?key|credentials?|auth[_ -]?key)\b["']?(?:\x20*(?:[:=]|->|=>)\x20*|\x20+is:?\x20+)""", re.IGNORECASE | re.ASCII)
+#: A name, its parts joined by '_', '-' or '.', and what separates it from its value.
+_NAME = re.compile(r"""(?<![\w.-])([\w.-]++(?:\x20key(?![\w.-]))?+)["']?(?:\x20*(?:[:=]|->|=>)\x20*|\x20+is:?\x20+)""", re.IGNORECASE | re.ASCII)
+#: Where a part of a name begins or ends, also as in dbPassword.
+_EDGE = r"(?:(?<![A-Za-z])|(?![A-Za-z])|(?<=[a-z])(?=[A-Z]))"
+#: A part of a name that tells a credential.
+_CREDENTIAL = re.compile(_EDGE + r"(?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_ .-]?key|credentials?|auth[_ .-]?key)" + _EDGE)
 #: What every text with a span of any kind matches.
-WORTH = r"(?i:pass|pwd|secret|token|api[_ -]?key|credential|auth[_ -]?key)|AKIA|[0-9a-f]{24}"
+WORTH = r"(?i:pass|pwd|secret|token|api[_ .-]?key|credential|auth[_ .-]?key)|AKIA|[0-9a-f]{24}"
 
 _DATE = re.compile(r"(?:19|20)\d\d([-/.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])|(?:0[1-9]|[12]\d|3[01])([-/.]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d|(?:19|20)\d\d")
 _REPEAT = re.compile(r"(.{1,8}?)\1+")
@@ -107,7 +111,7 @@ def named_values(text: str) -> Iterator[tuple[int, int, int]]:
     """Values named as a credential: start, end, and the end without punctuation that may follow the value."""
     at = 0
     for name in _NAME.finditer(text):
-        if name.start() >= at and (m := _VALUE.match(text, name.end())):
+        if name.start() >= at and _CREDENTIAL.search(name[1]) and (m := _VALUE.match(text, name.end())):
             a, at = m.span(2 if m[1] else 3)
             yield a, at, at if m[1] else a + len(m[3].rstrip(".,;:!?)"))
 
