@@ -82,6 +82,18 @@ def test_vectors_link_within_their_label_only(spark):
     assert all(got[k]["n_links"] == 0 and got[k]["component_id"] == k for k in range(201, 207))
 
 
+def test_vectors_link_across_many_cells(spark):
+    random = np.random.default_rng(6)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    base = unit(random.normal(size=(2000, 64)))
+    data = unit(np.concatenate([base, base + 0.38 * unit(random.normal(size=base.shape))]))
+    want = (data @ data.T >= 0.93).sum(1) - 1
+    table = spark.createDataFrame([(k, v.tolist(), 0) for k, v in enumerate(data)], "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: r["n_links"] for r in vectors.near_duplicates(table, cell_rows=16, sample_rows=1000).collect()}
+    found = np.array([got[k] for k in range(len(data))])
+    assert want.sum() > 3000 and (found <= want).all() and found.sum() >= 0.995 * want.sum()
+
+
 def test_search_equals_brute_force(spark):
     random = np.random.default_rng(4)
     data = np.round(random.normal(size=(300, 8)), 1)

@@ -2,7 +2,7 @@
 
 Unit vectors are assigned to the cells of a spherical k-means fit.  Similar
 vectors mostly share a cell; for those on a border each vector also visits
-the next nearest cells.  Within a cell and label all cosines are computed as
+cells that are nearly as near.  Within a cell and label all cosines are computed as
 blocked matrix products.  Copies of a vector are compared once.
 """
 
@@ -46,12 +46,30 @@ def spherical_means(sample: np.ndarray, cells: int, rounds: int = 12, seed: int
     return centres
 
 
-def near_duplicates(table: DataFrame, threshold: float = 0.93, cell_rows: int = 4000, sample_rows: int = 20_000, most_cells: int = 1024, visits: int = 4, key: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
+def visited_cells(unit: np.ndarray, centres: np.ndarray, threshold: float, sureness: float) -> tuple[np.ndarray, np.ndarray]:
+    """The cells each unit vector visits, as row and cell numbers, by row.
+
+    Two vectors with a cosine of ``threshold`` lie sqrt((1 - threshold) / 2)
+    from their midpoint, so both surely visit the midpoint's nearest cell if
+    that cell's cosine may fall short of the best by this times the distance of
+    the two centres.  In many dimensions little of the way to the midpoint
+    points from one centre to the other: ``sureness`` standard deviations of a
+    random direction are allowed for.
+    """
+    cosine = unit @ centres.T
+    home = cosine.argmax(1)
+    apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
+    reach = np.sqrt(max(0.0, 1 - threshold) / 2) * min(1.0, sureness / np.sqrt(unit.shape[1]))
+    return np.nonzero(cosine >= cosine.max(1, keepdims=True) - reach * apart[home] - 1e-9)
+
+
+def near_duplicates(table: DataFrame, threshold: float = 0.93, cell_rows: int = 4000, sample_rows: int = 20_000, most_cells: int = 1024, sureness: float = 4.0, key: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
     """Links between vectors of equal label: key, n_links, component_id, kept.
 
     Vectors are linked if their cosine is at least ``threshold``.  Every link
-    returned is exact; a link may be missed if neither vector visits the
-    other's cell.  The cells are fitted on about ``sample_rows`` vectors, so
+    returned is exact; a link is missed only if the two vectors visit no common
+    cell, which is rare and cannot be in ``sureness`` ** 2 dimensions or fewer
+    (see :func:`visited_cells`).  The cells are fitted on about ``sample_rows`` vectors, so
     that many rows at most reach the driver; all vectors are assigned.
 
     A vector that is null, empty or zero or has a null or non-finite
@@ -85,10 +103,10 @@ def near_duplicates(table: DataFrame, threshold: float = 0.93, cell_rows: int =
             size = pc.list_value_length(part.column("vector")).to_numpy(zero_copy_only=False)
             for n in np.unique(size).tolist():
                 rows = part.filter(pa.array(size == n))
-                near = np.zeros((rows.num_rows, 1), np.int64)
+                row, near = np.arange(rows.num_rows), np.zeros(rows.num_rows, np.int64)
                 if n in centres:
-                    near = np.argsort(-(unit_rows(rows.column("vector")) @ centres[n].T), axis=1, kind="stable")[:, :visits]
-                cells = pa.ListArray.from_arrays(pa.array(np.arange(len(near) + 1) * near.shape[1], pa.int32()), pa.array(near.ravel()))
+                    row, near = visited_cells(unit_rows(rows.column("vector")), centres[n], threshold, sureness)
+                cells = pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(rows.num_rows + 1)), pa.int32()), pa.array(near))
                 yield pa.RecordBatch.from_arrays([rows.column("item"), rows.column("weight"), rows.column("label"), rows.column("vector"), cells], ["item", "weight", "label", "vector", "cells"])
 
     placed = map_batches(distinct.select("item", "weight", "label", "vector"), assign, "item long, weight long, label long, vector array<double>, cells array<long>")
@@ -97,13 +115,13 @@ def near_duplicates(table: DataFrame, threshold: float = 0.93, cell_rows: int =
     def compare(table: pa.Table) -> np.ndarray:
         unit = unit_rows(table.column("vector").combine_chunks())
         linked = unit @ unit.T >= threshold
-        near = np.stack([np.array(x) for x in table.column("cells").to_pylist()])
-        home, here = near[:, 0], table.column("cell")[0].as_py()
-        at_home = home == here
-        # A pair may meet in both home cells; the lower-numbered one has it then.
-        visits_home = (near[:, :, None] == home).any(1)
-        here_first = at_home[:, None] & ((home[:, None] <= home) | ~visits_home)
-        return linked & (here_first | here_first.T)
+        # A pair may meet in several cells; the lowest-numbered one has it.
+        cells, here = table.column("cells").combine_chunks(), table.column("cell")[0].as_py()
+        row, cell = pc.list_parent_indices(cells).to_numpy(), cells.flatten().to_numpy()
+        lower, code = np.unique(cell[cell < here], return_inverse=True)
+        visits = np.zeros((len(cells), len(lower)), np.float32)
+        visits[row[cell < here], code] = 1
+        return linked & (visits @ visits.T == 0)
 
     linked = saved(spark, linked_in_groups(placed, compare, block=1024), "vector-links")
     counts = linked.groupBy("item").agg(F.sum("links").alias("links"))
