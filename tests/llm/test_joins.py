@@ -60,7 +60,7 @@ def test_repeated_lines_equal_brute_force(spark, texts):
         left = []
         for line in (text or "").split("\n"):
             words = line.lower().split()
-            tokens = grams(words) if len(words) >= 5 and key is not None else None
+            tokens = grams(words) if words and key is not None else None
             if not any(similar(tokens, x) for x in seen):
                 left.append(line)
             if tokens:

@@ -1,6 +1,7 @@
 """Repeated lines: an exact set-similarity join over the lines of a corpus.
 
-A line is a set of tokens, its runs of five words.  All lines order their
+A line is a set of tokens, its runs of five words; a shorter line is one
+token, made of all its words.  All lines order their
 tokens alike, rare ones first.  Two lines as similar as the threshold
 then share a token among the first few of each (the prefix filter); sizes and
 token positions rule out most pairs that do (the length and positional
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from verlake.llm.batches import BitTable, hashed_words, map_batches, mixed, saved, shingles, sorted_unique, text_slices
 
-#: Words in a token; lines with fewer are left alone.
+#: Words in a token; a line with fewer is one token.
 WIDTH = 5
 #: Token frequencies are counted in so many cells, whatever the size of the corpus.
 CELL_BITS = 17
@@ -31,15 +32,12 @@ STEP = 1 << 17
 
 
 def _line_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens of all lines long enough and the line each is in; row and line number of these lines."""
+    """Tokens of all lines with words and the line each is in; row and line number of these lines."""
     value, row, line = hashed_words(texts)
     new = (np.diff(row, prepend=-1) != 0) | (np.diff(line, prepend=-1) != 0)
     first = np.flatnonzero(new)
-    size = np.diff(np.append(first, len(value)))
     token, of = shingles(value, np.cumsum(new) - 1, WIDTH)
-    long = size >= WIDTH
-    kept = long[of]
-    return token[kept] >> np.uint64(24), (np.cumsum(long) - 1)[of[kept]], row[first[long]], line[first[long]]
+    return token >> np.uint64(24), of, row[first], line[first]
 
 
 def _token_rarity(docs: DataFrame) -> np.ndarray:
@@ -60,7 +58,7 @@ def _token_rarity(docs: DataFrame) -> np.ndarray:
 
 
 def line_sets(texts: pa.Array, rarity: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Token sets of all lines of ``WIDTH`` words or more, some lines at a time.
+    """Token sets of all lines with words, some lines at a time.
 
     Yields row and line number of each line, where its tokens start (one entry
     more than lines), and the tokens, in the common order.
@@ -91,7 +89,8 @@ def _tokens(docs: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
                 # Of equal lines in these rows only the first can be another line's first match.
                 order = np.lexsort((line, doc[row], whole))
                 keep = order[np.diff(whole[order], prepend=np.uint64(0)) != 0]
-                n = size[keep] - np.ceil(threshold * size[keep] - 1e-9).astype(np.int64) + 1
+                # The smallest sets are similar to equal ones only, which meet by their hash.
+                n = np.where(size[keep] >= threshold * (size[keep] + 1) - 1e-9, size[keep] - np.ceil(threshold * size[keep] - 1e-9).astype(np.int64) + 1, 0)
                 of = np.concatenate([np.arange(len(line)), np.repeat(keep, n)])
                 place = np.concatenate([np.full(len(line), -1), np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)])
                 key = np.concatenate([whole, token[cuts[of[len(line) :]] + place[len(line) :]]]).view(np.int64)
@@ -222,9 +221,9 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, drop_empty: b
     """``docs`` without lines that are similar to an earlier one of any document.
 
     Two lines are similar if the Jaccard similarity of their sets of five-word
-    runs (lower case, split at white space) is at least ``threshold``.  Lines
-    of fewer than five words always stay.  Columns are unchanged, but
-    for ``text`` and, where there is one, ``n_chars``, its length.  With
+    runs (lower case, split at white space) is at least ``threshold``; lines of
+    fewer words if they have the same words in the same order.  Lines without
+    words always stay.  Columns are unchanged, but for ``text`` and, where there is one, ``n_chars``, its length.  With
     ``drop_empty``, documents that lose their last word are dropped.
 
     Null and empty texts stay as they are, and so do rows without a key.  Rows
