@@ -70,6 +70,13 @@ def test_repeated_lines_equal_brute_force(spark, texts):
     assert got.columns == frame.columns and {r["doc_id"]: r["text"] for r in got.collect()} == want
 
 
+def test_equal_lines_are_told_by_whole_tokens():
+    # Two sets that differ only below the 40 bits kept for the join, and one with a token repeated.
+    token = np.array([5 << 24, (5 << 24) + 1, 5 << 24, 5 << 24], np.uint64)
+    a, b, c = lines._set_hashes(token, np.array([0, 1, 2, 2]), np.array([1, 1, 1]))
+    assert a != b and a == c
+
+
 def test_vectors_link_within_their_label_only(spark):
     random = np.random.default_rng(2)
     base = random.normal(size=(6, 16))

@@ -27,7 +27,7 @@ from verlake.llm.batches import BitTable, hashed_words, map_batches, mixed, save
 WIDTH = 5
 #: Token frequencies are counted in so many cells, whatever the size of the corpus.
 CELL_BITS = 17
-#: Lines in one set-building step; their number, a rarity class and a 40-bit hash share 64 bits.
+#: Lines in one set-building step; their number, a rarity class and 40 bits of a token share 64 bits.
 STEP = 1 << 17
 
 
@@ -37,7 +37,7 @@ def _line_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     new = (np.diff(row, prepend=-1) != 0) | (np.diff(line, prepend=-1) != 0)
     first = np.flatnonzero(new)
     token, of = shingles(value, np.cumsum(new) - 1, WIDTH)
-    return token >> np.uint64(24), of, row[first], line[first]
+    return token, of, row[first], line[first]
 
 
 def _token_rarity(docs: DataFrame) -> np.ndarray:
@@ -47,7 +47,7 @@ def _token_rarity(docs: DataFrame) -> np.ndarray:
         total = np.zeros(1 << CELL_BITS, np.int64)
         for part in text_slices(batches):
             token, _, _, _ = _line_tokens(part.column("text"))
-            total += np.bincount((token >> np.uint64(40 - CELL_BITS)).astype(np.int64), minlength=len(total))
+            total += np.bincount((token >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=len(total))
         cell = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(total[cell])], ["cell", "n"])
 
@@ -57,20 +57,36 @@ def _token_rarity(docs: DataFrame) -> np.ndarray:
     return out
 
 
+def _set_hashes(token: np.ndarray, of: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each line's set of whole tokens; ``of`` is sorted, ``size`` counts different tokens."""
+    out = np.add.reduceat(token, np.searchsorted(of, np.arange(len(size))))
+    # The sum is over different tokens, so lines that repeat one are summed anew.
+    again = np.bincount(of, minlength=len(size)) != size
+    if again.any():
+        token, of = token[again[of]], of[again[of]]
+        order = np.lexsort((token, of))
+        token, of = token[order], of[order]
+        new = np.concatenate([[True], (token[1:] != token[:-1]) | (of[1:] != of[:-1])])
+        out[again] = 0
+        np.add.at(out, of[new], token[new])
+    return out
+
+
 def line_sets(texts: pa.Array, rarity: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Token sets of all lines with words, some lines at a time.
 
     Yields row and line number of each line, where its tokens start (one entry
-    more than lines), and the tokens, in the common order.
+    more than lines), the tokens, in the common order, and a hash of each set.
+    Tokens are cut to 40 bits, the hash is made of whole ones.
     """
     token, of, row, line = _line_tokens(texts)
-    token = np.minimum(rarity[(token >> np.uint64(40 - CELL_BITS)).astype(np.int64)], np.uint64(63)) << np.uint64(40) | token
+    short = np.minimum(rarity[(token >> np.uint64(64 - CELL_BITS)).astype(np.int64)], np.uint64(63)) << np.uint64(40) | token >> np.uint64(24)
     for a in range(0, len(row), STEP):
         some = slice(*np.searchsorted(of, [a, a + STEP]))
-        whole = sorted_unique((of[some] - a).astype(np.uint64) << np.uint64(46) | token[some])
+        whole = sorted_unique((of[some] - a).astype(np.uint64) << np.uint64(46) | short[some])
         n = min(STEP, len(row) - a)
         cuts = np.searchsorted(whole, np.arange(n + 1, dtype=np.uint64) << np.uint64(46))
-        yield row[a : a + n], line[a : a + n], cuts, whole & np.uint64((1 << 46) - 1)
+        yield row[a : a + n], line[a : a + n], cuts, whole & np.uint64((1 << 46) - 1), _set_hashes(token[some], of[some] - a, np.diff(cuts))
 
 
 def _tokens(docs: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
@@ -83,9 +99,8 @@ def _tokens(docs: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, limit=2 << 20):
             doc = part.column("doc").to_numpy()
-            for row, line, cuts, token in line_sets(part.column("text"), rarity):
+            for row, line, cuts, token, whole in line_sets(part.column("text"), rarity):
                 size = np.diff(cuts)
-                whole = np.add.reduceat(mixed(token), cuts[:-1]) | np.uint64(1 << 63)
                 # Of equal lines in these rows only the first can be another line's first match.
                 order = np.lexsort((line, doc[row], whole))
                 keep = order[np.diff(whole[order], prepend=np.uint64(0)) != 0]
@@ -100,7 +115,7 @@ def _tokens(docs: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
 
 
 def _first_matches(tokens: DataFrame) -> DataFrame:
-    """Each row of ``tokens`` with the first line that has its token, unless it is that line itself.
+    """Each row of ``tokens`` with the first line that has its token, or set hash, unless it is that line itself.
 
     Spark sorts the rows by token, spilling where needed; tasks then read them
     as a stream and keep only the current token's first row in memory.
@@ -113,14 +128,15 @@ def _first_matches(tokens: DataFrame) -> DataFrame:
             if not part.num_rows:
                 continue
             part = part if head is None else pa.concat_batches([head, part])
-            token = part.column("token").to_numpy()
-            first = np.maximum.accumulate(np.where(np.diff(token, prepend=~token[0]) != 0, np.arange(len(token)), 0))
+            token, whole = part.column("token").to_numpy(), part.column("place").to_numpy() < 0
+            new = np.concatenate([[True], (token[1:] != token[:-1]) | (whole[1:] != whole[:-1])])
+            first = np.maximum.accumulate(np.where(new, np.arange(len(token)), 0))
             firsts = part.take(pa.array(first))
             later = (part.column("doc").to_numpy() != firsts.column("doc").to_numpy()) | (part.column("line").to_numpy() != firsts.column("line").to_numpy())
             yield pa.RecordBatch.from_arrays([*part.columns, *(firsts.column(c) for c in columns)], ["token", *columns, *(f"first_{c}" for c in columns)]).filter(pa.array(later))
             head = part.slice(int(first[-1]), 1)
 
-    ordered = tokens.repartition("token").sortWithinPartitions("token", "doc", "line")
+    ordered = tokens.repartition("token").sortWithinPartitions("token", F.col("place") < 0, "doc", "line")
     names = "doc long, line int, size int, place int"
     return map_batches(ordered, work, f"token long, {names}, " + ", ".join(f"first_{x}" for x in names.split(", ")))
 
@@ -146,7 +162,7 @@ def _full_sets(docs: DataFrame, rarity: np.ndarray, wanted: DataFrame) -> DataFr
         for part in text_slices(batches, limit=2 << 20):
             part = part.filter(pa.array(table.has(_key(part.column("doc").to_numpy(), WHOLE))))
             doc = part.column("doc").to_numpy()
-            for row, line, cuts, token in line_sets(part.column("text"), rarity):
+            for row, line, cuts, token, _ in line_sets(part.column("text"), rarity):
                 for k in np.flatnonzero(table.has(_key(doc[row], line))).tolist():
                     found.append((doc[row[k]], line[k], token[cuts[k] : cuts[k + 1]].tobytes()))
                     if len(found) >= 5000:
