@@ -70,6 +70,13 @@ def test_repeated_lines_equal_brute_force(spark, texts):
     assert got.columns == frame.columns and {r["doc_id"]: r["text"] for r in got.collect()} == want
 
 
+def test_a_common_line_does_not_meet_in_one_task(spark):
+    docs = spark.createDataFrame([(k, "one very common line of text") for k in range(1000)], "doc long, text string").coalesce(1)
+    tokens = lines._tokens(docs, lines._token_rarity(docs), 0.8)
+    assert max(r["count"] for r in tokens.groupBy("token").count().collect()) < 10
+    assert lines.repeated_lines(docs).count() == 999
+
+
 def test_equal_lines_are_told_by_whole_tokens():
     # Two sets that differ only below the 40 bits kept for the join, and one with a token repeated.
     token = np.array([5 << 24, (5 << 24) + 1, 5 << 24, 5 << 24], np.uint64)

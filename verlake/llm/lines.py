@@ -93,7 +93,9 @@ def _tokens(docs: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
     """A row for each prefix token of each line: token, doc, line, size, place.
 
     One more row, at place -1, has the hash of the whole set as its token, by
-    which equal lines meet.
+    which equal lines meet.  Of equal lines read together only the first has
+    these rows.  The others are known to repeat it; they have a row at place
+    -2, whose token spreads them evenly however common the line is.
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,21 +103,23 @@ def _tokens(docs: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
             doc = part.column("doc").to_numpy()
             for row, line, cuts, token, whole in line_sets(part.column("text"), rarity):
                 size = np.diff(cuts)
-                # Of equal lines in these rows only the first can be another line's first match.
                 order = np.lexsort((line, doc[row], whole))
-                keep = order[np.diff(whole[order], prepend=np.uint64(0)) != 0]
+                new = np.diff(whole[order], prepend=~whole[order[:1]]) != 0
+                keep, first = order[new], order[new][np.cumsum(new) - 1]
+                again = order[(doc[row[order]] != doc[row[first]]) | (line[order] != line[first])]
                 # The smallest sets are similar to equal ones only, which meet by their hash.
                 n = np.where(size[keep] >= threshold * (size[keep] + 1) - 1e-9, size[keep] - np.ceil(threshold * size[keep] - 1e-9).astype(np.int64) + 1, 0)
-                of = np.concatenate([np.arange(len(line)), np.repeat(keep, n)])
-                place = np.concatenate([np.full(len(line), -1), np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)])
-                key = np.concatenate([whole, token[cuts[of[len(line) :]] + place[len(line) :]]]).view(np.int64)
+                rare, within = np.repeat(keep, n), np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                of = np.concatenate([again, keep, rare])
+                place = np.concatenate([np.full(len(again), -2), np.full(len(keep), -1), within])
+                key = np.concatenate([_key(doc[row[again]], line[again]), whole[keep], token[cuts[rare] + within]]).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(doc[row[of]]), *(pa.array(x, pa.int32()) for x in (line[of], size[of], place))], ["token", "doc", "line", "size", "place"])
 
     return map_batches(docs, work, "token long, doc long, line int, size int, place int")
 
 
 def _first_matches(tokens: DataFrame) -> DataFrame:
-    """Each row of ``tokens`` with the first line that has its token, or set hash, unless it is that line itself.
+    """Each row of ``tokens`` with the first line that has its token, or set hash, unless it is that line itself; known repeats stay.
 
     Spark sorts the rows by token, spilling where needed; tasks then read them
     as a stream and keep only the current token's first row in memory.
@@ -128,15 +132,16 @@ def _first_matches(tokens: DataFrame) -> DataFrame:
             if not part.num_rows:
                 continue
             part = part if head is None else pa.concat_batches([head, part])
-            token, whole = part.column("token").to_numpy(), part.column("place").to_numpy() < 0
-            new = np.concatenate([[True], (token[1:] != token[:-1]) | (whole[1:] != whole[:-1])])
+            token, place = part.column("token").to_numpy(), part.column("place").to_numpy()
+            kind = np.minimum(place, 0)
+            new = np.concatenate([[True], (token[1:] != token[:-1]) | (kind[1:] != kind[:-1])])
             first = np.maximum.accumulate(np.where(new, np.arange(len(token)), 0))
             firsts = part.take(pa.array(first))
-            later = (part.column("doc").to_numpy() != firsts.column("doc").to_numpy()) | (part.column("line").to_numpy() != firsts.column("line").to_numpy())
+            later = (part.column("doc").to_numpy() != firsts.column("doc").to_numpy()) | (part.column("line").to_numpy() != firsts.column("line").to_numpy()) | (place == -2)
             yield pa.RecordBatch.from_arrays([*part.columns, *(firsts.column(c) for c in columns)], ["token", *columns, *(f"first_{c}" for c in columns)]).filter(pa.array(later))
             head = part.slice(int(first[-1]), 1)
 
-    ordered = tokens.repartition("token").sortWithinPartitions("token", F.col("place") < 0, "doc", "line")
+    ordered = tokens.repartition("token").sortWithinPartitions("token", F.least("place", F.lit(0)), "doc", "line")
     names = "doc long, line int, size int, place int"
     return map_batches(ordered, work, f"token long, {names}, " + ", ".join(f"first_{x}" for x in names.split(", ")))
 
