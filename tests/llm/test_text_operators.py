@@ -68,6 +68,13 @@ def test_language_is_learned_and_odd_texts_are_undetermined(spark, vocabulary):
     assert rows(language.identify_languages(asked, nothing), "lang_pred") == {("und",)}
 
 
+def test_language_is_learned_from_the_end_of_long_runs(spark, vocabulary):
+    # Made-up runs without spaces that differ after their first 40 letters only.
+    docs = spark.createDataFrame([("x" * 40 + "garden" * 9, "en"), ("x" * 40 + "jardin" * 9, "fr")], "text string, lang string")
+    model = language.fit_languages(docs, vocabulary)
+    assert model.predict(pa.array(["garden", "jardin"]))[0] == ["en", "fr"]
+
+
 def test_segments_are_the_maximal_ones():
     """Against the definition: repeatedly take the best-scoring stretch, then go on to its left and right."""
     random.seed(5)

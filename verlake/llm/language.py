@@ -70,6 +70,12 @@ class Lattice:
         return total
 
 
+def stretches(words: list[str]) -> tuple[list[str], np.ndarray]:
+    """The words cut into stretches of at most ``STRETCH`` letters, and the word each is of."""
+    cut = [w[k : k + STRETCH] for w in words for k in range(0, len(w), STRETCH)]
+    return cut, np.repeat(np.arange(len(words)), [-(-len(w) // STRETCH) for w in words])
+
+
 class LanguageModel:
     """Piece probabilities by language, and the words already scored.
 
@@ -87,8 +93,7 @@ class LanguageModel:
         if len(self.known) > self.remembered:
             self.known, self.scores = {}, self.scores[:0]
         if new := [w for w in words if w not in self.known]:
-            cut = [w[k : k + STRETCH] for w in new for k in range(0, len(w), STRETCH)]
-            of = np.repeat(np.arange(len(new)), [-(-len(w) // STRETCH) for w in new])
+            cut, of = stretches(new)
             lattice = Lattice(cut, self.pieces)
             log = np.log(lattice.forward(self.weight[lattice.piece])[lattice.last])
             self.known.update(zip(new, range(len(self.scores), len(self.scores) + len(new)), strict=True))
@@ -143,9 +148,10 @@ def fit_languages(docs: DataFrame, pieces: Pieces, per_language: int = 1000, rou
         def expect(batches: Iterator[pa.RecordBatch], now: np.ndarray = now) -> Iterator[pa.RecordBatch]:
             total = np.zeros_like(now)
             for batch in batches:
-                lang = pc.index_in(batch.column("lang"), pa.array(languages, batch.schema.field("lang").type)).to_numpy(zero_copy_only=False)
-                n = batch.column("n").to_numpy()
-                lattice = Lattice([w[:STRETCH] for w in batch.column("word").to_pylist()], pieces)
+                cut, of = stretches(batch.column("word").to_pylist())
+                lang = pc.index_in(batch.column("lang"), pa.array(languages, batch.schema.field("lang").type)).to_numpy(zero_copy_only=False)[of]
+                n = batch.column("n").to_numpy()[of]
+                lattice = Lattice(cut, pieces)
                 arc = now[lattice.piece, lang[lattice.word]]
                 ahead = lattice.forward(arc)
                 share = ahead[lattice.start] * arc * lattice.backward(arc)[lattice.end] / ahead[lattice.last][lattice.word]
