@@ -108,6 +108,13 @@ def test_toxicity_is_learned_from_labels(spark):
     assert toxicity.score_toxicity(asked, untrained).count() == 4
 
 
+def test_only_copies_are_merged_for_training(spark):
+    random.seed(8)
+    # Made-up texts of 25 out of 100 words.
+    texts = [" ".join(random.sample([f"w{k}" for k in range(100)], 25)) for _ in range(100)]
+    assert toxicity.without_copies(spark.createDataFrame([(t, 0) for t in texts * 2], "text string, toxic int")).count() == 100
+
+
 def test_secret_spans(vocabulary):
     cost = secrets.GuessCost(secrets.common_words(vocabulary))
     assert cost("password") < cost("password1987") < cost("x9$kQz!7pL") and cost("aaaaaaaa") < 5 and cost("qwertyuiop") < 5

@@ -131,6 +131,18 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_00
     return docs.join(F.broadcast(chosen), key)
 
 
+def without_copies(labelled: DataFrame) -> DataFrame:
+    """One of each group of copies and near copies (text, toxic) with the same label.
+
+    Texts count as copies if they share eight least word hashes; unrelated
+    texts often share one or two.
+    """
+    words = F.split(F.coalesce("text", F.lit("")), r"\s+")
+    # A second parameter of the inner function would be the word's place.
+    least = lambda k: F.array_min(F.transform(words, lambda w: F.xxhash64(F.lit(k), w)))
+    return labelled.groupBy("toxic", *map(least, range(8))).agg(F.min("text").alias("text")).select("text", "toxic")
+
+
 def fit_toxicity(docs: DataFrame, sample_rows: int = 20_000, prior: float = 20.0, sureness: float = 3.0) -> ToxicityModel:
     """Learn from labelled documents (text, toxic 0/1).
 
@@ -142,11 +154,7 @@ def fit_toxicity(docs: DataFrame, sample_rows: int = 20_000, prior: float = 20.0
     labelled = docs.where("toxic is not null").select(F.col("text").cast("string").alias("text"), F.col("toxic").cast("int").alias("toxic"))
     total = labelled.count()
     chance = F.xxhash64("text").bitwiseAND(F.lit((1 << 30) - 1)) / F.lit(float(1 << 30))
-    # Two least word hashes tell texts apart; copies and near copies share them and count once.
-    words = F.split(F.coalesce("text", F.lit("")), r"\s+")
-    marks = [F.array_min(F.transform(words, lambda w, k=k: F.xxhash64(w, F.lit(k)))) for k in range(2)]
-    chosen = labelled.where(chance < min(1.0, sample_rows / max(1, total))).groupBy("toxic", *marks).agg(F.min("text").alias("text"))
-    sample = saved(spark, chosen.select("text", "toxic"), "toxicity-sample")
+    sample = saved(spark, without_copies(labelled.where(chance < min(1.0, sample_rows / max(1, total)))), "toxicity-sample")
     n = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     model = ToxicityModel()
     if not n.get(0) or not n.get(1):
