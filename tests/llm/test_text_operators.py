@@ -167,3 +167,8 @@ def test_scanners_take_odd_tables(spark, vocabulary):
     docs = spark.createDataFrame([(1, None, 1), (2, "", 2), (2, "", 2), (None, "mail a@b.org", 3)], "doc_id long, text string, spans int")
     assert rows(personal.scan_personal_data(docs), "doc_id", "n_email", "spans") == {(1, 0, ""), (2, 0, ""), (None, 1, "email:5:12")}
     assert secrets.scan_secrets(docs.where("false"), vocabulary).count() == 0
+
+
+def test_a_slice_without_words_can_come_first():
+    # Tables of powers are kept by worker; the first text a worker sees may be empty.
+    assert len(batches._powers(np.uint64(3), 0, {})) == 0

@@ -83,21 +83,21 @@ def sorted_unique(x: np.ndarray) -> np.ndarray:
 
 
 def _powers(base: np.uint64, n: int, kept: dict = {}) -> np.ndarray:
-    if len(kept.get(int(base), ())) < n:
+    if int(base) not in kept or len(kept[int(base)]) < n:
         full = np.full(max(n, 1 << 16), base, dtype=np.uint64)
         full[0] = 1
         kept[int(base)] = np.cumprod(full, dtype=np.uint64)
     return kept[int(base)][:n]
 
 
-def hashed_words(texts: pa.Array, breaks: bytes = b"\t\n\x0b\x0c\r ") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def hashed_words(texts: pa.Array, breaks: bytes = b"\t\n\x0b\x0c\r ", lower: Callable = pc.utf8_lower) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """64-bit hashes of the words of all texts, found in one pass over their bytes.
 
     Returns the hash, row and line number (from 0) of each word.  Words are
     runs of bytes outside ``breaks``, in lower case.  A word's hash comes from
     differences of one running polynomial, so no word becomes a string.
     """
-    a = pc.utf8_lower(filled(texts))
+    a = lower(filled(texts))
     offsets = np.frombuffer(a.buffers()[1], np.int64)[a.offset : a.offset + len(a) + 1]
     data = np.frombuffer(a.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]

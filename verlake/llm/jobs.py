@@ -9,16 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verlake.llm import language, lines, mixing, ngrams, personal, pieces, secrets, topk, toxicity, vectors
+from verlake.llm import interpolation, language, lines, mixing, ngrams, personal, pieces, secrets, topk, toxicity, vectors
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def held_out(key: str = "doc_id") -> Column:
-    """A fixed third of the documents, kept from training."""
-    return F.crc32(F.col(key).cast("string")) % 3 == 1
+def held_out(key: str = "doc_id", parts: int = 3, part: int = 1) -> Column:
+    """One of ``parts`` fixed parts of the documents, kept from training; never a document without a key."""
+    return F.coalesce(F.crc32(F.col(key).cast("string")) % parts == part, F.lit(False))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,3 +76,10 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the lines that repeat an earlier one."""
     return lines.remove_repeated_lines(_table(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model score of each document, learned from six sevenths of them."""
+    held = held_out(parts=7, part=2)
+    scored = interpolation.score_texts(_table(spark, tables_dir, "documents"), ~held)
+    return scored.select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
