@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 
-from verlake.llm import language, personal, pieces, secrets, toxicity
+from verlake.llm import batches, language, personal, pieces, secrets, toxicity
 
 # Made-up texts for the tests: empty, odd spaces, marks, control and rare characters, long runs.
 ODD = ["", " ", "  a", "a  b ", "▁x ▁y", "a\nb\tc", "\x00a", "日本語 テスト", "😀𠀀", "a" * 3000, " " * 50, "don't stop", "été Straße"]

@@ -129,7 +129,7 @@ def learn_weights(events: list[tuple[int, tuple[int, ...], int]], order: int, ro
     return fit(level, prior, prior)
 
 
-def score_texts(docs: DataFrame, training: Column, order: int = 2, held: int = 8, part_bytes: int = 16 << 20, key: str = "doc_id") -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, order: int = 2, held: int = 8, part_bytes: int = 8 << 20, key: str = "doc_id") -> DataFrame:
     """The language-model score of every text, learned from those that ``training`` marks.
 
     Returns key, n_tokens (words and one end), n_known (tokens seen in
