@@ -43,7 +43,7 @@ def test_encoding_ignores_other_columns_and_keeps_every_row(spark, vocabulary):
 def test_forward_pass_sums_all_segmentations(vocabulary):
     words, weight = ["the", "tion", "été", "qx"], 1 / 50
     lattice = language.Lattice(words, vocabulary)
-    got = lattice.forward(np.where(lattice.piece == len(vocabulary.text), language.OTHER, weight))[lattice.last]
+    got = np.exp(lattice.ways(np.where(lattice.piece == len(vocabulary.text), language.OTHER, weight))[lattice.last])
     for word, total in zip(words, got, strict=True):
         text, want = "▁" + word, 0.0
         for cut in itertools.product([0, 1], repeat=len(text) - 1):
@@ -57,6 +57,42 @@ def test_forward_pass_sums_all_segmentations(vocabulary):
         assert total == pytest.approx(want)
 
 
+def test_passes_over_long_words_agree(vocabulary):
+    # One made-up run without spaces of 3,000 letters, far beyond what products of probabilities can hold.
+    random.seed(2)
+    word = "".join(random.choices(["garden", "maison", "x", "th", "日"], k=900))
+    lattice = language.Lattice(["a", word], vocabulary)
+    weight = np.random.default_rng(1).random((len(vocabulary.text) + 1, 2)) * 1e-4
+    arc = weight[lattice.piece]
+    log, found = np.log(weight), [np.zeros(2)]
+    text = language.SPACE + word
+    pieces_at = {k: [] for k in range(len(text) + 1)}
+    for end, (i, n) in vocabulary.automaton.iter(text):
+        pieces_at[end + 1].append((i, n))
+    for end in range(1, len(text) + 1):
+        ways = [found[end - n] + log[i] for i, n in pieces_at[end]] + [found[end - 1] + log[-1]]
+        found.append(np.logaddexp.reduce(ways))
+    ahead, back = lattice.ways(arc), lattice.ways(arc, back=True)
+    assert ahead[lattice.last[1]] == pytest.approx(found[-1]) and back[lattice.first[1]] == pytest.approx(found[-1])
+    middle = slice(lattice.first[1], lattice.last[1] + 1)
+    assert ahead[middle] == pytest.approx(np.array(found))
+
+
+def test_marks_without_letters_are_no_text(vocabulary):
+    model = language.LanguageModel(["en"], np.full((len(vocabulary.text) + 1, 1), 1e-5), vocabulary)
+    assert model.predict(pa.array(["\u2764\ufe0f 123", "e\u0301", "\u0301 a"]))[0] == ["und", "en", "en"]
+
+
+def test_lattices_are_cut_to_size():
+    words = ["ab" * k for k in range(1, 400)] + ["x" * 70_000, "y"]
+    parts = list(language.few_at_a_time(words))
+    whole = [""] * len(words)
+    for some, of in parts:
+        for part, k in zip(some, of, strict=True):
+            whole[k] += part
+    assert whole == words and max(sum(map(len, some)) for some, _ in parts) <= 60_000 and list(language.few_at_a_time([])) == []
+
+
 def test_language_is_learned_and_odd_texts_are_undetermined(spark, vocabulary):
     english, french = "the house and the garden with that thing", "la maison et le jardin avec cette chose"
     docs = spark.createDataFrame([(english, "en"), (french, "fr"), (None, "en"), ("loose text", None)], "text string, lang string")

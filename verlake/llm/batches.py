@@ -59,14 +59,11 @@ def letter_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
     row = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
     coded = lists.flatten().dictionary_encode()
     index = coded.indices.to_numpy(zero_copy_only=False)
-    words = coded.dictionary.to_pylist()
-    if "" in words:
-        gap = words.index("")
-        some = index != gap
-        row, index = row[some], index[some]
-        index = index - (index > gap)
-        del words[gap]
-    return row, index, words
+    # Marks alone, such as those that follow a symbol, make no word.
+    real = pc.match_substring_regex(coded.dictionary, r"\p{L}")
+    kept = real.to_numpy(zero_copy_only=False).astype(bool)
+    some = kept[index]
+    return row[some], (np.cumsum(kept) - 1)[index[some]], coded.dictionary.filter(real).to_pylist()
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

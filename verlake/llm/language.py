@@ -9,6 +9,7 @@ Training alternates the same pass, forwards and backwards, with counting.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ from verlake.llm.batches import letter_words, map_batches, saved, text_slices
 from verlake.llm.pieces import SPACE, Pieces
 
 UNKNOWN = "und"
-#: Longer words are read in stretches of so many letters.
-STRETCH = 40
+#: Sums along a word are scaled anew after so many letters; doubles hold the products of that many probabilities and a piece's.
+RESCALE = 16
 #: Probability of a letter that no piece covers.
 OTHER = 1e-7
 
@@ -49,31 +50,51 @@ class Lattice:
         order = np.lexsort((self.end, step))
         self.piece, self.word, self.end, self.start, step = (x[order] for x in (self.piece, self.word, self.end, self.start, step))
         self.steps = np.flatnonzero(np.diff(step, prepend=-1, append=np.iinfo(np.int64).max))
+        self.longest = int(found["f2"].max(initial=1))
         self.first, self.last, self.borders = first + np.arange(len(size)), first + np.arange(len(size)) + size, len(word) + len(size)
 
-    def forward(self, weight: np.ndarray) -> np.ndarray:
-        """Summed weight of all ways from a word's start to each border; ``weight`` has a row per arc."""
-        total = np.zeros((self.borders, *weight.shape[1:]))
-        total[self.first] = 1
-        for a, b in zip(self.steps[:-1], self.steps[1:], strict=True):
-            end = self.end[a:b]
+    def ways(self, weight: np.ndarray, back: bool = False) -> np.ndarray:
+        """Log of the summed weight of all ways from a word's start to each border, or ``back`` from its end.
+
+        ``weight`` has a row per arc.  The sums of a long word are scaled up
+        again and again, so its length does not matter.
+        """
+        total, out = np.zeros((2, self.borders, *weight.shape[1:]))
+        scale = np.zeros((len(self.first), *weight.shape[1:]))
+        total[self.last if back else self.first] = 1
+        spans = list(pairwise(self.steps.tolist()))
+        for k, (a, b) in reversed([*enumerate(spans, 1)]) if back else enumerate(spans, 1):
+            start, end = self.start[a:b], self.end[a:b]
             runs = np.flatnonzero(np.diff(end, prepend=-1))
-            total[end[runs]] = np.add.reduceat(total[self.start[a:b]] * weight[a:b], runs)
-        return total
-
-    def backward(self, weight: np.ndarray) -> np.ndarray:
-        """Summed weight of all ways from each border to its word's end."""
-        total = np.zeros(self.borders)
-        total[self.last] = 1
-        for a, b in zip(self.steps[-2::-1], self.steps[:0:-1], strict=True):
-            np.add.at(total, self.start[a:b], total[self.end[a:b]] * weight[a:b])
-        return total
-
-
-def stretches(words: list[str]) -> tuple[list[str], np.ndarray]:
-    """The words cut into stretches of at most ``STRETCH`` letters, and the word each is of."""
-    cut = [w[k : k + STRETCH] for w in words for k in range(0, len(w), STRETCH)]
-    return cut, np.repeat(np.arange(len(words)), [-(-len(w) // STRETCH) for w in words])
+            here, word = end[runs], self.word[a:b][runs]
+            if back:
+                out[here] = np.log(total[here]) + scale[word]
+                np.add.at(total, start, total[end] * weight[a:b])
+            else:
+                total[here] = np.add.reduceat(total[start] * weight[a:b], runs)
+                out[here] = np.log(total[here]) + scale[word]
+            if k % RESCALE == 0:
+                # All borders that arcs still to come can start from, or lead to.
+                near = here[:, None] - np.arange(int(back), min(k, self.longest) + 1)
+                most = total[near].max(1)
+                total[near] /= most[:, None]
+                scale[word] += np.log(most)
+        if back:
+            out[self.first] = np.log(total[self.first]) + scale
+        return out
+
+
+def few_at_a_time(words: list[str], letters: int = 30_000) -> Iterator[tuple[list[str], np.ndarray]]:
+    """The words in lists of about so many letters, which bounds the size of a lattice, with the place of each.
+
+    A word that alone has more is cut into words of that length.
+    """
+    cut = [w[k : k + letters] for w in words for k in range(0, len(w), letters)]
+    of = np.repeat(np.arange(len(words)), [-(-len(w) // letters) for w in words])
+    size = np.cumsum([len(w) + 1 for w in cut]) // letters
+    for a, b in pairwise([0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), len(cut)]):
+        if b > a:
+            yield cut[a:b], of[a:b]
 
 
 class LanguageModel:
@@ -93,11 +114,12 @@ class LanguageModel:
         if len(self.known) > self.remembered:
             self.known, self.scores = {}, self.scores[:0]
         if new := [w for w in words if w not in self.known]:
-            cut, of = stretches(new)
-            lattice = Lattice(cut, self.pieces)
-            log = np.log(lattice.forward(self.weight[lattice.piece])[lattice.last])
+            found = np.zeros((len(new), len(self.languages)))
+            for some, of in few_at_a_time(new):
+                lattice = Lattice(some, self.pieces)
+                np.add.at(found, of, lattice.ways(self.weight[lattice.piece])[lattice.last])
             self.known.update(zip(new, range(len(self.scores), len(self.scores) + len(new)), strict=True))
-            self.scores = np.concatenate([self.scores, np.add.reduceat(log, np.flatnonzero(np.diff(of, prepend=-1)))])
+            self.scores = np.concatenate([self.scores, found])
         return self.scores[[self.known[w] for w in words]]
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
@@ -148,14 +170,14 @@ def fit_languages(docs: DataFrame, pieces: Pieces, per_language: int = 1000, rou
         def expect(batches: Iterator[pa.RecordBatch], now: np.ndarray = now) -> Iterator[pa.RecordBatch]:
             total = np.zeros_like(now)
             for batch in batches:
-                cut, of = stretches(batch.column("word").to_pylist())
-                lang = pc.index_in(batch.column("lang"), pa.array(languages, batch.schema.field("lang").type)).to_numpy(zero_copy_only=False)[of]
-                n = batch.column("n").to_numpy()[of]
-                lattice = Lattice(cut, pieces)
-                arc = now[lattice.piece, lang[lattice.word]]
-                ahead = lattice.forward(arc)
-                share = ahead[lattice.start] * arc * lattice.backward(arc)[lattice.end] / ahead[lattice.last][lattice.word]
-                np.add.at(total, (lattice.piece, lang[lattice.word]), share * n[lattice.word])
+                words, every = batch.column("word").to_pylist(), batch.column("n").to_numpy()
+                code = pc.index_in(batch.column("lang"), pa.array(languages, batch.schema.field("lang").type)).to_numpy(zero_copy_only=False)
+                for some, of in few_at_a_time(words):
+                    lattice, lang, n = Lattice(some, pieces), code[of], every[of]
+                    arc = now[lattice.piece, lang[lattice.word]]
+                    ahead = lattice.ways(arc)
+                    share = np.exp(ahead[lattice.start] + np.log(arc) + lattice.ways(arc, back=True)[lattice.end] - ahead[lattice.last][lattice.word])
+                    np.add.at(total, (lattice.piece, lang[lattice.word]), share * n[lattice.word])
             piece, lang = np.nonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(piece), pa.array(lang), pa.array(total[piece, lang])], ["piece", "lang", "n"])
 
