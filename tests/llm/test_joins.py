@@ -43,6 +43,36 @@ def test_ngram_join_equals_brute_force(spark, texts):
     assert ngrams.near_duplicates(docs.where("false")).count() == 0
 
 
+def reachable(keys, linked):
+    """Smallest key that each key can reach; ``linked`` are pairs of row numbers."""
+    least = {k: k for k in keys}
+    for _ in keys:
+        for i, j in linked:
+            least[keys[i]] = least[keys[j]] = min(least[keys[i]], least[keys[j]])
+    return least
+
+
+def test_links_are_kept_where_keys_repeat(spark, texts):
+    some = [t for t in texts if t and t.strip()]
+    keys = [k % 17 for k in range(len(some))]
+    sets = [grams(t.lower().split()) for t in some]
+    linked = [(i, j) for i in range(len(some)) for j in range(len(some)) if i != j and similar(sets[i], sets[j])]
+    got = {r["doc_id"]: (r["class_id"], r["n_links"]) for r in ngrams.near_duplicates(spark.createDataFrame(list(zip(keys, some, strict=True)), "doc_id long, text string")).collect()}
+    most = {k: max(sum(i == a for a, _ in linked) for i in range(len(some)) if keys[i] == k) for k in keys}
+    assert got == {k: (least, most[k]) for k, least in reachable(keys, linked).items()}
+
+    random = np.random.default_rng(3)
+    base = random.normal(size=(40, 16))
+    data = base[np.arange(120) % 40] + random.normal(size=(120, 16)) * 0.05
+    unit = data / np.linalg.norm(data, axis=1, keepdims=True)
+    keys = [k % 50 for k in range(120)]
+    linked = [(i, j) for i, j in np.argwhere(unit @ unit.T >= 0.93).tolist() if i != j]
+    frame = spark.createDataFrame([(k, v.tolist(), 1) for k, v in zip(keys, data, strict=True)], "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: (r["component_id"], r["n_links"]) for r in vectors.near_duplicates(frame).collect()}
+    most = {k: max(sum(i == a for a, _ in linked) for i in range(120) if keys[i] == k) for k in keys}
+    assert got == {k: (least, most[k]) for k, least in reachable(keys, linked).items()}
+
+
 def test_large_groups_are_compared_in_blocks(spark):
     items = spark.range(100).selectExpr("id div 50 as `group`", "id as item", "1L as weight")
     near = lambda t: np.abs(t["item"].to_numpy()[:, None] - t["item"].to_numpy()) <= 1

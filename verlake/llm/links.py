@@ -88,3 +88,24 @@ def components(edges: DataFrame) -> DataFrame:
         step += 1
     least = names.groupBy("at").agg(F.min("item").alias("component"))
     return names.join(least, "at").select("item", "component")
+
+
+def keyed_classes(rows: DataFrame, members: DataFrame, items: DataFrame, linked: DataFrame) -> DataFrame:
+    """Classes of keys from links between the distinct contents under them: doc, class_id, n_links, kept.
+
+    ``rows`` has doc, the key of every row (long or null); ``members`` the doc
+    and item (content) of those that can be linked; ``items`` each item with
+    its first doc and weight, the number of its rows; ``linked`` is what
+    :func:`linked_in_groups` returns for them.  Contents under one key are in
+    one class.
+    """
+    several = members.groupBy("doc").agg(F.min("item").alias("root"), F.max("item").alias("last")).where("root != last").select("doc", "root")
+    edges = linked.select("item", "root").union(members.join(several, "doc").select("item", "root"))
+    found = saved(rows.sparkSession, components(edges).join(items.select("item", "first"), "item"), "components")
+    smallest = found.groupBy("component").agg(F.min("first").alias("class_id"))
+    classes = items.join(found.join(smallest, "component").select("item", "class_id"), "item", "left").join(linked.groupBy("item").agg(F.sum("links").alias("links")), "item", "left")
+    classes = classes.select("item", F.coalesce("class_id", "first").alias("class_id"), (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    found = members.join(classes, "item").groupBy("doc").agg(F.min("class_id").alias("class_id"), F.max("n_links").alias("n_links"))
+    class_id = F.coalesce("class_id", "doc")
+    return rows.join(found, "doc", "left").select(
+        "doc", class_id.alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce(class_id == F.col("doc"), F.lit(True)).alias("kept"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verlake.llm.batches import BitTable, hashed_words, map_batches, mixed, saved, shingles, sorted_unique, text_slices
-from verlake.llm.links import components, linked_in_groups
+from verlake.llm.links import components, keyed_classes, linked_in_groups
 
 ROWS = 8
 #: Signatures this much below the threshold still tie two documents: five
@@ -39,8 +39,15 @@ def _factors(n: int) -> np.ndarray:
     return mixed(np.arange(1, n + 1, dtype=np.uint64)) | np.uint64(1)
 
 
+def _text_hashes(value: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each text's sequence of words, and the row of each text that has any; ``row`` is sorted."""
+    words = np.flatnonzero(np.diff(row, prepend=-1))
+    place = np.arange(len(value), dtype=np.uint64) - np.repeat(words, np.diff(np.append(words, len(value)))).astype(np.uint64)
+    return np.add.reduceat(mixed(value * _factors(1)[0] + place), words).view(np.int64) if len(words) else np.zeros(0, np.int64), row[words]
+
+
 def _signatures(docs: DataFrame, width: int, bands: int) -> DataFrame:
-    """doc, two hashes of its word sequence, bands (a long each), signature (a byte per hash); no row without words."""
+    """doc, item (a hash of its word sequence), bands (a long each), signature (a byte per hash); no row without words."""
     factors = _factors(bands * ROWS)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,16 +60,13 @@ def _signatures(docs: DataFrame, width: int, bands: int) -> DataFrame:
             least = np.stack([np.minimum.reduceat(gram * f, first) for f in factors], 1)
             least = mixed(least)
             band = mixed(np.add.reduce(least.reshape(len(first), bands, ROWS) * _factors(ROWS), axis=2) + np.arange(bands, dtype=np.uint64))
-            words = np.flatnonzero(np.diff(row, prepend=-1))
-            place = np.arange(len(value), dtype=np.uint64) - np.repeat(words, np.diff(np.append(words, len(value)))).astype(np.uint64)
-            whole = [np.add.reduceat(mixed(value * f + place), words).view(np.int64) for f in factors[:2]]
             yield pa.RecordBatch.from_arrays([
-                part.column("doc").take(pa.array(of[first])), *map(pa.array, whole),
+                part.column("doc").take(pa.array(of[first])), pa.array(_text_hashes(value, row)[0]),
                 pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1) * bands, pa.int32()), pa.array(band.view(np.int64).ravel())),
                 pa.array([x.tobytes() for x in least.astype(np.uint8)], pa.binary()),
-            ], ["doc", "text_a", "text_b", "bands", "signature"])
+            ], ["doc", "item", "bands", "signature"])
 
-    return map_batches(docs, work, "doc long, text_a long, text_b long, bands array<long>, signature binary")
+    return map_batches(docs, work, "doc long, item long, bands array<long>, signature binary")
 
 
 def _alike(pairs: DataFrame) -> DataFrame:
@@ -134,39 +138,39 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, rec
     included; ``class_id`` is the smallest key reachable by links and ``kept``
     marks the document that has it.  A shorter text has one n-gram, of all its
     words.  Null texts and texts without words are linked with nothing.  Rows
-    that share a key count as one document with several texts; a row without a
-    key is kept, in a class of its own (null).  Keys are integers.
+    that share a key are one document with several texts: it is in one class
+    with what any of them is linked with, and ``n_links`` is that of the text
+    with most.  A row without a key is kept, in a class of its own (null).
+    Keys are integers.  Texts are told apart by 64-bit hashes of their words.
     """
     spark = docs.sparkSession
     rows = docs.select(docs[key].cast("long").alias("doc"), docs["text"].cast("string").alias("text"))
     marks = saved(spark, _signatures(rows.where("doc is not null"), width, band_count(threshold, recall)), "signatures")
-    same = ["text_a", "text_b"]
-    classes = saved(spark, marks.groupBy(*same).agg(F.min("doc").alias("item"), F.count("*").alias("weight"), F.first("bands").alias("bands"), F.first("signature").alias("signature")), "texts")
+    # Texts go by their hash, so that one key may have several.
+    classes = saved(spark, marks.groupBy("item").agg(F.min("doc").alias("first"), F.count("*").alias("weight"), F.first("bands").alias("bands"), F.first("signature").alias("signature")), "texts")
     groups = components(_ties(classes, threshold - SLACK)).select("item", F.col("component").alias("group"))
 
-    wanted = saved(spark, groups.join(classes.select("item", "weight", *same), "item"), "candidates")
+    wanted = saved(spark, groups.join(classes.select("item", "first", "weight"), "item"), "candidates")
 
     key_of = lambda doc: mixed(doc.to_numpy(zero_copy_only=False).astype(np.uint64))
-    table = BitTable(wanted.select("item"), lambda part: key_of(part.column("item")))
+    table = BitTable(wanted.select("first"), lambda part: key_of(part.column("first")))
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             part = part.filter(pa.array(table.has(key_of(part.column("doc")))))
             value, row, _ = hashed_words(part.column("text"))
             gram, of = shingles(value, row, width)
-            cuts = np.searchsorted(of, np.arange(part.num_rows + 1))
-            sets = [sorted_unique(gram[a:b]).tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(sets, pa.binary())], ["item", "grams"])
+            item, rows = _text_hashes(value, row)
+            cuts = np.searchsorted(of, [rows, rows + 1])
+            sets = [sorted_unique(gram[a:b]).tobytes() for a, b in cuts.T]
+            yield pa.RecordBatch.from_arrays([pa.array(item), pa.array(sets, pa.binary())], ["item", "grams"])
 
-    found = map_batches(rows.where("doc is not null"), full_sets, "item long, grams binary").where(F.length("grams") > 0)
+    found = map_batches(rows.where("doc is not null"), full_sets, "item long, grams binary")
     sets = saved(spark, found.join(wanted.select("item", "group", "weight"), "item").dropDuplicates(["item"]), "gram-sets")
     linked = saved(spark, linked_in_groups(sets, _compare(threshold)), "document-links")
 
-    counts = linked.groupBy("item").agg(F.sum("links").alias("links"))
-    classes = classes.select("item", "weight", *same).join(counts, "item", "left").join(components(linked), "item", "left")
-    members = marks.select("doc", *same).join(classes, same).groupBy("doc").agg(F.min(F.coalesce("component", "item")).alias("class_id"), F.max(F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
-    return rows.select("doc").join(members, "doc", "left").select(
-        F.col("doc").alias(key), F.coalesce("class_id", "doc").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce(F.coalesce("class_id", "doc") == F.col("doc"), F.lit(True)).alias("kept"))
+    return keyed_classes(rows.select("doc"), marks.select("doc", "item"), classes, linked).withColumnRenamed("doc", key)
+
 
 
 def keep_representatives(docs: DataFrame, **options) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verlake.llm.batches import map_batches, saved
-from verlake.llm.links import components, linked_in_groups
+from verlake.llm.links import keyed_classes, linked_in_groups
 
 
 def usable(vector) -> F.Column:
@@ -76,17 +76,18 @@ def near_duplicates(table: DataFrame, threshold: float = 0.93, cell_rows: int =
     component, or whose label is null, is linked with nothing, and so are
     vectors of different lengths.  ``component_id`` is the smallest key
     reachable by links and ``kept`` marks the vector that has it.  Keys are
-    integers; rows that share one count as one item.
+    integers.  Rows that share one are one item with several vectors: it is in
+    one component with what any of them is linked with, and ``n_links`` is
+    that of the vector with most.
     """
     spark = table.sparkSession
     v = F.col("vector")
-    rows = table.select(table[key].cast("long").alias("item"), table[label].alias("label"), table[vector].cast("array<double>").alias("vector"))
-    good = rows.where(F.col("item").isNotNull() & F.col("label").isNotNull() & usable(v) & F.exists(v, lambda x: x != 0))
-    good = good.withColumns({"label": F.xxhash64("label", F.size(v)), "text_a": F.xxhash64(v), "text_b": F.xxhash64(F.lit(1), v)})
-    same = ["label", "text_a", "text_b"]
-    members = saved(spark, good.select("item", *same, "vector"), "vectors")
-    distinct = members.groupBy(*same).agg(F.min("item").alias("first"), F.count("*").alias("weight"))
-    distinct = saved(spark, members.join(distinct, same).where(F.col("item") == F.col("first")).dropDuplicates(["item"]).select("item", "weight", *same, "vector"), "distinct-vectors")
+    rows = table.select(table[key].cast("long").alias("doc"), table[label].alias("label"), table[vector].cast("array<double>").alias("vector"))
+    good = rows.where(F.col("doc").isNotNull() & F.col("label").isNotNull() & usable(v) & F.exists(v, lambda x: x != 0))
+    # Vectors go by a hash of their label and components, so that one key may have several.
+    members = saved(spark, good.select("doc", F.xxhash64("label", v).alias("item"), F.xxhash64("label", F.size(v)).alias("label"), "vector"), "vectors")
+    distinct = members.groupBy("item").agg(F.min("doc").alias("first"), F.count("*").alias("weight"), F.first("label").alias("label"), F.first("vector").alias("vector"))
+    distinct = saved(spark, distinct, "distinct-vectors")
 
     total = distinct.count()
     lengths = [r["n"] for r in distinct.select(F.size("vector").alias("n")).distinct().collect()]
@@ -124,8 +125,5 @@ def near_duplicates(table: DataFrame, threshold: float = 0.93, cell_rows: int =
         return linked & (visits @ visits.T == 0)
 
     linked = saved(spark, linked_in_groups(placed, compare, block=1024), "vector-links")
-    counts = linked.groupBy("item").agg(F.sum("links").alias("links"))
-    found = distinct.select("weight", *same, F.col("item").alias("first")).join(counts.withColumnRenamed("item", "first"), "first", "left").join(components(linked).withColumnRenamed("item", "first"), "first", "left")
-    result = members.select("item", *same).join(found, same).groupBy("item").agg(F.min(F.coalesce("component", "first")).alias("component"), F.max(F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("links"))
-    return rows.select("item").join(result, "item", "left").select(
-        F.col("item").alias(key), F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "item").alias("component_id"), F.coalesce(F.coalesce("component", "item") == F.col("item"), F.lit(True)).alias("kept"))
+    found = keyed_classes(rows.select("doc"), members.select("doc", "item"), distinct.select("item", "first", "weight"), linked)
+    return found.select(F.col("doc").alias(key), "n_links", F.col("class_id").alias("component_id"), "kept")
