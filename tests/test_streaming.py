@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from verlake import schemas as S
 from verlake.operators.direct import apply_batch
 from verlake.plans import direct as DP
+from verlake.plans import lake as LP
 from verlake.streaming import pulls as ST
 
 
@@ -119,8 +120,21 @@ def test_warehouse_stream_equals_batch_and_resumes(spark, tables_dir, tmp_path):
     root = str(tmp_path / "run")
     ST.incremental_refresh(spark, landing, root, current, history, stop_after=2)
     store = ST.incremental_refresh(spark, landing, root, current, history)
-    got = ST.latest(store, "history", S.HISTORY, history)
-    assert spark_rows(got) == spark_rows(hist)
+    got = ST.warehouse_tables(store, current, history)
+    assert spark_rows(got[1]) == spark_rows(hist) and spark_rows(got[0]) == spark_rows(cur)
+
+
+def test_a_pull_rewrites_only_the_parts_it_touches(spark, tables_dir, tmp_path):
+    feed, dates = _feed_dates(spark, tables_dir, 60)
+    current = spark.read.parquet(f"{tables_dir}/incident_current.parquet").where("updated_on is not null")
+    history = spark.read.parquet(f"{tables_dir}/incident_history.parquet")
+    few = feed.where(LP.lake_problem().isNull() & F.col("id").isin([r["id"] for r in feed.where("id is not null").select("id").distinct().orderBy("id").limit(3).collect()]))
+    seen = [r[0] for r in few.where(F.to_timestamp_ntz("updated_on") >= F.date_sub(F.to_date(S.PULL_TIME), 3)).select(F.to_date(S.PULL_TIME)).distinct().collect()]
+    landing = _land(spark, few, str(tmp_path / "landing"), sorted(seen)[:3], files=1)
+    store = ST.incremental_refresh(spark, landing, str(tmp_path / "run"), current, history, parts=32)
+    written = store.log().where("table_name like 'history/%'").groupBy("tag").count().orderBy("tag").collect()
+    assert written[0]["count"] == 32 and all(r["count"] <= 3 for r in written[1:]) and len(written) == len(seen[:3])
+    assert ST.warehouse_tables(store, current, history)[0].count() >= current.count()
 
 
 def test_current_upsert_stream_ignores_batch_cuts(spark, tables_dir, tmp_path):

@@ -38,7 +38,7 @@ def is_number_text(c) -> Column:
 
 def to_long(c) -> Column:
     """Integer text to bigint; anything else (or overflow) gives NULL."""
-    return F.when(is_integer_text(c), col(c).try_cast("long"))
+    return F.when(col(c).rlike(INTEGER_PATTERN), col(c).try_cast("long"))
 
 
 def to_double(c) -> Column:
@@ -74,11 +74,14 @@ def is_json_object(c) -> Column:
     """True when the whole text is one JSON object.
 
     Spark's JSON functions ignore what follows a value; inside an object and
-    inside an array such a rest makes the text unreadable.
+    inside an array such a rest makes the text unreadable.  A text with one
+    pair of braces around everything has no such rest and is parsed once.
     """
     inside = F.json_object_keys(F.concat(F.lit('{"x":'), col(c), F.lit("}")))
     listed = F.json_array_length(F.concat(F.lit("["), col(c), F.lit("]")))
-    return F.json_object_keys(col(c)).isNotNull() & inside.isNotNull() & F.coalesce(listed == 1, F.lit(False))
+    plain = F.coalesce(col(c).rlike(r"^[ \t\r\n]*\{[^{}]*\}[ \t\r\n]*$"), F.lit(False))
+    rest = F.when(plain, F.lit(True)).otherwise(inside.isNotNull() & F.coalesce(listed == 1, F.lit(False)))
+    return F.json_object_keys(col(c)).isNotNull() & rest
 
 
 def midnight_days_before(as_of, days: int) -> Column:

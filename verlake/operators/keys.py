@@ -26,6 +26,11 @@ def _names(keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def columns_of(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``df`` with just these columns, in this order; ``df`` itself if it has no others."""
+    return df if df.columns == list(names) else df.selectExpr(*[f"`{c}`" for c in names])
+
+
 def latest_per_key(
     df: DataFrame,
     keys,
@@ -41,16 +46,14 @@ def latest_per_key(
     interchangeable and any one is kept.  Columns and their order are kept.
     """
     keys = _names(keys)
-    cols = df.columns
     order = [F.col(version)]
     for c in earliest_first:
         order.append(-epoch_micros(c) if _is_time(df, c) else -F.col(c))
     for c in latest_first:
         order.append(F.col(c))
     rank = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)])
-    packed = F.struct(*[F.col(c) for c in cols])
-    best = df.groupBy(*keys).agg(F.max_by(packed, rank).alias("_row"))
-    return best.select(*[F.col("_row")[c].alias(c) for c in cols])
+    best = df.groupBy(*keys).agg(F.max_by(F.struct("*"), rank).alias("_row"))
+    return best.select("_row.*")
 
 
 def _is_time(df: DataFrame, c: str) -> bool:
@@ -135,12 +138,10 @@ def versions(df: DataFrame, keys, version: str, prefer: Sequence[Column] = ()) -
     (e.g. ``is_active``) is kept, then any.
     """
     keys = _names(keys)
-    cols = df.columns
     src = df.where(F.col(version).isNotNull())
     if not prefer:
         rank = F.lit(0)
     else:
         rank = F.struct(*[F.coalesce(p.cast("int"), F.lit(-1)).alias(f"p{i}") for i, p in enumerate(prefer)])
-    packed = F.struct(*[F.col(c) for c in cols])
-    best = src.groupBy(*keys, version).agg(F.max_by(packed, rank).alias("_row"))
-    return best.select(*[F.col("_row")[c].alias(c) for c in cols])
+    best = src.groupBy(*keys, version).agg(F.max_by(F.struct("*"), rank).alias("_row"))
+    return best.select("_row.*")

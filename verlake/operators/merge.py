@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from verlake import schemas as S
 from verlake.functions import parse as P
-from verlake.operators.keys import _names, latest_per_key
+from verlake.operators.keys import _names, columns_of, latest_per_key
 
 
 def merge_latest(target: DataFrame, source: DataFrame, keys, version: str, source_is_unique: bool = False) -> DataFrame:
@@ -36,17 +36,16 @@ def merge_latest(target: DataFrame, source: DataFrame, keys, version: str, sourc
     missing = [c for c in cols if c not in source.columns]
     if missing:
         raise ValueError(f"source lacks target columns: {missing}")
-    src = source.select(*cols)
+    src = columns_of(source, cols)
     if not source_is_unique:
         src = latest_per_key(src, keys, version)
-    t = target.select(*keys, F.struct(*[F.col(c) for c in cols]).alias("_t"))
-    s = src.select(*keys, F.struct(*[F.col(c) for c in cols]).alias("_s"))
+    t = target.select(*keys, F.struct("*").alias("_t"))
+    s = src.select(*keys, F.struct("*").alias("_s"))
     j = t.join(s, keys, "full_outer")
     take_source = F.col("_t").isNull() | (
         F.col("_s").isNotNull() & (F.col("_s")[version] > F.col("_t")[version])
     )
-    row = F.when(take_source, F.col("_s")).otherwise(F.col("_t"))
-    return j.select(row.alias("_r")).select(*[F.col("_r")[c].alias(c) for c in cols])
+    return j.select(F.when(take_source, F.col("_s")).otherwise(F.col("_t")).alias("_r")).select("_r.*")
 
 
 def upsert_current(current: DataFrame, lake: DataFrame) -> DataFrame:
@@ -57,20 +56,12 @@ def upsert_current(current: DataFrame, lake: DataFrame) -> DataFrame:
     """
     earliest = [S.LOAD_TIME] if S.LOAD_TIME in lake.columns else []
     src = latest_per_key(lake, S.KEY, S.VERSION, earliest_first=earliest)
-    return merge_latest(current.select(*S.BUSINESS_COLUMNS), src, S.KEY, S.VERSION, source_is_unique=True)
+    return merge_latest(columns_of(current, S.BUSINESS_COLUMNS), src, S.KEY, S.VERSION, source_is_unique=True)
 
 
 def open_version(current: DataFrame, open_end: str | None = None) -> DataFrame:
     """Current rows as open history versions: active, expiring at the open end."""
-    cols = []
-    for c in S.HISTORY_COLUMNS:
-        if c == S.ACTIVE:
-            cols.append(F.lit(True).alias(c))
-        elif c == S.EXPIRY:
-            cols.append(P.open_end(open_end).alias(c))
-        else:
-            cols.append(F.col(c))
-    return current.select(*cols)
+    return columns_of(current.withColumns({S.ACTIVE: F.lit(True), S.EXPIRY: P.open_end(open_end)}), S.HISTORY_COLUMNS)
 
 
 def newest_version_per_key(df: DataFrame, keys=S.KEY, version: str = S.VERSION) -> DataFrame:
@@ -97,15 +88,11 @@ def close_superseded(history: DataFrame, current: DataFrame, scope: str = "all",
     if scope == "active":
         close = close & F.col(S.ACTIVE)
     close = F.coalesce(close, F.lit(False))
-    out = []
-    for c in cols:
-        if c == S.ACTIVE:
-            out.append(F.when(close, F.lit(False)).otherwise(F.col(c)).alias(c))
-        elif c == S.EXPIRY:
-            out.append(F.when(close, P.one_second_before("_newest", gap_seconds)).otherwise(F.col(c)).alias(c))
-        else:
-            out.append(F.col(c))
-    return h.select(*out)
+    changed = {
+        S.ACTIVE: ~close & F.col(S.ACTIVE),
+        S.EXPIRY: F.when(close, P.one_second_before("_newest", gap_seconds)).otherwise(F.col(S.EXPIRY)),
+    }
+    return columns_of(h.withColumns(changed), cols)
 
 
 def history_expire(history: DataFrame, current: DataFrame, scope: str = "all") -> DataFrame:

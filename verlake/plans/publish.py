@@ -4,8 +4,8 @@ Parquet has no row-level MERGE and a plan cannot overwrite the path it reads,
 so a refresh computes each new table in full and writes it to a new version
 folder.  Versions become visible only through a commit record; one commit
 can publish several tables together, so readers see either all of a run's
-tables or none.  The commit log is itself a small Parquet table written by
-Spark, so the scheme works on any file system the cluster uses.
+tables or none.  A commit record is one small file, written aside and renamed
+on whatever file system the cluster uses.
 
 The lake is append-only and partitioned by load: re-running a load
 overwrites just its own partition (dynamic partition overwrite), so a
@@ -14,11 +14,13 @@ replayed load never appends twice.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,12 +32,36 @@ _COMMIT = T.StructType([
 ])
 
 LOAD_COLUMN = "load_id"
+PART_COLUMN = "part"
+PROBLEM_COLUMN = "problem"
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path in its form."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, where = file_system(spark, path)
+    return files.exists(where)
+
+
+def write_record(spark: SparkSession, path: str, rows: list[dict]) -> None:
+    """A small file of JSON lines at ``path``, which appears whole or not at all."""
+    folder, name = path.rsplit("/", 1)
+    files, hidden = file_system(spark, f"{folder}/.{name}-{uuid.uuid4().hex[:12]}")
+    out = files.create(hidden)
+    out.write("".join(json.dumps(r, default=str) + "\n" for r in rows).encode())
+    out.close()
+    if not files.rename(hidden, file_system(spark, path)[1]):
+        raise OSError(f"could not write {path}")
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, form: str = "parquet") -> DataFrame:
     """The table at ``path``, empty if the path does not exist yet; any other failure is raised."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).format(form).load(path)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -68,7 +94,7 @@ class SnapshotStore:
         """Make the written versions in ``paths`` the current ones, together."""
         seq = int(time.time() * 1_000_000) if seq is None else int(seq)
         rows = [(seq, tag, name, path) for name, path in paths.items()]
-        self.spark.createDataFrame(rows, _COMMIT).coalesce(1).write.mode("append").parquet(self._commits)
+        write_record(self.spark, f"{self._commits}/{uuid.uuid4().hex}.json", [dict(zip(_COMMIT.names, r, strict=True)) for r in rows])
         if self._cache is not None:
             self._cache.extend(rows)
 
@@ -80,8 +106,25 @@ class SnapshotStore:
         self.commit(tag, paths, seq)
         return paths
 
+    def write_parts(self, table: str, df: DataFrame, tag: str, part: Column, parts: Iterable[int]) -> dict[str, str]:
+        """Write new versions of some parts of ``table``, to be committed together; returns their paths.
+
+        ``part`` numbers the part of a row.  Parts without rows are versions
+        too.  Each part is published on its own, so a run replaces only the
+        parts it changed.
+        """
+        path = f"{self.root}/{table}/v={tag}-{uuid.uuid4().hex[:12]}"
+        df.withColumn(PART_COLUMN, part).write.partitionBy(PART_COLUMN).parquet(path)
+        return {f"{table}/{p}": f"{path}/{PART_COLUMN}={p}" for p in parts}
+
+    def read_parts(self, table: str, schema: T.StructType, parts: Iterable[int]) -> DataFrame:
+        """The latest committed versions of some parts of ``table``; parts without rows have no files."""
+        paths = self.current_paths()
+        wanted = [p for n in parts if (p := paths.get(f"{table}/{n}")) and path_exists(self.spark, p)]
+        return self.spark.read.schema(schema).parquet(*wanted) if wanted else self.spark.createDataFrame([], schema)
+
     def log(self) -> DataFrame:
-        return read_or_empty(self.spark, self._commits, _COMMIT)
+        return read_or_empty(self.spark, self._commits, _COMMIT, "json")
 
     def _entries(self) -> list[tuple]:
         """Commit records, read from storage once per store object.
@@ -143,6 +186,26 @@ def append_load(df: DataFrame, lake_path: str, load_id: str, max_rows_per_file:
     w.partitionBy(LOAD_COLUMN).parquet(lake_path)
 
 
+def append_checked(df: DataFrame, lake_path: str, load_id: str, check: dict[str, Column]) -> dict:
+    """Append ``df`` as load ``load_id`` unless rows in it are bad; returns the checks' results.
+
+    ``check`` names aggregates over ``df``, among them ``bad``, the number of
+    bad rows; a column that says what is wrong with a row is not stored.  They are taken while the load is written aside; a good load
+    then moves into the lake in one step, a bad one never does.  A load that
+    is there already stays as it is.
+    """
+    spark, seen = df.sparkSession, Observation()
+    aside = f"{lake_path}_aside/{load_id}-{uuid.uuid4().hex[:12]}"
+    df.observe(seen, *[c.alias(name) for name, c in check.items()]).drop(PROBLEM_COLUMN).write.parquet(aside)
+    found = seen.get
+    files, target = file_system(spark, f"{lake_path}/{LOAD_COLUMN}={load_id}")
+    if not found["bad"] and not files.exists(target):
+        files.mkdirs(target.getParent())
+        if not files.rename(file_system(spark, aside)[1], target):
+            raise OSError(f"could not append load {load_id}")
+    return found
+
+
 def read_lake(spark: SparkSession, lake_path: str, schema: T.StructType, with_load: bool = False) -> DataFrame:
     """The lake's rows (empty with ``schema`` if nothing was loaded yet)."""
     full = T.StructType(schema.fields + [T.StructField(LOAD_COLUMN, T.StringType())])

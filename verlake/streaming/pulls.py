@@ -17,6 +17,7 @@ its dedup state is per message id.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from datetime import date
 
@@ -26,12 +27,12 @@ from pyspark.sql import functions as F
 from verlake import schemas as S
 from verlake.functions import parse as P
 from verlake.functions.envelope import envelope_payload, envelope_status
-from verlake.operators.merge import merge_latest
-from verlake.operators.normalize import direct_problem, lookback, pulled_on
+from verlake.operators.merge import merge_latest, refresh_history, upsert_current
+from verlake.operators.normalize import direct_problem, pulled_on
 from verlake.plans import direct as DP
 from verlake.plans import lake as LP
-from verlake.plans.publish import LOAD_COLUMN, SnapshotStore, append_load, read_lake
-from verlake.plans.warehouse import run_warehouse_refresh
+from verlake.plans.publish import LOAD_COLUMN, PROBLEM_COLUMN, SnapshotStore, append_checked, append_load, path_exists, read_lake, write_record
+from verlake.plans.warehouse import checked_lake
 
 FAILURES = "failed_pulls"
 _FAILURE_SCHEMA = "pull_date date, error string"
@@ -42,7 +43,7 @@ _FINISHED = "pull_date date, path string"
 
 def finish_pull(spark: SparkSession, landing: str, pull_date: date, path: str) -> None:
     """Announce, once, a pull whose files are all written under ``path``."""
-    spark.createDataFrame([(pull_date, path)], _FINISHED).coalesce(1).write.mode("append").parquet(f"{landing}/finished")
+    write_record(spark, f"{landing}/finished/{pull_date}-{uuid.uuid4().hex[:12]}.json", [{"pull_date": pull_date, "path": path}])
 
 
 def pull_stream(spark: SparkSession, landing: str, pulls_per_batch: int = 1) -> DataFrame:
@@ -50,7 +51,7 @@ def pull_stream(spark: SparkSession, landing: str, pulls_per_batch: int = 1) ->
     return (
         spark.readStream.schema(_FINISHED)
         .option("maxFilesPerTrigger", pulls_per_batch)
-        .parquet(f"{landing}/finished")
+        .json(f"{landing}/finished")
     )
 
 
@@ -156,38 +157,66 @@ def incremental_refresh(
     days: int = 3,
     scope: str = "all",
     stop_after=None,
+    parts: int = 4,
 ) -> SnapshotStore:
     """Lake ingest then warehouse refresh, one pull at a time.
 
     The lake starts empty; ``current`` and ``history`` are the tables before
-    the first pull.  Each
-    pull publishes the new current and history under its date; a pull whose
-    lake run fails is reported and changes nothing.
+    the first pull.  Each pull publishes what it changed under its date; a pull
+    whose lake run fails is reported and changes nothing.
+
+    Both tables are kept in ``parts`` parts by a hash of the id.  After the
+    first pull, which goes over everything, a pull reads and rewrites only the
+    parts its ids are in; read the tables with :func:`warehouse_tables`.  Choose
+    as many parts as a pull has ids, or more, where most parts should be left
+    alone.
     """
     lake = f"{root}/lake"
     store = SnapshotStore(spark, f"{root}/tables")
+    part = F.pmod(F.hash(S.KEY), F.lit(parts))
+    # Built once: the run date and load time come from the rows, so every pull has the same plan.
+    run = F.to_date(S.PULL_TIME)
+    in_window = P.to_timestamp(S.VERSION) >= F.date_sub(run, int(days)).cast("timestamp_ntz")
+    typed = [*LP.lake_columns(LP.default_load_time(run)), LP.lake_problem().alias(PROBLEM_COLUMN)]
+    check = {"bad": F.count(PROBLEM_COLUMN), "parts": F.collect_set(part)}
+    # Rows without a version are added to the history by every refresh, wherever they are.
+    unversioned = [r[0] for r in current.where(F.col(S.VERSION).isNull()).select(part).distinct().collect()]
 
     def apply(pull: DataFrame, d: date) -> None:
         tag = f"{d}"
         if tag in store.committed_tags():
             return
-        if bad := lookback(pulled_on(pull, d), d, days).where(LP.lake_problem().isNotNull()).count():
-            _record_failure(spark, root, d, bad)
+        lid = LP.load_id(d, LP.default_ingested_at(d))
+        found = append_checked(pulled_on(pull, d).where(in_window).select(*typed), lake, lid, check)
+        if found["bad"]:
+            _record_failure(spark, root, d, found["bad"])
             return
-        lid = LP.run_lake_ingest(pull, lake, d, days, LP.default_ingested_at(d))
-        paths = store.current_paths()
-        cur = spark.read.schema(S.CURRENT).parquet(paths["current"]) if "current" in paths else current
-        hist = spark.read.schema(S.HISTORY).parquet(paths["history"]) if "history" in paths else history
         # The current table already holds every earlier load of this lake (ties
         # go to the earlier load), so merging just this load equals merging the
         # whole lake, and a run reads only its own partition.
-        load = read_lake(spark, lake, S.LAKE, with_load=True).where(F.col(LOAD_COLUMN) == lid).drop(LOAD_COLUMN)
-        run_warehouse_refresh(spark, store, load, cur, hist, tag=tag, scope=scope, seq=int(d.strftime("%Y%m%d")))
+        load = spark.read.schema(S.LAKE).parquet(f"{lake}/{LOAD_COLUMN}={lid}")
+        if store.committed_tags():
+            touched = sorted({*found["parts"], *unversioned})
+            old = store.read_parts("current", S.CURRENT, touched), store.read_parts("history", S.HISTORY, touched)
+        else:
+            touched, old = range(parts), (current, history)
+        paths = store.write_parts("current", upsert_current(old[0], checked_lake(load)), tag, part, touched)
+        new_current = store.spark.read.schema(S.CURRENT).parquet(*[p for p in paths.values() if path_exists(spark, p)])
+        paths |= store.write_parts("history", refresh_history(old[1], new_current, scope), tag, part, touched)
+        store.commit(tag, paths, seq=int(d.strftime("%Y%m%d")))
 
     _run(pull_stream(spark, landing), lambda df, _: _per_pull(df, apply), f"{root}/_checkpoint", stop_after)
     return store
 
 
+def warehouse_tables(store: SnapshotStore, current: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The current and history tables as the last pull left them; the given ones if none was applied."""
+    parts = {name.split("/")[1] for name in store.current_paths()}
+    if not parts:
+        return current, history
+    return store.read_parts("current", S.CURRENT, parts), store.read_parts("history", S.HISTORY, parts)
+
+
 # ---------------------------------------------------------------- direct
 
 def incremental_direct_refresh(
@@ -302,8 +331,6 @@ def stream_current_upsert(
         if tag in store.committed_tags():
             return
         cur = latest(store, "current", S.CURRENT, current)
-        from verlake.operators.merge import upsert_current
-
         store.publish(tag, {"current": upsert_current(cur, df)}, seq=batch_id)
 
     _run(stream, handler, f"{root}/_checkpoint", stop_after)
