@@ -301,6 +301,37 @@ def lake_backfill(spark: SparkSession, tables_dir: str, first: date | None = Non
     return read_lake(spark, lake_path, S.LAKE)
 
 
+def lake_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lake rows added for incident versions that landed in some pull but never reached the lake."""
+    feed = _feed(spark, tables_dir)
+    ingested_at = params.run_time(params.latest_pull_date(feed))
+    root = fresh_dir(spark, "gap_fill")
+    LP.run_lake_gap_fill(feed, table(spark, tables_dir, "lake_incidents"), f"{root}/lake", f"{root}/quarantine", ingested_at)
+    return read_lake(spark, f"{root}/lake", S.LAKE)
+
+
+def table_version_cleanup(spark: SparkSession, tables_dir: str, keep: int = 3) -> DataFrame:
+    """The versions of the current table that weekly merges of the lake publish, and which a cleanup keeps."""
+    lake = table(spark, tables_dir, "lake_incidents")
+    store = SnapshotStore(spark, fresh_dir(spark, "versions"))
+    week = F.date_trunc("week", F.col(S.LOAD_TIME)).cast("timestamp_ntz")
+    weeks = sorted(r[0] for r in lake.select(week).distinct().collect())
+    versions, current = [], K.columns_of(table(spark, tables_dir, "incident_current"), S.BUSINESS_COLUMNS)
+    for number, start in enumerate([None, *weeks]):
+        if start:
+            current = M.upsert_current(current, lake.where(week == P.ts_literal(start)))
+        path = store.publish(f"{number}", {"current": current}, seq=number)["current"]
+        current = spark.read.schema(S.CURRENT).parquet(path)
+        held = current.agg(F.count("*"), F.count_distinct(S.KEY), F.max(S.VERSION)).first()
+        versions.append((number, path, *held))
+    store.remove_old_versions("current", keep)
+    kept = store.versions("current")
+    return spark.createDataFrame(
+        [(number, rows, ids, newest, path in kept) for number, path, rows, ids, newest in versions],
+        "version int, row_count bigint, ids bigint, newest timestamp_ntz, kept boolean",
+    )
+
+
 def push_triggered_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decide the run each push message triggers, apply the runs, report per delivery.
 

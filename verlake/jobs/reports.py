@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from verlake import schemas as S
+from verlake.operators import near_repeat, revisions
 from verlake.operators import reports as R
+from verlake.operators.keys import latest_per_key
 from verlake.sources.feed import read_feed, table
 
 # Share of all landed rows above which an id counts as hot.
@@ -105,3 +108,15 @@ def approx_distinct_ids_per_pull(spark: SparkSession, tables_dir: str) -> DataFr
 def approx_update_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate p50/p90/p99 of hours from incident to each version's update, per crime type."""
     return R.update_delay_quantiles(table(spark, tables_dir, "incident_history"))
+
+
+def near_repeat_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of incidents of one crime type close in place and time, against the number expected by chance."""
+    current = table(spark, tables_dir, "incident_current").select(S.KEY, S.VERSION, "primary_type", "date", "x_coordinate", "y_coordinate")
+    located = latest_per_key(current, S.KEY, S.VERSION).where("x_coordinate != 0 and y_coordinate != 0")
+    return near_repeat.near_repeat_pairs(located, S.KEY, "primary_type", "x_coordinate", "y_coordinate", "date")
+
+
+def weekly_count_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incident and arrest counts per week and crime type as first reported and as known now."""
+    return revisions.weekly_count_revisions(table(spark, tables_dir, "lake_incidents"))

@@ -58,7 +58,7 @@ def write_record(spark: SparkSession, path: str, rows: list[dict]) -> None:
         raise OSError(f"could not write {path}")
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, form: str = "parquet") -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str, form: str = "parquet") -> DataFrame:
     """The table at ``path``, empty if the path does not exist yet; any other failure is raised."""
     try:
         return spark.read.schema(schema).format(form).load(path)
@@ -75,6 +75,7 @@ class SnapshotStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._cache: list[tuple] | None = None
+        self._written: dict[str, str] = {}
 
     @property
     def _commits(self) -> str:
@@ -87,6 +88,7 @@ class SnapshotStore:
         version that is published or being read.
         """
         path = f"{self.root}/{table}/v={tag}-{uuid.uuid4().hex[:12]}"
+        self._written[path] = table
         df.write.parquet(path)
         return path
 
@@ -123,6 +125,30 @@ class SnapshotStore:
         wanted = [p for n in parts if (p := paths.get(f"{table}/{n}")) and path_exists(self.spark, p)]
         return self.spark.read.schema(schema).parquet(*wanted) if wanted else self.spark.createDataFrame([], schema)
 
+    def versions(self, table: str) -> list[str]:
+        """Paths of the committed versions of ``table`` that are still readable, oldest first."""
+        removed = {r["path"] for r in read_or_empty(self.spark, f"{self.root}/_removed", "path string", "json").collect()}
+        return [path for _, _, name, path in sorted(self._entries()) if name == table and path not in removed]
+
+    def remove_old_versions(self, table: str, keep: int = 3) -> list[str]:
+        """Delete all but the newest ``keep`` versions of ``table`` written through this object; returns their paths.
+
+        What failed or unfinished writes left behind goes too; call it when no
+        write to the table is under way.  The newest version always stays.
+        Versions are first recorded as removed, so that an interrupted run
+        leaves none that looks readable but is not.  Folders written by
+        earlier runs are never touched.
+        """
+        kept = self.versions(table)[-max(1, keep):]
+        old = [path for path, name in self._written.items() if name == table and path not in kept]
+        if old:
+            write_record(self.spark, f"{self.root}/_removed/{uuid.uuid4().hex}.json", [{"path": path} for path in old])
+        for path in old:
+            files, where = file_system(self.spark, path)
+            files.delete(where, True)
+            del self._written[path]
+        return old
+
     def log(self) -> DataFrame:
         return read_or_empty(self.spark, self._commits, _COMMIT, "json")
 
