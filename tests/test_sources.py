@@ -3,12 +3,13 @@
 import json
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from verlake import schemas as S
 from verlake.plans.publish import append_load, read_lake
 from verlake.sources.feed import read_feed
-from verlake.sources.paged import read_pages
+from verlake.sources.paged import _pages, read_pages
 
 
 def _record(i, **extra):
@@ -44,14 +45,21 @@ def test_json_lines_and_arrays(spark, tmp_path):
     assert read_feed(spark, str(empty), fmt="json").count() == 0
 
 
-def test_paged_source_same_rows_for_any_page_size(spark, tables_dir):
-    path = os.path.join(tables_dir, "feed_records.parquet")
+def test_a_page_is_a_row_group_and_old_ones_are_skipped(spark, tables_dir, tmp_path):
     since = "2024-04-20 00:00:00"
-    want = spark.read.parquet(path).where(F.col("updated_on").try_cast("timestamp_ntz") >= F.lit(since).cast("timestamp_ntz"))
-    for size in (7, 100, 100000):
-        got = read_pages(spark, path, since=since, page_size=size)
-        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    assert read_pages(spark, path, since=since, page_size=100).rdd.getNumPartitions() >= 2
+    table = pq.read_table(os.path.join(tables_dir, "feed_records.parquet")).sort_by("updated_on")
+    files = [str(tmp_path / f"{size}.parquet") for size in (50, 300, 100_000)]
+    for path, size in zip(files, (50, 300, 100_000), strict=True):
+        pq.write_table(table, path, row_group_size=size)
+        rows = spark.read.schema(S.LANDED_RECORD).parquet(path)
+        want = rows.where(F.col("updated_on").try_cast("timestamp_ntz") >= F.lit(since).cast("timestamp_ntz"))
+        for where in (path, f"file://{path}"):
+            got = read_pages(spark, where, since=since)
+            assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    pages = [len(_pages(path, bound)) for path in files for bound in (None, since)]
+    assert pages[0] == -(-table.num_rows // 50) > 2 * pages[1] and pages[4:] == [1, 1]
+    assert read_pages(spark, files[0]).rdd.getNumPartitions() == pages[0]
+    assert read_pages(spark, files[0], since="2999-01-01").count() == 0
 
 
 def test_append_load_chunks_and_replays(spark, tmp_path):
@@ -73,7 +81,7 @@ def test_paged_source_takes_pushed_text_filters(spark, tables_dir):
     register(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     try:
-        df = spark.read.format("feed_pages").option("path", path).option("pageSize", "50").option("pushdown", "true").load()
+        df = spark.read.format("feed_pages").option("path", path).option("pushdown", "true").load()
         got = df.where(F.col("updated_on") >= "2024-04-20")
         want = spark.read.parquet(path).where(F.col("updated_on") >= "2024-04-20")
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -55,7 +55,7 @@ def feed_paged_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     as_of = params.latest_pull_date(feed)
     bound = P.midnight_days_before(as_of, 8)
     since = spark.range(1).select(bound.cast("string")).first()[0]
-    return read_pages(spark, f"{tables_dir.rstrip('/')}/feed_records.parquet", since=since, page_size=4096)
+    return read_pages(spark, f"{tables_dir.rstrip('/')}/feed_records.parquet", since=since)
 
 
 def lookback_filter(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -81,15 +81,15 @@ class SnapshotStore:
     def _commits(self) -> str:
         return f"{self.root}/_commits"
 
-    def write(self, table: str, df: DataFrame, tag: str) -> str:
-        """Write ``df`` as a version of ``table`` for ``tag`` (not yet visible).
+    def write(self, table: str, df: DataFrame, tag: str, max_rows_per_file: int = 0) -> str:
+        """Write ``df`` as a version of ``table`` for ``tag`` (not yet visible), in files of at most so many rows (0: any).
 
         Every write has a folder of its own, so a repeated run never touches a
         version that is published or being read.
         """
         path = f"{self.root}/{table}/v={tag}-{uuid.uuid4().hex[:12]}"
         self._written[path] = table
-        df.write.parquet(path)
+        df.write.option("maxRecordsPerFile", max_rows_per_file).parquet(path)
         return path
 
     def commit(self, tag: str, paths: dict[str, str], seq: int | None = None) -> None:

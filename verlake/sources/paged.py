@@ -1,17 +1,20 @@
 """A paged feed as a partitioned Spark source.
 
 The public feed serves records page by page and evaluates a lower bound on
-``updated_on`` itself.  This source behaves the same way over landed
-Parquet pages: every page is one input partition, read on an executor, and
-the ``since`` bound is applied inside the partition before any row reaches
-Spark.  Rows whose version text the reader cannot read are passed on, and
-the exact bound is applied again in Spark, so the result equals reading
-everything and filtering with Spark's own timestamp parsing.
+``updated_on`` itself.  This source behaves the same way over landed Parquet
+files, on any storage whose address pyarrow knows (local paths, ``file:``,
+``s3:``, ``gs:``, ``hdfs:``).  A page is a row group: each is one input
+partition and read once, on an executor.  Pages whose newest version is older
+than the ``since`` bound are skipped by their statistics; in the others the
+bound is applied before any row reaches Spark.  Rows whose version text the
+reader cannot read are passed on, and the exact bound is applied again in
+Spark, so the result equals reading everything and filtering with Spark's own
+timestamp parsing.
 
 Usage::
 
     from verlake.sources.paged import read_pages
-    df = read_pages(spark, "/landing/feed.parquet", since="2024-03-05", page_size=10_000)
+    df = read_pages(spark, "/landing/feed.parquet", since="2024-03-05")
 """
 
 from __future__ import annotations
@@ -27,29 +30,34 @@ from verlake.functions import parse as P
 
 @dataclass
 class Page(InputPartition):
+    """A row group of a file; none if ``row_group`` is negative."""
+
     file: str
     row_group: int
-    start: int
-    length: int
 
 
-def _files(path: str) -> list[str]:
-    import pyarrow.dataset as ds
+def _storage(path: str):
+    """The file system of ``path``, and the path within it."""
+    from pyarrow import fs
 
-    return sorted(ds.dataset(path, format="parquet").files)
+    if path.startswith("file:"):
+        path = "/" + path[len("file:"):].lstrip("/")
+    return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
 
 
-def _pages(path: str, page_size: int) -> list:
-    import pyarrow.parquet as pq
+def _pages(path: str, since: str | None) -> list[Page]:
+    """The pages of all files under ``path`` that may hold versions from ``since`` on."""
+    import pyarrow.dataset as ds
 
+    files, where = _storage(path)
     pages = []
-    for f in _files(path):
-        meta = pq.ParquetFile(f).metadata
-        for rg in range(meta.num_row_groups):
-            n = meta.row_group(rg).num_rows
-            for start in range(0, n, page_size):
-                pages.append(Page(f, rg, start, min(page_size, n - start)))
-    return pages or [Page("", -1, 0, 0)]
+    for fragment in sorted(ds.dataset(where, format="parquet", filesystem=files).get_fragments(), key=lambda f: f.path):
+        for group in fragment.row_groups:
+            bounds = (group.statistics or {}).get(S.VERSION)
+            # Dates written year first compare as text; a page with any other text is read.
+            if since is None or not bounds or bounds["min"] < "1" or bounds["max"][:10] >= since[:10]:
+                pages.append(Page(fragment.path, group.id))
+    return pages or [Page("", -1)]
 
 
 _COMPARE = {
@@ -61,7 +69,7 @@ _COMPARE = {
 }
 
 
-def _read_page(partition: "Page", since, text_bounds):
+def _read_page(path: str, partition: Page, since, text_bounds):
     import pandas as pd
     import pyarrow as pa
     import pyarrow.compute as pc
@@ -70,8 +78,7 @@ def _read_page(partition: "Page", since, text_bounds):
     if partition.row_group < 0:
         return
     names = [f.name for f in S.LANDED_RECORD.fields]
-    t = pq.ParquetFile(partition.file).read_row_group(partition.row_group, columns=names)
-    t = t.slice(partition.start, partition.length)
+    t = pq.ParquetFile(partition.file, filesystem=_storage(path)[0]).read_row_group(partition.row_group, columns=names)
     if since is not None:
         text = t.column("updated_on").to_pandas()
         parsed = pd.to_datetime(text, format="ISO8601", errors="coerce")
@@ -91,15 +98,14 @@ _PUSHABLE = ("GreaterThanOrEqual", "GreaterThan", "LessThan", "LessThanOrEqual",
 class FeedPagesReader(DataSourceReader):
     def __init__(self, options: dict):
         self.path = options["path"]
-        self.page_size = int(options.get("pageSize", "50000"))
         self.since = options.get("since")
         self.text_bounds: list[tuple[str, str, str]] = []
 
     def partitions(self):
-        return _pages(self.path, self.page_size)
+        return _pages(self.path, self.since)
 
-    def read(self, partition: "Page"):
-        yield from _read_page(partition, self.since, self.text_bounds)
+    def read(self, partition: Page):
+        yield from _read_page(self.path, partition, self.since, self.text_bounds)
 
 
 class FeedPagesPushdownReader(FeedPagesReader):
@@ -122,8 +128,9 @@ class FeedPagesPushdownReader(FeedPagesReader):
             else:
                 yield f
 
+
 class FeedPagesSource(DataSource):
-    """``spark.read.format("feed_pages")``: options ``path``, ``pageSize``, ``since``.
+    """``spark.read.format("feed_pages")``: options ``path`` and ``since``.
 
     With ``pushdown=true`` (and ``spark.sql.python.filterPushdown.enabled``
     set) comparisons of text columns with text values are evaluated in each
@@ -150,10 +157,10 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(FeedPagesSource)
 
 
-def read_pages(spark: SparkSession, path: str, since=None, page_size: int = 50_000) -> DataFrame:
+def read_pages(spark: SparkSession, path: str, since=None) -> DataFrame:
     """Read landed feed pages, one partition per page, bound applied at the source."""
     register(spark)
-    r = spark.read.format("feed_pages").option("path", path).option("pageSize", str(page_size))
+    r = spark.read.format("feed_pages").option("path", path)
     if since is not None:
         r = r.option("since", str(since))
     df = r.load()
