@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from verlake.llm import lines, links, mixing, ngrams, topk, vectors
 
@@ -100,6 +101,29 @@ def test_repeated_lines_equal_brute_force(spark, texts):
     assert got.columns == frame.columns and {r["doc_id"]: r["text"] for r in got.collect()} == want
 
 
+def test_added_names_do_not_clash(spark):
+    docs = spark.createDataFrame([(1, "same line here\nother words", 5, "a"), (2, "same line here\nlast", 6, "b")], "doc_id long, text string, doc long, lines string")
+    docs = docs.withColumns({"left": F.lit(1), "row": F.lit(2), "copies": F.lit(3), "taken": F.lit(4), "source": F.lit("x")})
+    got = lines.remove_repeated_lines(docs)
+    assert got.columns == docs.columns and {r["doc_id"]: (r["text"], r["doc"], r["left"]) for r in got.collect()} == {1: ("same line here\nother words", 5, 1), 2: ("last", 6, 1)}
+    mixed = mixing.mixed_documents(docs, share=2.0)
+    assert mixed.columns == docs.columns and mixed.count() == 4
+
+
+def test_many_repeated_lines_in_one_text(spark):
+    docs = spark.createDataFrame([(1, "the same line\n" * 60_000 + "end")], "doc_id long, text string")
+    assert lines.remove_repeated_lines(docs).first()["text"] == "the same line\nend"
+
+
+def test_signatures_bound_the_difference():
+    random.seed(5)
+    for _ in range(200):
+        a, b = ({random.getrandbits(40) for _ in range(random.randint(1, 60))} for _ in range(2))
+        b |= set(random.sample(sorted(a), len(a) // 2))
+        x, y = lines._signatures(np.array([*a, *b], np.uint64), np.array([0, len(a), len(a) + len(b)])).tolist()
+        assert ((x ^ y) & 0xFFFFFFFF).bit_count() <= len(a ^ b)
+
+
 def test_a_common_line_does_not_meet_in_one_task(spark):
     docs = spark.createDataFrame([(k, "one very common line of text") for k in range(1000)], "doc long, text string").coalesce(1)
     tokens = lines._tokens(docs, lines._token_rarity(docs), 0.8)

@@ -5,7 +5,8 @@ token, made of all its words.  All lines order their
 tokens alike, rare ones first.  Two lines as similar as the threshold
 then share a token among the first few of each (the prefix filter); sizes and
 token positions rule out most pairs that do (the length and positional
-filters); the rest are compared in full.  The later line of a similar pair is
+filters), and so do short signatures that differ in more bits than the sets
+may in tokens; the rest are compared in full.  The later line of a similar pair is
 removed.
 
 Most lines that have an earlier match are like the first line that shares a
@@ -17,11 +18,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from verlake.llm.batches import BitTable, hashed_words, map_batches, mixed, saved, shingles, sorted_unique, text_slices
+from verlake.session import ship_package
 
 #: Words in a token; a line with fewer is one token.
 WIDTH = 5
@@ -89,8 +93,13 @@ def line_sets(texts: pa.Array, rarity: np.ndarray) -> Iterator[tuple[np.ndarray,
         yield row[a : a + n], line[a : a + n], cuts, whole & np.uint64((1 << 46) - 1), _set_hashes(token[some], of[some] - a, np.diff(cuts))
 
 
+def _signatures(token: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """32 bits for each set, each the parity of its tokens there: sets that differ in n tokens differ in n bits at most."""
+    return np.bitwise_xor.reduceat(np.uint32(1) << (token & np.uint64(31)).astype(np.uint32), cuts[:-1]).view(np.int32)
+
+
 def _tokens(docs: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
-    """A row for each prefix token of each line: token, doc, line, size, place.
+    """A row for each prefix token of each line: token, doc, line, size, place, bits (the line's signature).
 
     One more row, at place -1, has the hash of the whole set as its token, by
     which equal lines meet.  Of equal lines read together only the first has
@@ -113,9 +122,10 @@ def _tokens(docs: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
                 of = np.concatenate([again, keep, rare])
                 place = np.concatenate([np.full(len(again), -2), np.full(len(keep), -1), within])
                 key = np.concatenate([_key(doc[row[again]], line[again]), whole[keep], token[cuts[rare] + within]]).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(doc[row[of]]), *(pa.array(x, pa.int32()) for x in (line[of], size[of], place))], ["token", "doc", "line", "size", "place"])
+                bits = np.where(place < 0, 0, _signatures(token, cuts)[of])
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(doc[row[of]]), *(pa.array(x, pa.int32()) for x in (line[of], size[of], place, bits))], ["token", "doc", "line", "size", "place", "bits"])
 
-    return map_batches(docs, work, "token long, doc long, line int, size int, place int")
+    return map_batches(docs, work, "token long, doc long, line int, size int, place int, bits int")
 
 
 def _first_matches(tokens: DataFrame) -> DataFrame:
@@ -124,7 +134,7 @@ def _first_matches(tokens: DataFrame) -> DataFrame:
     Spark sorts the rows by token, spilling where needed; tasks then read them
     as a stream and keep only the current token's first row in memory.
     """
-    columns = ["doc", "line", "size", "place"]
+    columns = ["doc", "line", "size", "place", "bits"]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head = None
@@ -142,7 +152,7 @@ def _first_matches(tokens: DataFrame) -> DataFrame:
             head = part.slice(int(first[-1]), 1)
 
     ordered = tokens.repartition("token").sortWithinPartitions("token", F.least("place", F.lit(0)), "doc", "line")
-    names = "doc long, line int, size int, place int"
+    names = "doc long, line int, size int, place int, bits int"
     return map_batches(ordered, work, f"token long, {names}, " + ", ".join(f"first_{x}" for x in names.split(", ")))
 
 
@@ -207,10 +217,16 @@ def _matched(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return map_batches(both.select("doc", "line", "tokens", "first_tokens"), work, "doc long, line int").distinct()
 
 
-def _possible(size: Column, place: Column, first_size: Column, first_place: Column, threshold: float) -> Column:
-    """Length and positional filters, for sets whose first common token stands at these places."""
+def _possible(threshold: float) -> Column:
+    """Length, positional and signature filters, for rows whose sets have their first common token at these places."""
+    size, place, bits, first_size, first_place, first_bits = (F.col(f"{x}{c}") for x in ("", "first_") for c in ("size", "place", "bits"))
     needed = (size + first_size) * F.lit(threshold / (1 + threshold)) - 1e-9
-    return (F.least(size, first_size) >= F.greatest(size, first_size) * threshold - 1e-9) & (F.least(size - place, first_size - first_place) >= needed)
+    return (
+        (F.least(size, first_size) >= F.greatest(size, first_size) * threshold - 1e-9)
+        & (F.least(size - place, first_size - first_place) >= needed)
+        # As long without its sign, whose bits would count too.
+        & (F.bit_count(bits.bitwiseXOR(first_bits).cast("long").bitwiseAND(F.lit(0xFFFFFFFF))) <= size + first_size - 2 * needed)
+    )
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -223,19 +239,29 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     met = saved(spark, _first_matches(_tokens(docs, rarity, threshold)), "line-tokens")
     equal = saved(spark, met.where("place < 0").select("doc", "line").distinct(), "equal-lines")
     near = saved(spark, met.where("place >= 0").join(equal, ["doc", "line"], "left_anti"), "near-lines")
-    wanted = near.select("doc", "line").union(near.select("first_doc", "first_line")).distinct()
-    sets = saved(spark, _full_sets(docs, rarity, wanted), "line-sets")
 
-    column = lambda *names: [F.col(n) for n in names]
-    pairs = near.where(_possible(*column("size", "place", "first_size", "first_place"), threshold)).select("doc", "line", "first_doc", "first_line").distinct()
-    matched = saved(spark, _matched(pairs, sets, threshold), "matched-lines")
+    def compared(pairs: DataFrame) -> DataFrame:
+        pairs = saved(spark, pairs.where(_possible(threshold)).select("doc", "line", "first_doc", "first_line").distinct(), "line-pairs")
+        wanted = pairs.select("doc", "line").union(pairs.select("first_doc", "first_line")).distinct()
+        # Without pairs there is no text to read again.
+        return saved(spark, _matched(pairs, saved(spark, _full_sets(docs, rarity, wanted), "line-sets"), threshold), "matched-lines") if pairs.take(1) else equal.where("false")
 
+    matched = compared(near)
     # Lines unlike every first line are compared with the other earlier lines they share a token with.
-    rest = near.join(matched, ["doc", "line"], "left_anti").select("token", "doc", "line", "size", "place")
-    others = near.select("token", *[F.col(c).alias(f"first_{c}") for c in ("doc", "line", "size", "place")])
+    rest = near.join(matched, ["doc", "line"], "left_anti").select("token", "doc", "line", "size", "place", "bits")
+    others = near.select("token", *[F.col(c).alias(f"first_{c}") for c in ("doc", "line", "size", "place", "bits")])
     earlier = F.struct("first_doc", "first_line") < F.struct("doc", "line")
-    pairs = rest.join(others, "token").where(earlier & _possible(*column("size", "place", "first_size", "first_place"), threshold))
-    return equal.union(matched).union(_matched(pairs.select("doc", "line", "first_doc", "first_line").distinct(), sets, threshold))
+    return equal.union(matched).union(compared(rest.join(others, "token").where(earlier)))
+
+
+@F.pandas_udf(StringType())
+def _without(text: pd.Series, gone: pd.Series) -> pd.Series:
+    """Texts without the lines of these numbers."""
+    def cut(text: str, gone: np.ndarray) -> str:
+        left = set(gone.tolist())
+        return "\n".join(line for k, line in enumerate(text.split("\n")) if k not in left)
+
+    return pd.Series([None if t is None else cut(t, g) for t, g in zip(text, gone, strict=True)], dtype=object)
 
 
 def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, drop_empty: bool = False, key: str = "doc_id") -> DataFrame:
@@ -254,12 +280,14 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, drop_empty: b
     spark = docs.sparkSession
     texts = docs.select(docs[key].cast("long").alias("doc"), docs["text"].cast("string").alias("text")).where("doc is not null and text is not null")
     gone = saved(spark, repeated_lines(texts, threshold), "repeated-lines")
-    gone = gone.groupBy(F.col("doc").alias("gone_doc")).agg(F.collect_set("line").alias("gone_lines"))
-    parts = F.split(docs["text"], "\n", -1)
-    left = F.array_join(F.filter(parts, lambda _, i: ~F.array_contains("gone_lines", i)), "\n")
-    text = F.when(F.col("gone_lines").isNull(), docs["text"]).otherwise(left)
-    joined = docs.join(gone, docs[key].cast("long") == F.col("gone_doc"), "left").withColumn("left_text", text)
+    gone = gone.groupBy("doc").agg(F.collect_set("line").alias("lines"))
+    # Only texts that lose a line go through Python; the row as one column keeps its names apart.
+    joined = docs.select(F.struct("*").alias("row"), docs[key].cast("long").alias("doc")).join(gone, "doc", "left")
+    hit = F.col("lines").isNotNull()
+    ship_package(spark)
+    joined = joined.withColumn("left", _without(F.when(hit, F.col("row.text").cast("string")), F.col("lines")))
     if drop_empty:
-        joined = joined.where(F.col("gone_lines").isNull() | F.col("left_text").rlike(r"\S"))
-    changed = {"text": F.col("left_text"), "n_chars": F.when(F.col("gone_lines").isNull(), docs["n_chars"]).otherwise(F.length("left_text")).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {"text": F.col("left_text")}
-    return joined.select([changed[c].alias(c) if c in changed else docs[c] for c in docs.columns])
+        joined = joined.where(~hit | F.col("left").rlike(r"\S"))
+    changed = {"text": F.col("left"), "n_chars": F.length("left")}
+    kept = lambda f: F.col("row")[f.name]
+    return joined.select([F.when(hit, changed[f.name].cast(f.dataType)).otherwise(kept(f)).alias(f.name) if f.name in changed else kept(f).alias(f.name) for f in docs.schema])

@@ -95,5 +95,8 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     Rows that share a doc_id, or have none, are each taken as often as the one
     among them that the mix takes most.
     """
-    copies = mix_sources(docs, **options).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("taken_copies"))
-    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["taken_id"])).withColumn("taken_copy", F.explode(F.sequence(F.lit(1), "taken_copies"))).select([docs[c] for c in docs.columns])
+    copies = mix_sources(docs, **options).where("copies > 0").groupBy(F.col("doc_id").alias("taken")).agg(F.max("copies").alias("copies"))
+    # The row as one column keeps its names apart from those added here.
+    rows = docs.select(docs["doc_id"].alias("id"), F.struct("*").alias("row"))
+    taken = rows.join(copies, F.col("id").eqNullSafe(F.col("taken")))
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
