@@ -18,7 +18,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -254,14 +253,13 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     return equal.union(matched).union(compared(rest.join(others, "token").where(earlier)))
 
 
-@F.pandas_udf(StringType())
-def _without(text: pd.Series, gone: pd.Series) -> pd.Series:
-    """Texts without the lines of these numbers."""
-    def cut(text: str, gone: np.ndarray) -> str:
-        left = set(gone.tolist())
-        return "\n".join(line for k, line in enumerate(text.split("\n")) if k not in left)
+@F.arrow_udf(StringType())
+def _without(text: pa.Array, gone: pa.Array) -> pa.Array:
+    """Texts without the lines of these numbers; null stays null."""
+    def cut(text: str, gone: set[int]) -> str:
+        return "\n".join(line for k, line in enumerate(text.split("\n")) if k not in gone)
 
-    return pd.Series([None if t is None else cut(t, g) for t, g in zip(text, gone, strict=True)], dtype=object)
+    return pa.array([None if t is None else cut(t, set(g)) for t, g in zip(text.to_pylist(), gone.to_pylist(), strict=True)], pa.string())
 
 
 def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, drop_empty: bool = False, key: str = "doc_id") -> DataFrame:
