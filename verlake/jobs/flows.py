@@ -22,6 +22,7 @@ from verlake.operators import merge as M
 from verlake.operators import normalize as N
 from verlake.operators import keys as K
 from verlake.plans import direct as DP
+from verlake.plans import history_load as HP
 from verlake.plans import lake as LP
 from verlake.plans import warehouse as WP
 from verlake.plans.publish import SnapshotStore, read_lake
@@ -229,6 +230,11 @@ def direct_refresh_with_quarantine(spark: SparkSession, tables_dir: str) -> Data
     return read_lake(spark, f"{root}/quarantine", S.QUARANTINE)
 
 
+def direct_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The direct history loaded for the first time, from every landed pull."""
+    return HP.load_history(_feed(spark, tables_dir), fresh_dir(spark, "direct_load"))
+
+
 def _batch(spark: SparkSession, tables_dir: str):
     feed, history, as_of = _direct_inputs(spark, tables_dir)
     batch = D.newest_per_id(DP.direct_batch(feed, as_of, DIRECT_DAYS, strict=False))

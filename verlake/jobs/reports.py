@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from verlake import schemas as S
-from verlake.operators import near_repeat, revisions
+from verlake.operators import clearance, hotspots, near_repeat, nowcast, revisions
 from verlake.operators import reports as R
 from verlake.operators.keys import latest_per_key
 from verlake.sources.feed import read_feed, table
@@ -110,13 +110,32 @@ def approx_update_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataF
     return R.update_delay_quantiles(table(spark, tables_dir, "incident_history"))
 
 
+def _located(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest row of each incident whose place is known, with the columns that maps need."""
+    current = table(spark, tables_dir, "incident_current").select(S.KEY, S.VERSION, "primary_type", "date", "x_coordinate", "y_coordinate")
+    return latest_per_key(current, S.KEY, S.VERSION).where("x_coordinate != 0 and y_coordinate != 0")
+
+
 def near_repeat_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of incidents of one crime type close in place and time, against the number expected by chance."""
-    current = table(spark, tables_dir, "incident_current").select(S.KEY, S.VERSION, "primary_type", "date", "x_coordinate", "y_coordinate")
-    located = latest_per_key(current, S.KEY, S.VERSION).where("x_coordinate != 0 and y_coordinate != 0")
-    return near_repeat.near_repeat_pairs(located, S.KEY, "primary_type", "x_coordinate", "y_coordinate", "date")
+    return near_repeat.near_repeat_pairs(_located(spark, tables_dir), S.KEY, "primary_type", "x_coordinate", "y_coordinate", "date")
 
 
 def weekly_count_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incident and arrest counts per week and crime type as first reported and as known now."""
     return revisions.weekly_count_revisions(table(spark, tables_dir, "lake_incidents"))
+
+
+def clearance_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of incidents cleared by an arrest within so many days, per crime type (Kaplan-Meier)."""
+    return clearance.clearance_curves(table(spark, tables_dir, "arrest_history"))
+
+
+def incident_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grid cells where incidents of a crime type cluster, with their Getis-Ord scores."""
+    return hotspots.hotspots(_located(spark, tables_dir), "primary_type", "x_coordinate", "y_coordinate")
+
+
+def recent_count_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents of each of the last 28 days: reported so far, and estimated in the end."""
+    return nowcast.recent_count_estimate(table(spark, tables_dir, "lake_incidents"))
