@@ -1,4 +1,4 @@
-WITH p AS (SELECT (SELECT max(pd) FROM (SELECT CAST(pulled_at AS DATE) AS pd, count(*) FILTER (WHERE try_cast(updated_on AS TIMESTAMP) >= CAST(pulled_at AS DATE) - INTERVAL 2 DAY AND (CASE WHEN id IS NULL OR NOT regexp_full_match(id, '[+-]?[0-9]+') THEN 'missing_key' WHEN year IS NULL OR NOT regexp_full_match(year, '[+-]?[0-9]+') THEN 'bad_year' END) IS NOT NULL) AS bad FROM feed_records GROUP BY 1) WHERE bad = 0) AS as_of),
+WITH p AS (SELECT coalesce((SELECT max(pd) FROM (SELECT CAST(pulled_at AS DATE) AS pd, count(*) FILTER (WHERE try_cast(updated_on AS TIMESTAMP) >= CAST(pulled_at AS DATE) - INTERVAL 2 DAY AND (CASE WHEN id IS NULL OR NOT regexp_full_match(id, '[+-]?[0-9]+') THEN 'missing_key' WHEN year IS NULL OR NOT regexp_full_match(year, '[+-]?[0-9]+') THEN 'bad_year' END) IS NOT NULL) AS bad FROM feed_records GROUP BY 1) WHERE bad = 0), (SELECT max(CAST(pulled_at AS DATE)) FROM feed_records)) AS as_of),
 w AS (SELECT f.* FROM feed_records f, p
       WHERE (CASE WHEN f.id IS NULL OR NOT regexp_full_match(f.id, '[+-]?[0-9]+') THEN 'missing_key' WHEN f.year IS NULL OR NOT regexp_full_match(f.year, '[+-]?[0-9]+') THEN 'bad_year' END) IS NULL AND CAST(f.pulled_at AS DATE) = p.as_of AND try_cast(f.updated_on AS TIMESTAMP) >= p.as_of - INTERVAL 2 DAY),
 b AS (SELECT CASE WHEN regexp_full_match(id, '[+-]?[0-9]+') THEN try_cast(id AS BIGINT) END AS id,

@@ -3,7 +3,8 @@
 A daily job normally runs for today's pull.  When a job is run over stored
 tables instead, its run date is taken from the tables: the latest landed
 pull, or the latest pull whose window passes the flow's validation (a
-fail-fast run over a pull with a bad row would only fail).  Each helper is
+fail-fast run over a pull with a bad row would only fail, and does if there
+is no other pull).  Each helper is
 one small aggregate whose single result row comes back to the Spark driver.
 """
 
@@ -32,14 +33,18 @@ def pull_dates(feed: DataFrame) -> DataFrame:
     return feed.select(F.to_date(S.PULL_TIME).alias("pull_date")).distinct()
 
 
-def latest_clean_pull(feed: DataFrame, days: int, problem: Column) -> date:
-    """Latest pull date whose ``days``-day window has no row with a problem."""
+def _latest_without(feed: DataFrame, days: int, problem: Column) -> date | None:
     run = F.to_date(S.PULL_TIME)
     in_window = P.to_timestamp("updated_on") >= F.date_sub(run, int(days)).cast("timestamp_ntz")
     per_date = feed.groupBy(run.alias("pull_date")).agg(
         F.count_if(F.coalesce(in_window, F.lit(False)) & problem.isNotNull()).alias("bad")
     )
-    d = per_date.where(F.col("bad") == 0).agg(F.max("pull_date")).first()[0]
+    return per_date.where(F.col("bad") == 0).agg(F.max("pull_date")).first()[0]
+
+
+def latest_clean_pull(feed: DataFrame, days: int, problem: Column) -> date:
+    """Latest pull date whose ``days``-day window has no row with a problem."""
+    d = _latest_without(feed, days, problem)
     if d is None:
         raise ValueError("no pull passes validation")
     return d
@@ -55,6 +60,14 @@ def latest_clean_direct_pull(feed: DataFrame, days: int = 2) -> date:
     return latest_clean_pull(feed, days, direct_problem())
 
 
+def latest_direct_pull(feed: DataFrame, days: int = 2) -> date:
+    """As ``latest_clean_direct_pull``, or the latest pull of all if every pull has a bad row.
+
+    For jobs that leave bad rows out.  A large feed has a bad row in every pull.
+    """
+    return _latest_without(feed, days, direct_problem()) or latest_pull_date(feed)
+
+
 def run_time(as_of: date, hour: int = 21, minute: int = 30) -> datetime:
     """The run date at the given time of day (21:30 by default)."""
     return datetime.combine(as_of, datetime.min.time()).replace(hour=hour, minute=minute)
