@@ -1,12 +1,15 @@
 """Near-duplicate, search and mixing operators against brute force on rows built here."""
 
 import random
+import re
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from verlake.llm import lines, links, mixing, ngrams, topk, vectors
+from verlake.llm.batches import STEP_CONF, BitTable, mixed, saved
 
 
 def grams(words, width=5):
@@ -194,3 +197,25 @@ def test_mix_keeps_rows_without_a_key(spark):
     mixed = mixing.mixed_documents(docs, share=2.0)
     assert mixed.columns == docs.columns
     assert sorted(r["taken_id"] for r in mixed.collect()) == [1, 1, 2, 2, 3, 3, 4, 4]
+
+
+def test_written_steps_leave_no_shuffle_files_and_keep_the_session(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: set(re.findall(r"shuffle_\d+_\d+_0\.data", disk.getAllFiles().mkString(" ")))
+    before, settings = shuffled(), {k: spark.conf.get(k, None) for k in STEP_CONF}
+    out = saved(spark, spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count(), "counts")
+    # Spark removes them in the background.
+    for _ in range(50):
+        if shuffled() <= before:
+            break
+        time.sleep(0.2)
+    assert shuffled() <= before
+    assert {k: spark.conf.get(k, None) for k in STEP_CONF} == settings
+    assert out.count() == 10
+
+
+def test_key_table_lets_few_other_keys_pass(spark):
+    keys = lambda part: mixed(part.column("id").to_numpy().astype(np.uint64))
+    table = BitTable(spark.range(1000), keys, bits=14)
+    assert table.has(mixed(np.arange(1000, dtype=np.uint64))).all()
+    assert table.has(mixed(np.arange(1000, 101_000, dtype=np.uint64))).mean() < 0.03
