@@ -5,11 +5,12 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from verlake.llm import lines, links, mixing, ngrams, topk, vectors
-from verlake.llm.batches import STEP_CONF, BitTable, mixed, saved
+from verlake.llm.batches import STEP_CONF, BitTable, hashed_words, mixed, saved, shingles
 
 
 def grams(words, width=5):
@@ -134,6 +135,45 @@ def test_a_common_line_does_not_meet_in_one_task(spark):
     assert lines.repeated_lines(docs).count() == 999
 
 
+def test_token_rows_move_in_few_values(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(t for t in texts * 20 if t)), "doc long, text string").coalesce(1)
+    rarity = lines._token_rarity(docs)
+    rows = [tuple(r) for r in lines._tokens(docs, rarity, 0.8).collect()]
+    packed = lines._tokens(docs, rarity, 0.8, parts=8).collect()
+    assert len(packed) <= 8 < len(rows)
+    assert sorted(rows) == sorted(r for p in packed for r in np.frombuffer(p["rows"], lines.TOKEN_ROW).tolist())
+    assert all(token % 8 == p["part"] for p in packed for token in np.frombuffer(p["rows"], lines.TOKEN_ROW)["token"])
+
+
+def test_lines_of_a_large_part_all_meet():
+    random = np.random.default_rng(3)
+    rows = np.zeros(3000, lines.TOKEN_ROW)
+    rows["doc"] = random.permutation(3000)
+    rows["token"] = random.integers(0, 12, 3000) * random.integers(0, 2, 3000)
+    rows["place"] = random.integers(-2, 3, 3000)
+    batch = next(lines._packed([pa.RecordBatch.from_pydict({c: rows[c] for c in lines.TOKEN_ROW.names})], 4))
+    pieces = [(part, value[a : a + 640]) for part, value in zip(*(c.to_pylist() for c in batch.columns), strict=True) for a in range(0, len(value), 640)]
+    packed = pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*pieces, strict=True)], ["part", "rows"])
+    for pack in (10, 100, 10_000):
+        got = [r for b in lines._met([packed], 4, pack) for r in b.to_pylist()]
+        for kind in (-2, -1, 0):
+            for token in range(12):
+                docs = sorted(rows["doc"][(rows["token"] == token) & (np.minimum(rows["place"], 0) == kind)].tolist())
+                here = [r for r in got if r["token"] == token and min(r["place"], 0) == kind]
+                if kind < 0:
+                    assert sorted(r["doc"] for r in here) == docs[kind + 2 :]
+                else:
+                    # Every two lines meet: as a row, or because the earlier one has a row of its own.
+                    assert all(r["first_doc"] <= r["doc"] for r in here) and {r["doc"] for r in here} >= set(docs[1:])
+                    assert docs[0] in {r["doc"] for r in here} or {r["first_doc"] for r in here} <= {docs[0]}
+
+
+def test_texts_of_two_or_three_words():
+    for n in range(6):
+        value, row, _ = hashed_words(pa.array([" ".join("abcdef"[:n])]))
+        assert len(shingles(value, row, 5)[0]) == min(n, 1)
+
+
 def test_equal_lines_are_told_by_whole_tokens():
     # Two sets that differ only below the 40 bits kept for the join, and one with a token repeated.
     token = np.array([5 << 24, (5 << 24) + 1, 5 << 24, 5 << 24], np.uint64)
